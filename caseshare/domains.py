@@ -32,6 +32,12 @@ GROUPS: tuple[str, ...] = tuple(
 TOTAL_COLUMNS: tuple[str, ...] = ("TOT_POP", "TOT_MALE", "TOT_FEMALE")
 COUNT_COLUMNS: tuple[str, ...] = TOTAL_COLUMNS + GROUPS
 
+# Shares of the county population profile: each sex and group of the total population,
+# then each race's share of the female population.
+PROFILE_SHARE_COLUMNS: tuple[str, ...] = (
+    ("PCT_MALE", "PCT_FEMALE") + tuple(f"PCT_{g}" for g in GROUPS)
+    + tuple(f"PCT_BY_F_{code}_FEMALE" for code in RACE_CODE_ORDER))
+
 # Values that mark an unknown sex or race in the case line list, besides a real null.
 SENTINELS: tuple[str, ...] = ("Missing", "Unknown")
 

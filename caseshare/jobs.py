@@ -1,13 +1,17 @@
 """Entry points: one function per analysis, reading its tables from a folder.
 
 Each function takes a session and the folder holding the tables as
-``<folder>/<table>.parquet`` and returns a lazy DataFrame; nothing is collected. Jobs
-whose purpose is to leave a table behind write it below the session's shared folder
-(``spark.checkpoint.dir``) and return the written table read back.
+``<folder>/<table>.parquet`` and returns a lazy DataFrame; nothing is collected to the
+driver. Jobs whose purpose is to leave a table behind write it below the session's
+shared folder (``spark.checkpoint.dir``) and return the written table read back.
 
-Tables: ``case_reports`` (the case line list), ``county_population`` (census estimate
-file), ``county_poverty``, ``county_labor``, ``county_education``, ``state_codes`` and
-``rurality_codes``.
+Tables: ``case_reports`` (the case line list), ``county_population`` (the census
+estimate file), ``county_poverty``, ``county_labor``, ``county_education``,
+``state_codes`` and ``rurality_codes``.
+
+Choices that the original scripts made by editing a line (which states to chart, which
+state's counties to show) are derived here from ``state_codes``: the states with the
+smallest codes. They are computed with Spark and joined, never collected.
 """
 
 from __future__ import annotations
@@ -15,25 +19,147 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseshare.plans import compare
-from caseshare.sources.cases import analysis_columns, typed_cases
-from caseshare.sources.census import typed_census
+from caseshare.domains import COUNT_COLUMNS
+from caseshare.plans import cases as case_plans
+from caseshare.plans import charts, compare, covariates, fit, gaps, population, quality
+from caseshare.session import new_output_path
+from caseshare.sources import covariates as covariate_sources
+from caseshare.sources.cases import CASE_COLUMNS, analysis_columns, typed_cases, write_typed_cases
+from caseshare.sources.census import CENSUS_COLUMNS, typed_census, write_typed_census
+from caseshare.sources.delimited import write_table
 from caseshare.sources.tables import read_table
+from caseshare.sources.typed import schema_of
 
+# Loading -----------------------------------------------------------------------------
 
 def load_cases(spark: SparkSession, base: str) -> DataFrame:
-    """The case line list, typed by column name."""
+    """The typed case table (declared columns, blanks as nulls)."""
     return typed_cases(read_table(spark, base, "case_reports"))
 
 
+def analysis_cases(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The five line-list columns every comparison reads, as stored, plus ``extra``."""
+    return analysis_columns(read_table(spark, base, "case_reports"), list(extra))
+
+
 def load_census(spark: SparkSession, base: str) -> DataFrame:
     """The census estimate file, typed by column name."""
     return typed_census(read_table(spark, base, "county_population"))
 
 
-def analysis_cases(spark: SparkSession, base: str) -> DataFrame:
-    """The five line-list columns every comparison reads, as stored."""
-    return analysis_columns(read_table(spark, base, "case_reports"))
+def smallest_states(spark: SparkSession, base: str, n: int) -> DataFrame:
+    """The ``n`` rows of ``state_codes`` with the smallest state codes (a top-n, not a sort)."""
+    return read_table(spark, base, "state_codes").orderBy(F.col("state_fips").asc_nulls_last()).limit(n)
+
+
+# Ingest ------------------------------------------------------------------------------
+
+def case_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Write the case line list as a typed table (partitioned by case month) and return it."""
+    path = new_output_path(spark, "cases")
+    write_typed_cases(load_cases(spark, base), path)
+    names = [n for n, _ in CASE_COLUMNS]
+    return spark.read.schema(schema_of(CASE_COLUMNS)).parquet(path).select(*names)
+
+
+def census_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Write the census estimate file as a typed table (partitioned by year) and return it."""
+    path = new_output_path(spark, "census")
+    write_typed_census(load_census(spark, base), path)
+    names = [n for n, _ in CENSUS_COLUMNS]
+    return spark.read.schema(schema_of(CENSUS_COLUMNS)).parquet(path).select(*names)
+
+
+# Census ------------------------------------------------------------------------------
+
+def census_slice(spark: SparkSession, base: str) -> DataFrame:
+    """Census rows of 2019 and ages 15 and over."""
+    from caseshare.operators.filters import census_slice as slice_rows
+    return slice_rows(load_census(spark, base))
+
+
+def census_population_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Write the county population table (2019, ages 15+) and return it."""
+    path = new_output_path(spark, "county_population_clean")
+    population.clean_population(load_census(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def county_population_profile(spark: SparkSession, base: str) -> DataFrame:
+    """County population with the 20 sex and race shares."""
+    return population.county_population_profile(load_census(spark, base))
+
+
+def census_state_totals(spark: SparkSession, base: str) -> DataFrame:
+    """2019 residents aged 15+ per state, all 15 count columns."""
+    return population.state_residents(load_census(spark, base)).select("STATE", "STNAME", *COUNT_COLUMNS)
+
+
+def census_national_totals(spark: SparkSession, base: str) -> DataFrame:
+    """2019 residents aged 15+ for the nation, all 15 count columns, one row."""
+    return population.national_residents(load_census(spark, base))
+
+
+def census_county_shares_long(spark: SparkSession, base: str) -> DataFrame:
+    """Per county and group: residents and their share of the county total."""
+    return population.census_shares_long(load_census(spark, base))
+
+
+def county_key_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: the county key beside the original script's key."""
+    return population.county_keys(load_census(spark, base))
+
+
+# Case side ---------------------------------------------------------------------------
+
+def known_adult_cases(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.known_adults(analysis_cases(spark, base))
+
+
+def case_race_recode(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.recoded_known_adults(analysis_cases(spark, base))
+
+
+def case_group_counts(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.group_counts(analysis_cases(spark, base))
+
+
+def completed_group_counts(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.completed_group_counts(analysis_cases(spark, base))
+
+
+def wide_group_counts(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.wide_group_counts(analysis_cases(spark, base))
+
+
+def county_observed_shares(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.observed_shares(analysis_cases(spark, base))
+
+
+def state_case_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.state_rollup(analysis_cases(spark, base))
+
+
+def case_geographies(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.case_geographies(analysis_cases(spark, base, extra=("state_fips_code",)))
+
+
+def state_of_county_key(spark: SparkSession, base: str) -> DataFrame:
+    return case_plans.state_of_county_keys(analysis_cases(spark, base))
+
+
+def cases_for_states(spark: SparkSession, base: str) -> DataFrame:
+    """Case rows of the three states with the smallest codes, by reported abbreviation."""
+    picks = smallest_states(spark, base, 3).select(F.col("state_abbr").alias("res_state"))
+    return case_plans.cases_for_states(analysis_cases(spark, base), picks)
+
+
+def cases_excluding_counties(spark: SparkSession, base: str) -> DataFrame:
+    """Case rows outside the most rural counties (rural-urban continuum code 9)."""
+    poverty = read_table(spark, base, "county_poverty")
+    skipped = poverty.where(F.col("rural_urban_continuum_code") == 9).select(
+        F.col("fips").cast("bigint").alias("county_fips_code"))
+    return case_plans.cases_excluding_counties(analysis_cases(spark, base), skipped)
 
 
 # Comparisons -------------------------------------------------------------------------
@@ -46,15 +172,172 @@ def comparison_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def national_representation(spark: SparkSession, base: str) -> DataFrame:
-    """Nation: each group's share of adult cases beside its 2019 census share (24 rows)."""
     return compare.national_representation(analysis_cases(spark, base), load_census(spark, base))
 
 
 def state_representation(spark: SparkSession, base: str) -> DataFrame:
-    """Per census state: 24 rows of census and observed shares."""
     return compare.state_representation(analysis_cases(spark, base), load_census(spark, base))
 
 
+def state_representation_as_written(spark: SparkSession, base: str) -> DataFrame:
+    return compare.state_representation(analysis_cases(spark, base), load_census(spark, base), as_written=True)
+
+
 def county_representation(spark: SparkSession, base: str) -> DataFrame:
-    """Per census county: 24 rows of census and observed shares."""
     return compare.county_representation(analysis_cases(spark, base), load_census(spark, base))
+
+
+def county_representation_as_written(spark: SparkSession, base: str) -> DataFrame:
+    return compare.county_representation(analysis_cases(spark, base), load_census(spark, base), as_written=True)
+
+
+def county_representation_for_state(spark: SparkSession, base: str) -> DataFrame:
+    """County comparison of the state with the smallest code."""
+    state = smallest_states(spark, base, 1)
+    return compare.county_representation_for_state(
+        analysis_cases(spark, base), load_census(spark, base),
+        state.select(F.col("state_abbr").alias("res_state")),
+        state.select(F.col("state_name").alias("STNAME")))
+
+
+# Gaps and tests ----------------------------------------------------------------------
+
+def representation_gap_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Write the wide per-county gap table and return it."""
+    path = new_output_path(spark, "representation_gap_wide")
+    gaps.gap_wide(analysis_cases(spark, base), load_census(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def representation_gap(spark: SparkSession, base: str) -> DataFrame:
+    return gaps.gap_long(analysis_cases(spark, base), load_census(spark, base))
+
+
+def county_gap_summary(spark: SparkSession, base: str) -> DataFrame:
+    return gaps.gap_summary(analysis_cases(spark, base), load_census(spark, base))
+
+
+def county_fit_test(spark: SparkSession, base: str) -> DataFrame:
+    return fit.county_fit(analysis_cases(spark, base), load_census(spark, base))
+
+
+def county_independence_test_as_written(spark: SparkSession, base: str) -> DataFrame:
+    return fit.county_independence_as_written(analysis_cases(spark, base), load_census(spark, base))
+
+
+def county_fit_with_covariates(spark: SparkSession, base: str) -> DataFrame:
+    result = fit.county_fit(analysis_cases(spark, base), load_census(spark, base))
+    return covariates.fit_with_covariates(result, read_table(spark, base, "county_poverty"),
+                                          read_table(spark, base, "county_labor"))
+
+
+# Charts ------------------------------------------------------------------------------
+
+def national_chart_table(spark: SparkSession, base: str) -> DataFrame:
+    return charts.national_chart(analysis_cases(spark, base), load_census(spark, base))
+
+
+def state_chart_table(spark: SparkSession, base: str) -> DataFrame:
+    return charts.state_chart(analysis_cases(spark, base), load_census(spark, base))
+
+
+def state_chart_for_states(spark: SparkSession, base: str) -> DataFrame:
+    """State chart rows of the three states with the smallest codes."""
+    picks = smallest_states(spark, base, 3).select(F.col("state_name").alias("STNAME"))
+    return charts.state_chart(analysis_cases(spark, base), load_census(spark, base), picks)
+
+
+def county_chart_table(spark: SparkSession, base: str) -> DataFrame:
+    return charts.county_chart(analysis_cases(spark, base), load_census(spark, base))
+
+
+def county_chart_for_county(spark: SparkSession, base: str) -> DataFrame:
+    """Chart rows of the first county (smallest key) of the state with the smallest code."""
+    census = load_census(spark, base)
+    state = smallest_states(spark, base, 1)
+    state_name = state.select(F.col("state_name").alias("STNAME"))
+    from caseshare.operators.filters import pick_rows
+    county = (population.county_residents(pick_rows(census, "STNAME", state_name))
+              .orderBy("FIPS").limit(1).select("CTYNAME"))
+    return charts.county_chart_for_county(
+        analysis_cases(spark, base), census,
+        state.select(F.col("state_abbr").alias("res_state")), state_name, county)
+
+
+def gap_chart_table(spark: SparkSession, base: str) -> DataFrame:
+    return charts.gap_chart(analysis_cases(spark, base), load_census(spark, base))
+
+
+# Exports -----------------------------------------------------------------------------
+
+def profile_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write the county profile as CSV, rows numbered by FIPS, and return the numbered rows."""
+    profile = population.county_population_profile(load_census(spark, base))
+    return write_table(profile, new_output_path(spark, "county_profile_csv"), row_number_by=["FIPS"])
+
+
+# Covariates --------------------------------------------------------------------------
+
+def poverty_with_rurality(spark: SparkSession, base: str) -> DataFrame:
+    return covariate_sources.label_rurality(read_table(spark, base, "county_poverty"),
+                                            read_table(spark, base, "rurality_codes"))
+
+
+def labor_load(spark: SparkSession, base: str) -> DataFrame:
+    return covariate_sources.typed_labor(read_table(spark, base, "county_labor"))
+
+
+def education_load(spark: SparkSession, base: str) -> DataFrame:
+    return covariate_sources.typed_education(read_table(spark, base, "county_education"))
+
+
+def education_extract(spark: SparkSession, base: str) -> DataFrame:
+    return covariate_sources.education_extract(read_table(spark, base, "county_education"), "2015_19")
+
+
+def county_covariate_profile(spark: SparkSession, base: str) -> DataFrame:
+    return covariates.covariate_profile(load_census(spark, base), read_table(spark, base, "county_poverty"),
+                                        read_table(spark, base, "county_labor"),
+                                        read_table(spark, base, "county_education"))
+
+
+# Data quality ------------------------------------------------------------------------
+
+def geography_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    cases = analysis_columns(read_table(spark, base, "case_reports"), ["state_fips_code"])
+    return quality.geography_reconciliation(cases, load_census(spark, base),
+                                            read_table(spark, base, "state_codes"))
+
+
+# Streams -----------------------------------------------------------------------------
+
+def county_case_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the running county counts over the case files present, and return the counts."""
+    from caseshare.streaming.counts import run_county_counts
+    from caseshare.streaming.store import VersionedTable
+    table_path = new_output_path(spark, "county_case_counts")
+    query = run_county_counts(spark, f"{base.rstrip('/')}/case_reports.parquet", table_path,
+                              new_output_path(spark, "county_case_counts_checkpoint"))
+    query.awaitTermination()
+    return VersionedTable(spark, table_path).read()
+
+
+def national_representation_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the national comparison stream over the case files present, and return it."""
+    from caseshare.streaming.counts import run_national_comparison
+    from caseshare.streaming.store import VersionedTable
+    table_path = new_output_path(spark, "national_representation")
+    query = run_national_comparison(spark, f"{base.rstrip('/')}/case_reports.parquet", load_census(spark, base),
+                                    table_path, new_output_path(spark, "national_representation_checkpoint"))
+    query.awaitTermination()
+    return VersionedTable(spark, table_path).read()
+
+
+def state_case_counts_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the case files present into a new state count store, and return the store."""
+    from caseshare.streaming.upsert import StateCountStore, run_state_upsert
+    store_path = new_output_path(spark, "state_case_counts")
+    query = run_state_upsert(spark, f"{base.rstrip('/')}/case_reports.parquet", store_path,
+                             new_output_path(spark, "state_case_counts_checkpoint"))
+    query.awaitTermination()
+    return StateCountStore(spark, store_path).read()

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from caseshare.functions.chisq import chi_square_upper_tail
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def _null_double():
+    return F.lit(None).cast("double")
 
 
 def goodness_of_fit(df: DataFrame, keys: Sequence[str], observed: str = "observed_count",
@@ -50,9 +53,9 @@ def goodness_of_fit(df: DataFrame, keys: Sequence[str], observed: str = "observe
     dof = (F.col("__cells") - 1).cast("int")
     return summary.select(
         *keys,
-        F.when(ok, F.col("__stat")).otherwise(NULL_DOUBLE).alias("statistic"),
+        F.when(ok, F.col("__stat")).otherwise(_null_double()).alias("statistic"),
         F.when(ok, dof).otherwise(F.lit(None).cast("int")).alias("dof"),
-        F.when(ok, chi_square_upper_tail(F.col("__stat"), dof)).otherwise(NULL_DOUBLE).alias("p_value"),
+        F.when(ok, chi_square_upper_tail(F.col("__stat"), dof)).otherwise(_null_double()).alias("p_value"),
         status.alias("status"),
     )
 
@@ -89,12 +92,12 @@ def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> Dat
     general = F.greatest(big_n * (F.col("__S") - 1), F.lit(0.0))
     single = (F.col("__R") < 2) | (F.col("__C") < 2)
     two_by_two = (F.col("__R") == 2) & (F.col("__C") == 2)
-    stat = F.when(single, NULL_DOUBLE).when(two_by_two, yates).otherwise(general)
+    stat = F.when(single, _null_double()).when(two_by_two, yates).otherwise(general)
     dof = F.when(single, F.lit(None).cast("int")).otherwise(((F.col("__R") - 1) * (F.col("__C") - 1)).cast("int"))
     return summary.select(
         *keys,
         stat.alias("statistic"),
         dof.alias("dof"),
-        F.when(single, NULL_DOUBLE).otherwise(chi_square_upper_tail(stat, dof)).alias("p_value"),
+        F.when(single, _null_double()).otherwise(chi_square_upper_tail(stat, dof)).alias("p_value"),
         F.when(single, F.lit("single_level")).otherwise(F.lit("ok")).alias("status"),
     )

@@ -82,8 +82,16 @@ def comparison_wide(cases: DataFrame, census: DataFrame, level: str = "county",
     county key / 1000 rounded half to even.
     """
     geo, case_key = _geography(census, level, as_written)
+    return compare_counts(geo, case_counts_by(cases, case_key), level, as_written)
+
+
+def compare_counts(geo: DataFrame, counts: DataFrame, level: str, as_written: bool = False) -> DataFrame:
+    """Join census residents at ``level`` with per-key case counts and compute the shares.
+
+    ``counts`` has ``obs_<group>`` columns and, below the nation, the case-side key in
+    ``__key``; it can come from a batch aggregate or from a stream's running counts.
+    """
     keys = LEVEL_KEYS[level]
-    counts = case_counts_by(cases, case_key)
     obs_cols = [f"obs_{g}" for g in GROUPS]
     if level == "nation":
         # Two one-row aggregates: stack them and take each column's single value.

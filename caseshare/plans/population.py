@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.domains import (ADULT_MAX_AGEGRP, ADULT_MIN_AGEGRP, CENSUS_YEAR_2019, COUNT_COLUMNS,
-                               GROUPS, RACE_CODE_ORDER)
+                               GROUPS, PROFILE_SHARE_COLUMNS, RACE_CODE_ORDER)
 from caseshare.functions.keys import county_fips, parse_code
 from caseshare.operators.aggregates import grand_totals, strict_sum
 from caseshare.operators.filters import census_slice
@@ -62,11 +62,6 @@ def share(numerator: str, denominator: str):
     return F.try_divide(F.col(numerator).cast("double"), F.col(denominator).cast("double"))
 
 
-PROFILE_SHARE_COLUMNS: list[str] = (
-    ["PCT_MALE", "PCT_FEMALE"] + [f"PCT_{g}" for g in GROUPS]
-    + [f"PCT_BY_F_{code}_FEMALE" for code in RACE_CODE_ORDER])
-
-
 def population_profile(county_totals: DataFrame) -> DataFrame:
     """Add 20 shares to county totals: each sex and group of TOT_POP, each race of TOT_FEMALE.
 

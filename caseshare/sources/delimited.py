@@ -11,11 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from caseshare.domains import COUNT_COLUMNS, PROFILE_SHARE_COLUMNS
 from caseshare.operators.ranking import number_rows
 from caseshare.sources.typed import select_typed
 
 ROW_NUMBER_HEADER = ""
 
+# Declared columns of an exported county population profile.
+PROFILE_COLUMNS: list[tuple[str, str]] = (
+    [("FIPS", "int"), ("CTYNAME", "string")] + [(c, "bigint") for c in COUNT_COLUMNS]
+    + [(c, "double") for c in PROFILE_SHARE_COLUMNS])
+
 
 def with_row_numbers(df: DataFrame, order: Sequence[str | Column], name: str = "row_number") -> DataFrame:
     """Rows numbered 1..n in ``order``, the number first; independent of input order."""
@@ -57,7 +63,7 @@ def read_delimited(spark: SparkSession, path: str, columns: list[tuple[str, str]
     return select_typed(raw, columns)
 
 
-def read_profile(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -> DataFrame:
+def read_profile(spark: SparkSession, path: str, columns: list[tuple[str, str]] = PROFILE_COLUMNS) -> DataFrame:
     """Read an exported table whose first, unnamed column holds row numbers, dropping it."""
     raw = spark.read.csv(path, header=True, inferSchema=False, encoding="UTF-8")
     first = raw.columns[0]
