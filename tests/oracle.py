@@ -53,14 +53,46 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def assert_same(spark_df, sql: str, base: str) -> None:
-    """The Spark result equals the SQL result: same columns and the same multiset of rows."""
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), round(v, 6) if isinstance(v, float) else v) for v in row)
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def assert_same(spark_df, sql: str, base: str, rel: float | None = None, abs_tol: float = 1e-10) -> None:
+    """The Spark result equals the SQL result: same columns and the same multiset of rows.
+
+    Floats are compared to 10 significant digits, or, with ``rel``, row by row after
+    sorting, within ``rel`` relative or ``abs_tol`` absolute difference.
+    """
     columns, expected = run_duckdb(sql, base)
     assert spark_df.columns == columns, (spark_df.columns, columns)
-    got = normalise(tuple(r) for r in spark_df.collect())
-    want = normalise(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
-        f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}")
+    got_rows = [tuple(r) for r in spark_df.collect()]
+    if rel is None:
+        got = normalise(got_rows)
+        want = normalise(expected)
+        missing = want - got
+        extra = got - want
+        assert not missing and not extra, (
+            f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
+            f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}")
+        return
+    got = sorted((tuple(_norm_exact(v) for v in r) for r in got_rows), key=_sort_key)
+    want = sorted((tuple(_norm_exact(v) for v in r) for r in expected), key=_sort_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert all(_close(a, b, rel, abs_tol) for a, b in zip(g, w)), (g, w)
+
+
+def _norm_exact(value):
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if hasattr(value, "as_integer_ratio") and not isinstance(value, (int, float)):
+        return float(value)
+    return value

@@ -9,12 +9,16 @@ from tests.oracle import assert_same, sql_files
 
 SQL = sql_files()
 
+# Queries whose p-values come from a different series in the reference SQL.
+TOLERANT = {"county_fit_test", "county_fit_with_covariates", "county_independence_test_as_written"}
+
 
 @pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(jobs, n)))
 def test_query_matches_reference_sql(spark, sf001, name):
     with open(SQL[name]) as f:
         sql = f.read()
-    assert_same(getattr(jobs, name)(spark, sf001), sql, sf001)
+    rel = 1e-9 if name in TOLERANT else None
+    assert_same(getattr(jobs, name)(spark, sf001), sql, sf001, rel=rel)
 
 
 @pytest.mark.parametrize("name", ["national_representation", "county_representation", "comparison_table"])
