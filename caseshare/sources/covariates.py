@@ -89,11 +89,15 @@ def typed_education(raw: DataFrame) -> DataFrame:
     Counts are written with thousands separators (``'1,193'``); the commas are removed
     and the rest read as a whole number, anything else giving null.
     """
-    cols = [F.col(n).try_cast(t).alias(n) if n in raw.columns else F.lit(None).cast(t).alias(n)
-            for n, t in EDUCATION_KEY_COLUMNS]
+    def typed(name: str, type_name: str, parse=None):
+        if name not in raw.columns:
+            return F.lit(None).cast(type_name).alias(name)
+        return (parse(F.col(name)) if parse else F.col(name).try_cast(type_name)).alias(name)
+
+    cols = [typed(n, t) for n, t in EDUCATION_KEY_COLUMNS]
     for period in EDUCATION_PERIODS:
-        cols += [parse_count(F.col(c)).alias(c) for c in education_count_columns(period)]
-        cols += [F.col(c).try_cast("double").alias(c) for c in education_pct_columns(period)]
+        cols += [typed(c, "bigint", parse_count) for c in education_count_columns(period)]
+        cols += [typed(c, "double") for c in education_pct_columns(period)]
     return raw.select(*cols)
 
 
@@ -102,4 +106,5 @@ def education_extract(raw: DataFrame, period: str = "2015_19") -> DataFrame:
     counts = education_count_columns(period)
     return (raw.where((F.col("id") % 1000) != 0)
             .select(F.col("id").cast("bigint").alias("fips"), "state", "area_name",
-                    *[parse_count(F.col(c)).alias(level) for c, level in zip(counts, EDUCATION_LEVELS)]))
+                    *[(parse_count(F.col(c)) if c in raw.columns else F.lit(None).cast("bigint")).alias(level)
+                      for c, level in zip(counts, EDUCATION_LEVELS)]))

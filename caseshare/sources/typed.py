@@ -31,6 +31,7 @@ def select_typed(df: DataFrame, columns: list[tuple[str, str]], blank_is_null: b
 
 
 def schema_of(columns: list[tuple[str, str]]) -> StructType:
+    """A StructType of declared ``(name, type)`` columns (needs an active session)."""
     return StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns))
 
 

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from caseshare.functions.keys import state_of_fips
 from caseshare.plans.compare import grouped_cases
 from caseshare.streaming.source import case_stream
 from caseshare.streaming.store import VersionedTable
 
-STATE_COUNT_SCHEMA = StructType.fromDDL("state bigint, sex_race string, n bigint, last_release timestamp")
+STATE_COUNT_SCHEMA = StructType([
+    StructField("state", LongType()), StructField("sex_race", StringType()),
+    StructField("n", LongType()), StructField("last_release", TimestampType())])
 
 
 def batch_state_counts(cases: DataFrame) -> DataFrame:
