@@ -21,8 +21,10 @@ def test_query_matches_reference_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sql, sf001, rel=rel)
 
 
-@pytest.mark.parametrize("name", ["national_representation", "county_representation", "comparison_table"])
+@pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(jobs, n)))
 def test_odd_tables_match_reference_sql(spark, odd, name):
+    """The same on a small copy of the tables with nulls, repeated rows and repeated keys."""
     with open(SQL[name]) as f:
         sql = f.read()
-    assert_same(getattr(jobs, name)(spark, odd), sql, odd)
+    rel = 1e-9 if name in TOLERANT else None
+    assert_same(getattr(jobs, name)(spark, odd), sql, odd, rel=rel)
