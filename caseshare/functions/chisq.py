@@ -18,35 +18,37 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TERMS = 400
-
+from caseshare.functions.sql import ident
 
-def _ln_gamma_half_integer(a: Column) -> Column:
-    """ln Gamma(a) for a in {1/2, 1, 3/2, ...}: ln Gamma(base) + sum of ln(base + i)."""
-    base = F.when(F.floor(a) == a, F.lit(1.0)).otherwise(F.lit(0.5))
-    start = F.when(F.floor(a) == a, F.lit(0.0)).otherwise(F.lit(0.5 * math.log(math.pi)))
-    steps = (a - base).cast("int")
-    terms = F.sequence(F.lit(0), F.greatest(steps - 1, F.lit(0)))
-    total = F.aggregate(terms, F.lit(0.0), lambda acc, i: acc + F.log(base + i))
-    return start + F.when(steps > 0, total).otherwise(F.lit(0.0))
+TERMS = 400
 
 
-def chi_square_upper_tail(statistic: Column | str, dof: Column | str) -> Column:
-    """P(X >= statistic) for X ~ chi-square(dof); null when either input is null or dof < 1."""
-    x = F.col(statistic) if isinstance(statistic, str) else statistic
-    k = F.col(dof) if isinstance(dof, str) else dof
-    a = k.cast("double") / 2.0
-    z = x.cast("double") / 2.0
+def chi_square_upper_tail_sql(statistic: str, dof: str) -> str:
+    """SQL text of P(X >= statistic), X ~ chi-square(dof), for two SQL expressions.
+
+    Null when either input is null or dof < 1; 1 for a zero statistic.
+    """
+    a = f"(CAST({dof} AS DOUBLE) / 2.0)"
+    z = f"(CAST({statistic} AS DOUBLE) / 2.0)"
+    whole = f"(floor({a}) = {a})"
+    base = f"(CASE WHEN {whole} THEN 1.0D ELSE 0.5D END)"
+    steps = f"CAST({a} - {base} AS INT)"
+    # ln Gamma(a) = ln Gamma(base) + sum of ln(base + i), i = 0 .. steps - 1.
+    ln_gamma = (f"((CASE WHEN {whole} THEN 0.0D ELSE {0.5 * math.log(math.pi)!r}D END) + "
+                f"(CASE WHEN {steps} > 0 THEN aggregate(sequence(0, {steps} - 1), 0.0D, "
+                f"(acc, i) -> acc + ln({base} + i)) ELSE 0.0D END))")
     # g = z^a e^-z / Gamma(a); it underflows to 0 for a huge statistic, which gives p = 0.
-    g = F.exp(a * F.log(F.greatest(z, F.lit(1e-300))) - z - _ln_gamma_half_integer(a))
-    # Lower series: P = (g / a) * (1 + z/(a+1) * (1 + z/(a+2) * (...))).
-    series = F.aggregate(F.sequence(F.lit(TERMS), F.lit(1), F.lit(-1)), F.lit(1.0),
-                         lambda acc, i: 1.0 + z / (a + i) * acc)
-    lower_p = g / a * series
-    # Continued fraction: Q = g / (z + 1 - a + t1), t_i = -i(i - a) / (z + 2i + 1 - a + t_{i+1}).
-    fraction = F.aggregate(F.sequence(F.lit(TERMS), F.lit(1), F.lit(-1)), F.lit(0.0),
-                           lambda acc, i: -(i * (i - a)) / (z + 2 * i + 1 - a + acc))
-    upper_q = g / (z + 1.0 - a + fraction)
-    p = F.when(z <= 0, F.lit(1.0)).when(z < a + 1, 1.0 - lower_p).otherwise(upper_q)
-    p = F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
-    return F.when(x.isNull() | k.isNull() | (k < 1), F.lit(None).cast("double")).otherwise(p)
+    g = f"exp({a} * ln(greatest({z}, 1e-300D)) - {z} - {ln_gamma})"
+    series = f"aggregate(sequence({TERMS}, 1, -1), 1.0D, (acc, i) -> 1.0D + {z} / ({a} + i) * acc)"
+    fraction = (f"aggregate(sequence({TERMS}, 1, -1), 0.0D, "
+                f"(acc, i) -> -(i * (i - {a})) / ({z} + 2 * i + 1 - {a} + acc))")
+    p = (f"CASE WHEN {z} <= 0 THEN 1.0D "
+         f"WHEN {z} < {a} + 1 THEN 1.0D - {g} / {a} * {series} "
+         f"ELSE {g} / ({z} + 1.0D - {a} + {fraction}) END")
+    return (f"CASE WHEN {statistic} IS NULL OR {dof} IS NULL OR {dof} < 1 THEN CAST(NULL AS DOUBLE) "
+            f"ELSE least(greatest({p}, 0.0D), 1.0D) END")
+
+
+def chi_square_upper_tail(statistic: str, dof: str) -> Column:
+    """P(X >= statistic) for X ~ chi-square(dof), given the two column names."""
+    return F.expr(chi_square_upper_tail_sql(ident(statistic), ident(dof)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseshare.domains import RACE_CODES, SEX_SUFFIX
+from caseshare.functions.sql import case_map, ident
 
 
 def parse_code(col: Column | str, type_name: str = "int") -> Column:
@@ -47,7 +48,9 @@ def state_of_fips(fips: Column | str, as_written: bool = False) -> Column:
 
 def race_code(race: Column | str) -> Column:
     """Census race code of a race name; any other value, and null, give a real null."""
-    r = F.col(race) if isinstance(race, str) else race
+    if isinstance(race, str):
+        return F.expr(case_map(ident(race), RACE_CODES))
+    r = race
     expr = None
     for name, code in RACE_CODES.items():
         expr = (F.when(r == name, F.lit(code)) if expr is None
@@ -72,6 +75,13 @@ def group_key(race: Column | str, sex: Column | str, style: str = "census") -> C
     census columns; ``style='sex_first'`` gives ``Male_WA``. Null when the race has no
     census code, so an unmapped race never collides with the real code ``NA``.
     """
+    if isinstance(race, str) and isinstance(sex, str):
+        code_sql = case_map(ident(race), RACE_CODES)
+        if style == "census":
+            return F.expr(f"concat({code_sql}, '_', upper({ident(sex)}))")
+        if style == "sex_first":
+            return F.expr(f"concat({ident(sex)}, '_', {code_sql})")
+        raise ValueError(f"unknown group key style: {style}")
     code = race_code(race)
     s = F.col(sex) if isinstance(sex, str) else sex
     if style == "census":

@@ -6,11 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseshare.domains import CENSUS_SERIES, GROUPS, OBSERVED_SERIES, graph_name
+from caseshare.functions.sql import case_map, ident
 
 
 def group_label(group: Column | str) -> Column:
     """Display label of a group key: ``WA_MALE`` -> ``White (M)``; unknown keys give null."""
-    g = F.col(group) if isinstance(group, str) else group
+    if isinstance(group, str):
+        return F.expr(case_map(ident(group), {key: graph_name(key) for key in GROUPS}))
+    g = group
     expr = None
     for key in GROUPS:
         expr = (F.when(g == key, F.lit(graph_name(key))) if expr is None

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS
+from caseshare.functions.sql import ident, literal
 
 
 def strict_sum(col: str) -> Column:
@@ -16,19 +17,29 @@ def strict_sum(col: str) -> Column:
     Spark's ``sum`` skips nulls; a suppressed census cell would then silently shrink a
     total, so the sum is kept only when every row of the group has a value.
     """
-    return F.when(F.count(F.col(col)) == F.count(F.lit(1)), F.sum(F.col(col)))
+    c = ident(col)
+    return F.expr(f"CASE WHEN count({c}) = count(1) THEN sum({c}) END")
+
+
+def _sum_sql(col: str, strict: bool) -> str:
+    c = ident(col)
+    total = f"CASE WHEN count({c}) = count(1) THEN sum({c}) END" if strict else f"sum({c})"
+    return f"CAST({total} AS BIGINT) AS {c}"
 
 
 def sum_measures(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str],
-                 strict: bool = True) -> DataFrame:
-    """Sum every measure per key; with ``strict`` a null in a group makes that sum null."""
-    aggs = [(strict_sum(m) if strict else F.sum(m)).cast("bigint").alias(m) for m in measures]
+                 strict: bool = True, extra: Sequence[Column] = ()) -> DataFrame:
+    """Sum every measure per key; with ``strict`` a null in a group makes that sum null.
+
+    ``extra`` adds further aggregate columns to the same aggregation.
+    """
+    aggs = list(extra) + [F.expr(_sum_sql(m, strict)) for m in measures]
     return df.groupBy(*keys).agg(*aggs)
 
 
 def grand_totals(df: DataFrame, measures: Sequence[str], strict: bool = True) -> DataFrame:
     """One row with every measure summed over the whole table."""
-    aggs = [(strict_sum(m) if strict else F.sum(m)).cast("bigint").alias(m) for m in measures]
+    aggs = [F.expr(_sum_sql(m, strict)) for m in measures]
     return df.agg(*aggs)
 
 
@@ -45,8 +56,8 @@ def group_counts_wide(cases: DataFrame, keys: Sequence[str | Column], group_col:
     partial row per key, so a key holding a third of all rows costs no more shuffle than
     any other, and no pivot or second aggregation is needed.
     """
-    g = F.col(group_col)
-    aggs = [F.count_if(g == grp).alias(f"{prefix}{grp}") for grp in groups]
+    g = ident(group_col)
+    aggs = [F.expr(f"count_if({g} = {literal(grp)}) AS {ident(prefix + grp)}") for grp in groups]
     if keys:
         return cases.groupBy(*keys).agg(*aggs)
     return cases.agg(*aggs)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS
+from caseshare.functions.sql import ident, literal
 
 
 def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str, value: str) -> DataFrame:
@@ -22,11 +23,12 @@ def to_wide(df: DataFrame, keys: Sequence[str], name: str, value: str,
     Written as conditional sums in one aggregate, which needs one shuffle where
     ``pivot`` needs two; names outside the domain are ignored.
     """
-    n = F.col(name)
     aggs = []
     for d in domain:
-        total = F.sum(F.when(n == d, F.col(value)))
-        aggs.append((F.coalesce(total, F.lit(fill)) if fill is not None else total).alias(d))
+        total = f"sum(CASE WHEN {ident(name)} = {literal(d)} THEN {ident(value)} END)"
+        if fill is not None:
+            total = f"coalesce({total}, {fill!r})"
+        aggs.append(F.expr(f"{total} AS {ident(d)}"))
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 
@@ -38,12 +40,12 @@ def explode_groups(df: DataFrame, keys: Sequence[str], fields: dict[str, str],
     group, e.g. ``{"population": "{g}", "observed_count": "obs_{g}"}``. Runs as a
     row-local generator, without a shuffle, and keeps nulls.
     """
-    structs = [
-        F.struct(F.lit(g).alias(group_col),
-                 *[F.col(template.format(g=g)).alias(out) for out, template in fields.items()])
-        for g in groups
-    ]
-    return df.select(*keys, F.inline(F.array(*structs)))
+    structs = ", ".join(
+        "named_struct(" + ", ".join(
+            [f"{literal(group_col)}, {literal(g)}"]
+            + [f"{literal(out)}, {ident(template.format(g=g))}" for out, template in fields.items()]) + ")"
+        for g in groups)
+    return df.selectExpr(*[ident(k) for k in keys], f"inline(array({structs}))")
 
 
 def complete_groups(counts: DataFrame, keys: Sequence[str], name: str = "sex_race", value: str = "n",
@@ -59,6 +61,7 @@ def stack_series(df: DataFrame, keys: Sequence[str], series: dict[str, str],
 
     ``series`` maps a column to its label, e.g. ``{"census_share": "Census Proportion"}``.
     """
-    structs = [F.struct(F.lit(label).alias(name), F.col(col).cast("double").alias(value))
-               for col, label in series.items()]
-    return df.select(*keys, F.inline(F.array(*structs)))
+    structs = ", ".join(
+        f"named_struct({literal(name)}, {literal(label)}, {literal(value)}, CAST({ident(col)} AS DOUBLE))"
+        for col, label in series.items())
+    return df.selectExpr(*[ident(k) for k in keys], f"inline(array({structs}))")

@@ -50,14 +50,14 @@ def goodness_of_fit(df: DataFrame, keys: Sequence[str], observed: str = "observe
               .when(F.col("__null_share") > 0, F.lit("no_census"))
               .otherwise(F.lit("ok")))
     ok = status == "ok"
-    dof = (F.col("__cells") - 1).cast("int")
-    return summary.select(
+    tested = summary.select(
         *keys,
         F.when(ok, F.col("__stat")).otherwise(_null_double()).alias("statistic"),
-        F.when(ok, dof).otherwise(F.lit(None).cast("int")).alias("dof"),
-        F.when(ok, chi_square_upper_tail(F.col("__stat"), dof)).otherwise(_null_double()).alias("p_value"),
+        F.when(ok, (F.col("__cells") - 1).cast("int")).otherwise(F.lit(None).cast("int")).alias("dof"),
         status.alias("status"),
     )
+    return tested.select(*keys, "statistic", "dof", chi_square_upper_tail("statistic", "dof").alias("p_value"),
+                         "status")
 
 
 def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
@@ -94,10 +94,11 @@ def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> Dat
     two_by_two = (F.col("__R") == 2) & (F.col("__C") == 2)
     stat = F.when(single, _null_double()).when(two_by_two, yates).otherwise(general)
     dof = F.when(single, F.lit(None).cast("int")).otherwise(((F.col("__R") - 1) * (F.col("__C") - 1)).cast("int"))
-    return summary.select(
+    tested = summary.select(
         *keys,
         stat.alias("statistic"),
         dof.alias("dof"),
-        F.when(single, _null_double()).otherwise(chi_square_upper_tail(stat, dof)).alias("p_value"),
         F.when(single, F.lit("single_level")).otherwise(F.lit("ok")).alias("status"),
     )
+    return tested.select(*keys, "statistic", "dof", chi_square_upper_tail("statistic", "dof").alias("p_value"),
+                         "status")

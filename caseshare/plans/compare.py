@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from caseshare.domains import CENSUS_SERIES, GROUPS, OBSERVED_SERIES
 from caseshare.functions.keys import group_key, state_of_fips
+from caseshare.functions.sql import ident
 from caseshare.functions.labels import group_label
 from caseshare.operators.aggregates import group_counts_wide
 from caseshare.operators.filters import eligible_cases
@@ -101,21 +102,16 @@ def compare_counts(geo: DataFrame, counts: DataFrame, level: str, as_written: bo
     else:
         geo_key = F.col("FIPS") if level == "county" else F.col("STATE")
         joined = geo.join(counts, geo_key.cast("bigint") == counts["__key"], "left").drop("__key")
-    observed = {f"obs_{g}": F.coalesce(F.col(f"obs_{g}"), F.lit(0)).cast("bigint") for g in GROUPS}
+    # One projection computes counts, total and shares, so the plan is analysed once.
+    observed = {g: f"CAST(coalesce(`obs_{g}`, 0) AS BIGINT)" for g in GROUPS}
     if as_written and level == "county":
-        observed.update({f"obs_{g}": F.lit(0).cast("bigint") for g in NA_GROUPS})
-    joined = joined.withColumns(observed)
-    total = sum((F.col(f"obs_{g}") for g in GROUPS[1:]), F.col(f"obs_{GROUPS[0]}"))
-    joined = joined.withColumn("observed_total", total)
-    tot_pop = F.col("TOT_POP").cast("double")
-    shares = {}
-    for g in GROUPS:
-        shares[f"cs_{g}"] = F.try_divide(F.col(g).cast("double"), tot_pop)
-        shares[f"os_{g}"] = F.try_divide(F.col(f"obs_{g}").cast("double"),
-                                         F.col("observed_total").cast("double"))
-    joined = joined.withColumns(shares)
-    return joined.select(*keys, "TOT_POP", "observed_total", *GROUPS, *obs_cols,
-                         *[f"cs_{g}" for g in GROUPS], *[f"os_{g}" for g in GROUPS])
+        observed.update({g: "CAST(0 AS BIGINT)" for g in NA_GROUPS})
+    total = " + ".join(f"({observed[g]})" for g in GROUPS)
+    return joined.selectExpr(
+        *[ident(k) for k in keys], "TOT_POP", f"{total} AS observed_total", *[ident(g) for g in GROUPS],
+        *[f"{observed[g]} AS `obs_{g}`" for g in GROUPS],
+        *[f"try_divide(CAST(`{g}` AS DOUBLE), CAST(TOT_POP AS DOUBLE)) AS `cs_{g}`" for g in GROUPS],
+        *[f"try_divide(CAST({observed[g]} AS DOUBLE), CAST({total} AS DOUBLE)) AS `os_{g}`" for g in GROUPS])
 
 
 def comparison_long(wide: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,7 +122,7 @@ def comparison_long(wide: DataFrame, keys: list[str]) -> DataFrame:
     long = explode_groups(wide, keys + ["observed_total"], {
         "population": "{g}", "observed_count": "obs_{g}",
         "census_share": "cs_{g}", "observed_share": "os_{g}"})
-    return long.withColumn("gap", F.col("observed_share") - F.col("census_share"))
+    return long.selectExpr("*", "observed_share - census_share AS gap")
 
 
 def comparison(cases: DataFrame, census: DataFrame, level: str = "county",

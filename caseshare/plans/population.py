@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caseshare.domains import (ADULT_MAX_AGEGRP, ADULT_MIN_AGEGRP, CENSUS_YEAR_2019, COUNT_COLUMNS,
                                GROUPS, PROFILE_SHARE_COLUMNS, RACE_CODE_ORDER)
 from caseshare.functions.keys import county_fips, parse_code
-from caseshare.operators.aggregates import grand_totals, strict_sum
+from caseshare.operators.aggregates import grand_totals, sum_measures
 from caseshare.operators.filters import census_slice
 from caseshare.operators.reshape import explode_groups
 
@@ -30,9 +30,8 @@ def county_residents(census: DataFrame, year: int = CENSUS_YEAR_2019, min_age: i
     ``as_written=True`` keys states below 10 as state x 10000 + county.
     """
     sliced = _sliced(census, year, min_age, max_age)
-    sums = [strict_sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
-    per_county = sliced.groupBy("STATE", "COUNTY").agg(
-        F.min("STNAME").alias("STNAME"), F.min("CTYNAME").alias("CTYNAME"), *sums)
+    per_county = sum_measures(sliced, ["STATE", "COUNTY"], COUNT_COLUMNS,
+                              extra=[F.min("STNAME").alias("STNAME"), F.min("CTYNAME").alias("CTYNAME")])
     return per_county.select(
         county_fips("STATE", "COUNTY", as_written).cast("int").alias("FIPS"),
         "STATE", "COUNTY", "STNAME", "CTYNAME", *COUNT_COLUMNS)
@@ -42,8 +41,7 @@ def state_residents(census: DataFrame, year: int = CENSUS_YEAR_2019, min_age: in
                     max_age: int | None = ADULT_MAX_AGEGRP) -> DataFrame:
     """One row per state (STATE as int, STNAME) with the 15 sums over its counties."""
     sliced = _sliced(census, year, min_age, max_age)
-    sums = [strict_sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
-    return sliced.groupBy(parse_code("STATE").alias("STATE"), "STNAME").agg(*sums)
+    return sum_measures(sliced, [parse_code("STATE").alias("STATE"), "STNAME"], COUNT_COLUMNS)
 
 
 def national_residents(census: DataFrame, year: int = CENSUS_YEAR_2019, min_age: int = ADULT_MIN_AGEGRP,
