@@ -102,3 +102,82 @@ def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> Dat
     )
     return tested.select(*keys, "statistic", "dof", chi_square_upper_tail("statistic", "dof").alias("p_value"),
                          "status")
+
+
+# Row-wise forms ----------------------------------------------------------------------
+#
+# When all cells of one test already sit in one row (twelve group counts and shares of a
+# county), the test is an expression on that row: no grouping, no shuffle.
+
+
+def goodness_of_fit_row(df: DataFrame, keys: Sequence[str], observed: Sequence[str],
+                        shares: Sequence[str], total: str) -> DataFrame:
+    """:func:`goodness_of_fit` for rows holding every cell: observed count columns, the
+    matching expected share columns and the row's total count."""
+    from caseshare.functions.sql import ident
+    n = f"CAST({ident(total)} AS DOUBLE)"
+    cells = []
+    for o_col, s_col in zip(observed, shares):
+        o, s = f"CAST({ident(o_col)} AS DOUBLE)", ident(s_col)
+        e = f"({n} * {s})"
+        cells.append((o, s, e, f"(coalesce({e} = 0, false) AND {o} = 0)"))
+    kept = " + ".join(f"(CASE WHEN {d} THEN 0 ELSE 1 END)" for _, _, _, d in cells)
+    zero_expected = " + ".join(f"(CASE WHEN {o} > 0 AND coalesce({e} = 0, false) THEN 1 ELSE 0 END)"
+                               for o, _, e, _ in cells)
+    null_share = " + ".join(f"(CASE WHEN {s} IS NULL THEN 1 ELSE 0 END)" for _, s, _, _ in cells)
+    terms = ", ".join(f"CASE WHEN NOT {d} AND {e} > 0 THEN ({o} - {e}) * ({o} - {e}) / {e} END"
+                      for o, _, e, d in cells)
+    # Null cells are skipped, as an aggregate sum would skip them.
+    stat = f"aggregate(filter(array({terms}), t -> t IS NOT NULL), CAST(NULL AS DOUBLE), (acc, t) -> coalesce(acc, 0D) + t)"
+    status = (f"CASE WHEN coalesce({n}, 0D) = 0 THEN 'no_cases' WHEN ({zero_expected}) > 0 THEN 'zero_expected' "
+              f"WHEN ({kept}) <= 1 THEN 'single_level' WHEN ({null_share}) > 0 THEN 'no_census' ELSE 'ok' END")
+    tested = df.selectExpr(*[ident(k) for k in keys], f"{status} AS status", f"{stat} AS __stat",
+                           f"CAST(({kept}) - 1 AS INT) AS __dof")
+    return tested.selectExpr(
+        *[ident(k) for k in keys],
+        "CASE WHEN status = 'ok' THEN __stat END AS statistic",
+        "CASE WHEN status = 'ok' THEN __dof END AS dof",
+        f"CASE WHEN status = 'ok' THEN {_tail_sql('__stat', '__dof')} END AS p_value",
+        "status")
+
+
+def independence_test_row(df: DataFrame, keys: Sequence[str], x: Sequence[str], y: Sequence[str]) -> DataFrame:
+    """:func:`independence_test` for rows holding every (x, y) pair in paired columns.
+
+    The pairs with a non-null y form an array; every cross-tabulation count and margin is
+    a count over that (short) array, so the test is an expression on the row.
+    """
+    from caseshare.functions.sql import ident
+    pairs = ", ".join(f"named_struct('x', {ident(a)}, 'y', {ident(b)})" for a, b in zip(x, y))
+    with_pairs = df.selectExpr(*[ident(k) for k in keys],
+                               f"filter(array({pairs}), p -> p.y IS NOT NULL) AS __pairs")
+    n_of = "size(filter(__pairs, q -> q.x = {p}.x AND q.y = {p}.y))"
+    r_of = "size(filter(__pairs, q -> q.x = {p}.x))"
+    c_of = "size(filter(__pairs, q -> q.y = {p}.y))"
+    sums = with_pairs.selectExpr(
+        *[ident(k) for k in keys],
+        "CAST(size(__pairs) AS DOUBLE) AS __N",
+        "size(array_distinct(transform(__pairs, p -> p.x))) AS __R",
+        "size(array_distinct(transform(__pairs, p -> p.y))) AS __C",
+        "aggregate(__pairs, 0D, (acc, p) -> acc + CAST({n} AS DOUBLE) / ({r} * {c})) AS __S".format(
+            n=n_of.format(p="p"), r=r_of.format(p="p"), c=c_of.format(p="p")),
+        "CAST({n} AS DOUBLE) AS __a".format(n=n_of.format(p="__pairs[0]")),
+        "CAST({r} AS DOUBLE) AS __r1".format(r=r_of.format(p="__pairs[0]")),
+        "CAST({c} AS DOUBLE) AS __c1".format(c=c_of.format(p="__pairs[0]")))
+    single = "(__R < 2 OR __C < 2)"
+    yates = ("__N * pow(greatest(abs(__a * __N - __r1 * __c1) - __N / 2, 0D), 2) "
+             "/ (__r1 * (__N - __r1) * __c1 * (__N - __c1))")
+    tested = sums.selectExpr(
+        *[ident(k) for k in keys],
+        f"CASE WHEN {single} THEN CAST(NULL AS DOUBLE) WHEN __R = 2 AND __C = 2 THEN {yates} "
+        f"ELSE greatest(__N * (__S - 1), 0D) END AS statistic",
+        f"CASE WHEN {single} THEN CAST(NULL AS INT) ELSE CAST((__R - 1) * (__C - 1) AS INT) END AS dof",
+        f"CASE WHEN {single} THEN 'single_level' ELSE 'ok' END AS status")
+    return tested.selectExpr(*[ident(k) for k in keys], "statistic", "dof",
+                             f"{_tail_sql('statistic', 'dof')} AS p_value", "status")
+
+
+def _tail_sql(statistic: str, dof: str) -> str:
+    from caseshare.functions.chisq import chi_square_upper_tail_sql
+    from caseshare.functions.sql import ident
+    return chi_square_upper_tail_sql(ident(statistic), ident(dof))

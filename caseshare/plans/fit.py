@@ -4,21 +4,25 @@
 follow the census shares of its twelve groups? ``county_independence_as_written`` keeps
 what the original call computed, an independence test between the list of counts and
 the list of shares, for comparison with earlier results.
+
+Both start from the wide comparison row, which already holds a county's twelve counts
+and shares, so each test is an expression on that row and adds no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from caseshare.operators.stats import goodness_of_fit, independence_test
-from caseshare.plans.compare import comparison
+from caseshare.domains import GROUPS
+from caseshare.operators.stats import goodness_of_fit_row, independence_test_row
+from caseshare.plans.compare import comparison_wide
 
 
 def county_fit(cases: DataFrame, census: DataFrame) -> DataFrame:
     """Per census county: statistic, dof, p_value and status of the goodness-of-fit test."""
-    long = comparison(cases, census, "county")
-    return goodness_of_fit(long, ["FIPS"], "observed_count", "census_share", total="observed_total")
+    wide = comparison_wide(cases, census, "county")
+    return goodness_of_fit_row(wide, ["FIPS"], [f"obs_{g}" for g in GROUPS], [f"cs_{g}" for g in GROUPS],
+                               "observed_total")
 
 
 def county_independence_as_written(cases: DataFrame, census: DataFrame) -> DataFrame:
@@ -26,9 +30,5 @@ def county_independence_as_written(cases: DataFrame, census: DataFrame) -> DataF
 
     A county whose shares are all null has no pairs and reports ``single_level``.
     """
-    long = comparison(cases, census, "county")
-    tested = independence_test(long, ["FIPS"], "observed_count", "census_share")
-    counties = long.select("FIPS").distinct()
-    return (counties.join(tested, "FIPS", "left")
-            .select("FIPS", "statistic", "dof", "p_value",
-                    F.coalesce(F.col("status"), F.lit("single_level")).alias("status")))
+    wide = comparison_wide(cases, census, "county")
+    return independence_test_row(wide, ["FIPS"], [f"obs_{g}" for g in GROUPS], [f"cs_{g}" for g in GROUPS])

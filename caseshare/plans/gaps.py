@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseshare.domains import RACE_CODE_ORDER
+from caseshare.domains import GROUPS, RACE_CODE_ORDER
 from caseshare.operators.ranking import number_rows
 from caseshare.plans.compare import comparison, comparison_wide
 
@@ -55,16 +55,18 @@ def gap_summary(cases: DataFrame, census: DataFrame) -> DataFrame:
 
     ``dissimilarity`` is half the sum of absolute gaps (the share of cases that would
     have to move between groups to match the census), null for a county without eligible
-    cases. Counties are ranked by it, largest first; ties are broken by FIPS.
+    cases. Counties are ranked by it, largest first; ties are broken by FIPS. Ties between
+    groups go to the group with the larger key. Computed on the wide comparison row, so
+    no grouping is needed.
     """
-    long = comparison(cases, census, "county")
-    per_county = long.groupBy("FIPS", "CTYNAME").agg(
-        F.max("observed_total").alias("observed_total"),
-        F.max_by("sex_race", "gap").alias("most_over_group"),
-        F.max("gap").alias("most_over_gap"),
-        F.min_by("sex_race", "gap").alias("most_under_group"),
-        F.min("gap").alias("most_under_gap"),
-        (F.sum(F.abs("gap")) / 2).alias("dissimilarity"),
-    )
+    wide = comparison_wide(cases, census, "county")
+    gaps = ", ".join(f"named_struct('gap', `os_{g}` - `cs_{g}`, 'group', '{g}')" for g in GROUPS)
+    known = f"filter(array({gaps}), s -> s.gap IS NOT NULL)"
+    per_county = wide.selectExpr("FIPS", "CTYNAME", "observed_total", f"{known} AS __gaps").selectExpr(
+        "FIPS", "CTYNAME", "observed_total",
+        "array_max(__gaps).group AS most_over_group", "array_max(__gaps).gap AS most_over_gap",
+        "array_min(__gaps).group AS most_under_group", "array_min(__gaps).gap AS most_under_gap",
+        "CASE WHEN size(__gaps) > 0 THEN aggregate(__gaps, 0D, (acc, s) -> acc + abs(s.gap)) / 2 END "
+        "AS dissimilarity")
     return number_rows(per_county, [F.col("dissimilarity").desc_nulls_last(), F.col("FIPS").asc()],
                        "disparity_rank")

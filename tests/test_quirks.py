@@ -115,3 +115,24 @@ def test_labels(spark):
     s = spark.createDataFrame([("observed_share",), ("census_share",)], "s string")
     assert [r.l for r in s.select(series_label("s").alias("l")).collect()] == [
         "COVID-19 Tests Proportion", "Census Proportion"]
+
+
+def test_row_wise_tests_equal_grouped_tests(spark, sf0001):
+    from caseshare import jobs
+    from caseshare.plans.compare import comparison
+    cases, census = jobs.analysis_cases(spark, sf0001), jobs.load_census(spark, sf0001)
+    long = comparison(cases, census, "county")
+    grouped_fit = {r.FIPS: r for r in goodness_of_fit(long, ["FIPS"], "observed_count", "census_share").collect()}
+    grouped_ind = {r.FIPS: r for r in independence_test(long, ["FIPS"], "observed_count", "census_share").collect()}
+    for rows, grouped in ((fit.county_fit(cases, census).collect(), grouped_fit),
+                          (fit.county_independence_as_written(cases, census).collect(), grouped_ind)):
+        for r in rows:
+            g = grouped.get(r.FIPS)
+            if g is None:
+                assert r.status == "single_level"
+                continue
+            assert (r.status, r.dof) == (g.status, g.dof)
+            assert (r.statistic is None) == (g.statistic is None)
+            if r.statistic is not None:
+                assert r.statistic == pytest.approx(g.statistic, rel=1e-12)
+                assert r.p_value == pytest.approx(g.p_value, rel=1e-9, abs=1e-15)
