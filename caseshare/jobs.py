@@ -221,6 +221,11 @@ def county_fit_test(spark: SparkSession, base: str) -> DataFrame:
     return fit.county_fit(analysis_cases(spark, base), load_census(spark, base))
 
 
+def state_fit_test(spark: SparkSession, base: str) -> DataFrame:
+    """Per census state: goodness-of-fit of the group case counts against census shares."""
+    return fit.state_fit(analysis_cases(spark, base), load_census(spark, base))
+
+
 def county_independence_test_as_written(spark: SparkSession, base: str) -> DataFrame:
     return fit.county_independence_as_written(analysis_cases(spark, base), load_census(spark, base))
 

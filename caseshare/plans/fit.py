@@ -25,6 +25,14 @@ def county_fit(cases: DataFrame, census: DataFrame) -> DataFrame:
                                "observed_total")
 
 
+def state_fit(cases: DataFrame, census: DataFrame) -> DataFrame:
+    """Per census state: the goodness-of-fit test of its twelve group case counts against the
+    state's census shares. A case's state comes from its county key (floor of key / 1000)."""
+    wide = comparison_wide(cases, census, "state")
+    return goodness_of_fit_row(wide, ["STATE", "STNAME"], [f"obs_{g}" for g in GROUPS],
+                               [f"cs_{g}" for g in GROUPS], "observed_total")
+
+
 def county_independence_as_written(cases: DataFrame, census: DataFrame) -> DataFrame:
     """Per census county: independence test of counts against shares, as first written.
 
