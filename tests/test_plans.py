@@ -44,3 +44,32 @@ def test_cases_are_aggregated_before_the_census_join(spark, sf0001, name):
     case_scan_at = next(i for i, line in enumerate(plan.splitlines()) if "case_reports.parquet" in line)
     between = plan.splitlines()[join_at:case_scan_at]
     assert any("HashAggregate" in line for line in between), plan
+
+
+STREAMING_JOBS = {"county_case_counts_stream", "national_representation_stream", "state_case_counts_upsert"}
+# Queries whose plans may end in one partition: a grand total (one partial row per task
+# reaches it) and row numbering (one row per partition reaches it).
+SINGLE_PARTITION_OK = {"national_representation", "national_chart_table", "census_national_totals",
+                       "profile_export", "county_gap_summary"}
+
+
+def _batch_jobs():
+    import inspect
+    names = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if fn.__module__ != "caseshare.jobs" or name in STREAMING_JOBS:
+            continue
+        params = list(inspect.signature(fn).parameters)
+        if params == ["spark", "base"]:
+            names.append(name)
+    return sorted(names)
+
+
+@pytest.mark.parametrize("name", _batch_jobs())
+def test_no_cross_products_python_or_unbounded_single_partitions(spark, sf0001, name):
+    plan = plan_text(build(spark, sf0001, name))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan, (name, node)
+    if name not in SINGLE_PARTITION_OK:
+        assert "SinglePartition" not in plan, plan
+    assert plan.count("case_reports.parquet") <= 1
