@@ -24,7 +24,7 @@ def parse_count(col: Column | str) -> Column:
 def county_fips(state: Column | str, county: Column | str, as_written: bool = False) -> Column:
     """Five-digit county key: state code x 1000 + county code, from text or numbers.
 
-    ``as_written=True`` reproduces the original script, which multiplies state codes
+    ``as_written=True`` reproduces the legacy key, which multiplies state codes
     below 10 by 10000, so state 06 county 001 becomes 60001 instead of 6001.
     """
     s = parse_code(state)
@@ -37,7 +37,7 @@ def county_fips(state: Column | str, county: Column | str, as_written: bool = Fa
 def state_of_fips(fips: Column | str, as_written: bool = False) -> Column:
     """State code of a county key: floor division by 1000.
 
-    ``as_written=True`` rounds the quotient half to even instead, as the original script
+    ``as_written=True`` rounds the quotient half to even instead, as the legacy method
     did, which moves a county code of 500 or more to the next state code.
     """
     f = F.col(fips) if isinstance(fips, str) else fips

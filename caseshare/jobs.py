@@ -9,7 +9,7 @@ Tables: ``case_reports`` (the case line list), ``county_population`` (the census
 estimate file), ``county_poverty``, ``county_labor``, ``county_education``,
 ``state_codes`` and ``rurality_codes``.
 
-Choices that the original scripts made by editing a line (which states to chart, which
+Choices that earlier analyses made by editing code (which states to chart, which
 state's counties to show) are derived here from ``state_codes``: the states with the
 smallest codes. They are computed with Spark and joined, never collected.
 """
@@ -106,7 +106,7 @@ def census_county_shares_long(spark: SparkSession, base: str) -> DataFrame:
 
 
 def county_key_as_written(spark: SparkSession, base: str) -> DataFrame:
-    """Per census county: the county key beside the original script's key."""
+    """Per census county: the county key beside the legacy key."""
     return population.county_keys(load_census(spark, base))
 
 

@@ -65,3 +65,23 @@ def stack_series(df: DataFrame, keys: Sequence[str], series: dict[str, str],
         f"named_struct({literal(name)}, {literal(label)}, {literal(value)}, CAST({ident(col)} AS DOUBLE))"
         for col, label in series.items())
     return df.selectExpr(*[ident(k) for k in keys], f"inline(array({structs}))")
+
+
+def select_family(df: DataFrame, keys: Sequence[str] = (), prefix: str | None = None,
+                  positions: tuple[int, int] | None = None) -> DataFrame:
+    """Key columns plus a family of columns chosen by name prefix or by position.
+
+    ``positions`` is a 1-based, inclusive ``(first, last)`` range over ``df.columns``, the
+    way analysts count columns in a spreadsheet; names are resolved once, on the driver,
+    from the schema.
+    """
+    if (prefix is None) == (positions is None):
+        raise ValueError("give exactly one of prefix or positions")
+    if prefix is not None:
+        family = [c for c in df.columns if c.startswith(prefix) and c not in keys]
+    else:
+        first, last = positions
+        if first < 1 or last > len(df.columns) or first > last:
+            raise ValueError(f"positions {positions} outside 1..{len(df.columns)}")
+        family = [c for c in df.columns[first - 1:last] if c not in keys]
+    return df.select(*keys, *family)

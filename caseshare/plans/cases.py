@@ -89,7 +89,7 @@ def cases_excluding_counties(cases: DataFrame, skipped) -> DataFrame:
 
 
 def state_of_county_keys(cases: DataFrame) -> DataFrame:
-    """Per distinct county key: the state by floor division and by the original rounding."""
+    """Per distinct county key: the state by floor division and by the legacy rounding."""
     keys = cases.select("county_fips_code").where(F.col("county_fips_code").isNotNull()).distinct()
     return keys.select("county_fips_code",
                        state_of_fips("county_fips_code").alias("state"),

@@ -1,4 +1,4 @@
--- Per census county: the county key beside the original key (state codes below 10 x 10000).
+-- Per census county: the county key beside the legacy key (state codes below 10 x 10000).
 SELECT STATE, COUNTY,
        TRY_CAST(STATE AS INTEGER) * 1000 + TRY_CAST(COUNTY AS INTEGER) AS fips,
        CASE WHEN TRY_CAST(STATE AS INTEGER) < 10 THEN TRY_CAST(STATE AS INTEGER) * 10000

@@ -2,7 +2,7 @@
 
 ``county_fit`` is the test the county analysis is after: do a county's eligible cases
 follow the census shares of its twelve groups? ``county_independence_as_written`` keeps
-what the original call computed, an independence test between the list of counts and
+what earlier analyses computed, an independence test between the list of counts and
 the list of shares, for comparison with earlier results.
 
 Both start from the wide comparison row, which already holds a county's twelve counts
@@ -34,7 +34,7 @@ def state_fit(cases: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def county_independence_as_written(cases: DataFrame, census: DataFrame) -> DataFrame:
-    """Per census county: independence test of counts against shares, as first written.
+    """Per census county: independence test of counts against shares, the legacy computation.
 
     A county whose shares are all null has no pairs and reports ``single_level``.
     """

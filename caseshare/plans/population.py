@@ -88,7 +88,7 @@ def census_shares_long(census: DataFrame) -> DataFrame:
 
 
 def county_keys(census: DataFrame) -> DataFrame:
-    """Per distinct (STATE, COUNTY): the county key and the original script's key."""
+    """Per distinct (STATE, COUNTY): the county key and the legacy key."""
     pairs = census.select("STATE", "COUNTY").distinct()
     return pairs.select("STATE", "COUNTY",
                         county_fips("STATE", "COUNTY").cast("int").alias("fips"),

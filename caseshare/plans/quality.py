@@ -10,7 +10,7 @@ from caseshare.plans.population import county_keys
 
 def geography_reconciliation(cases: DataFrame, census: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Per reported state code (null is its own row): how many case rows name their place
-    in a way that does not match the reference tables.
+    in a way that does not match the census and state lookups.
 
     ``rows`` all rows; ``no_county`` rows without a county key; ``unknown_county`` rows
     whose county key is no census county; ``odd_state`` rows whose state abbreviation

@@ -1,0 +1,22 @@
+"""The fixed vocabularies as small DataFrames, for joining or display.
+
+The analyses themselves use CASE expressions over the same values (see
+:mod:`caseshare.domains`), which need no join; these tables are for users who want the
+vocabularies as data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caseshare.domains import GROUPS, RACE_CODES, graph_name
+
+
+def race_code_table(spark: SparkSession) -> DataFrame:
+    """``(old_race, new_race)``: each case-list race name with its census race code."""
+    return spark.createDataFrame(list(RACE_CODES.items()), "old_race string, new_race string")
+
+
+def group_label_table(spark: SparkSession) -> DataFrame:
+    """``(graph_name, old_name)``: each group key with its display label."""
+    return spark.createDataFrame([(graph_name(g), g) for g in GROUPS], "graph_name string, old_name string")
