@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseshare.domains import RACE_CODES, SEX_SUFFIX
+from caseshare.domains import RACE_CODES
 from caseshare.functions.sql import case_map, ident
 
 
@@ -58,16 +58,6 @@ def race_code(race: Column | str) -> Column:
     return expr
 
 
-def sex_suffix(sex: Column | str) -> Column:
-    """``MALE`` or ``FEMALE`` for the exact values ``Male``/``Female``, else null."""
-    s = F.col(sex) if isinstance(sex, str) else sex
-    expr = None
-    for value, suffix in SEX_SUFFIX.items():
-        expr = (F.when(s == value, F.lit(suffix)) if expr is None
-                else expr.when(s == value, F.lit(suffix)))
-    return expr
-
-
 def group_key(race: Column | str, sex: Column | str, style: str = "census") -> Column:
     """Group key of a case from its race name and sex.
 

@@ -8,7 +8,6 @@ runs in local mode; on a cluster a machine-local folder would lose data with its
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
