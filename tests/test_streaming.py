@@ -46,7 +46,9 @@ def test_county_counts_resume_after_restart(spark, sf0001):
     os.makedirs(inbox)
     table, checkpoint = os.path.join(work, "table"), os.path.join(work, "ck")
     _land(paths, 1, inbox)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     run_county_counts(spark, inbox, table, checkpoint).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
     _land(paths, 3, inbox)
     run_county_counts(spark, inbox, table, checkpoint).awaitTermination()
     got = sorted((r.county_fips_code or -1, r.sex_race, r.n) for r in VersionedTable(spark, table).read().collect())
