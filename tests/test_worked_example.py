@@ -1,4 +1,7 @@
-"""One county with 1,000 residents and 200 eligible cases, worked out by hand."""
+"""One county with 1,000 residents and 200 eligible cases, worked out by hand.
+
+The county, its residents and its cases are made up for the test.
+"""
 
 from __future__ import annotations
 
