@@ -167,7 +167,7 @@ def county_representation_for_state(cases: DataFrame, census: DataFrame, state_a
     derived from data), matched exactly.
     """
     from caseshare.operators.filters import pick_rows
-    picked_cases = pick_rows(cases, "res_state", _as_values(state_abbr))
+    picked_cases = pick_rows(cases, "res_state", _as_values(state_abbr), bounded=True)
     picked_census = pick_rows(census, "STNAME", _as_values(state_name))
     return county_representation(picked_cases, picked_census)
 
