@@ -86,6 +86,16 @@ def comparison_wide(cases: DataFrame, census: DataFrame, level: str = "county",
     return compare_counts(geo, case_counts_by(cases, case_key), level, as_written)
 
 
+def comparison_wide_from_profile(cases: DataFrame, profile: DataFrame) -> DataFrame:
+    """:func:`comparison_wide` at county level, with the residents taken from a county
+    population profile (FIPS, CTYNAME and the 15 counts, e.g. read back from an export)
+    instead of the census estimate file."""
+    from caseshare.domains import COUNT_COLUMNS
+    geo = profile.select(F.col("FIPS").cast("int").alias("FIPS"), "CTYNAME",
+                         F.lit(None).cast("string").alias("STNAME"), *COUNT_COLUMNS)
+    return compare_counts(geo, case_counts_by(cases, F.col("county_fips_code")), "county")
+
+
 def compare_counts(geo: DataFrame, counts: DataFrame, level: str, as_written: bool = False) -> DataFrame:
     """Join census residents at ``level`` with per-key case counts and compute the shares.
 

@@ -22,7 +22,17 @@ def gap_wide(cases: DataFrame, census: DataFrame) -> DataFrame:
     eligible cases an absent group has observed share 0; in a county without any, the
     observed shares and gaps are null.
     """
-    wide = comparison_wide(cases, census, "county")
+    return gap_columns(comparison_wide(cases, census, "county"))
+
+
+def gap_wide_from_profile(cases: DataFrame, profile: DataFrame) -> DataFrame:
+    """:func:`gap_wide` with residents from a county population profile."""
+    from caseshare.plans.compare import comparison_wide_from_profile
+    return gap_columns(comparison_wide_from_profile(cases, profile))
+
+
+def gap_columns(wide: DataFrame) -> DataFrame:
+    """The 37 gap-table columns of a wide county comparison."""
     cols = [F.col("FIPS")]
     for sex in ("FEMALE", "MALE"):
         cols += [F.col(f"cs_{code}_{sex}").alias(f"CENSUS_{SEX_LETTER[sex]}_{code}") for code in RACE_CODE_ORDER]

@@ -81,3 +81,18 @@ def test_labor_area_suffix(spark):
                                 "fips_code bigint, state string, area_name string")
     got = [r.area_name for r in typed_labor(raw).orderBy("fips").collect()]
     assert got == ["Albany County", "Allegany, County"]
+
+
+def test_gaps_from_an_exported_profile_equal_gaps_from_the_census(spark, sf0001):
+    from caseshare import jobs
+    from caseshare.plans.gaps import gap_wide, gap_wide_from_profile
+    cases, census = jobs.analysis_cases(spark, sf0001), jobs.load_census(spark, sf0001)
+    path = os.path.join(_scratch(), "profile")
+    write_table(county_population_profile(census), path, row_number_by=["FIPS"])
+    from_profile = {r.FIPS: r for r in gap_wide_from_profile(cases, read_profile(spark, path)).collect()}
+    from_census = {r.FIPS: r for r in gap_wide(cases, census).collect()}
+    assert set(from_profile) == set(from_census)
+    for fips, row in from_census.items():
+        for name, value in row.asDict().items():
+            other = from_profile[fips][name]
+            assert (value is None and other is None) or other == pytest.approx(value, rel=1e-12)
