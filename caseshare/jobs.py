@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseshare.domains import COUNT_COLUMNS
+from caseshare.operators.filters import census_slice as slice_rows
+from caseshare.operators.filters import pick_rows
 from caseshare.plans import cases as case_plans
 from caseshare.plans import charts, compare, covariates, fit, gaps, population, quality
 from caseshare.session import new_output_path
@@ -29,6 +31,9 @@ from caseshare.sources.census import CENSUS_COLUMNS, typed_census, write_typed_c
 from caseshare.sources.delimited import write_table
 from caseshare.sources.tables import read_table
 from caseshare.sources.typed import schema_of
+from caseshare.streaming.counts import run_county_counts, run_national_comparison
+from caseshare.streaming.store import VersionedTable
+from caseshare.streaming.upsert import StateCountStore, run_state_upsert
 
 # Loading -----------------------------------------------------------------------------
 
@@ -74,7 +79,6 @@ def census_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def census_slice(spark: SparkSession, base: str) -> DataFrame:
     """Census rows of 2019 and ages 15 and over."""
-    from caseshare.operators.filters import census_slice as slice_rows
     return slice_rows(load_census(spark, base))
 
 
@@ -261,7 +265,6 @@ def county_chart_for_county(spark: SparkSession, base: str) -> DataFrame:
     census = load_census(spark, base)
     state = smallest_states(spark, base, 1)
     state_name = state.select(F.col("state_name").alias("STNAME"))
-    from caseshare.operators.filters import pick_rows
     county = (population.county_residents(pick_rows(census, "STNAME", state_name))
               .orderBy("FIPS").limit(1).select("CTYNAME"))
     return charts.county_chart_for_county(
@@ -318,8 +321,6 @@ def geography_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def county_case_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     """Run the running county counts over the case files present, and return the counts."""
-    from caseshare.streaming.counts import run_county_counts
-    from caseshare.streaming.store import VersionedTable
     table_path = new_output_path(spark, "county_case_counts")
     query = run_county_counts(spark, f"{base.rstrip('/')}/case_reports.parquet", table_path,
                               new_output_path(spark, "county_case_counts_checkpoint"))
@@ -329,8 +330,6 @@ def county_case_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def national_representation_stream(spark: SparkSession, base: str) -> DataFrame:
     """Run the national comparison stream over the case files present, and return it."""
-    from caseshare.streaming.counts import run_national_comparison
-    from caseshare.streaming.store import VersionedTable
     table_path = new_output_path(spark, "national_representation")
     query = run_national_comparison(spark, f"{base.rstrip('/')}/case_reports.parquet", load_census(spark, base),
                                     table_path, new_output_path(spark, "national_representation_checkpoint"))
@@ -340,7 +339,6 @@ def national_representation_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def state_case_counts_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the case files present into a new state count store, and return the store."""
-    from caseshare.streaming.upsert import StateCountStore, run_state_upsert
     store_path = new_output_path(spark, "state_case_counts")
     query = run_state_upsert(spark, f"{base.rstrip('/')}/case_reports.parquet", store_path,
                              new_output_path(spark, "state_case_counts_checkpoint"))

@@ -77,6 +77,13 @@ def census_slice(census: DataFrame, year: int = CENSUS_YEAR_2019, min_age: int =
     return census.filter(cond)
 
 
+def as_values(value):
+    """A single literal as a one-element list; lists and DataFrames unchanged."""
+    if isinstance(value, (DataFrame, list, tuple, set)):
+        return value
+    return [value]
+
+
 def pick_rows(df: DataFrame, col: str, values: Iterable | DataFrame, values_col: str | None = None,
               bounded: bool = False) -> DataFrame:
     """Keep rows whose column equals one of the values (exact match).

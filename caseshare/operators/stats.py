@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseshare.functions.chisq import chi_square_upper_tail
+from caseshare.functions.chisq import chi_square_upper_tail, chi_square_upper_tail_sql
+from caseshare.functions.sql import ident
 
 
 
@@ -114,7 +115,6 @@ def goodness_of_fit_row(df: DataFrame, keys: Sequence[str], observed: Sequence[s
                         shares: Sequence[str], total: str) -> DataFrame:
     """:func:`goodness_of_fit` for rows holding every cell: observed count columns, the
     matching expected share columns and the row's total count."""
-    from caseshare.functions.sql import ident
     n = f"CAST({ident(total)} AS DOUBLE)"
     cells = []
     for o_col, s_col in zip(observed, shares):
@@ -147,7 +147,6 @@ def independence_test_row(df: DataFrame, keys: Sequence[str], x: Sequence[str],
     The pairs with a non-null y form an array; every cross-tabulation count and margin is
     a count over that (short) array, so the test is an expression on the row.
     """
-    from caseshare.functions.sql import ident
     pairs = ", ".join(f"named_struct('x', {ident(a)}, 'y', {ident(b)})" for a, b in zip(x, y))
     with_pairs = df.selectExpr(*[ident(k) for k in keys],
                                f"filter(array({pairs}), p -> p.y IS NOT NULL) AS __pairs")
@@ -178,6 +177,4 @@ def independence_test_row(df: DataFrame, keys: Sequence[str], x: Sequence[str],
 
 
 def _tail_sql(statistic: str, dof: str) -> str:
-    from caseshare.functions.chisq import chi_square_upper_tail_sql
-    from caseshare.functions.sql import ident
     return chi_square_upper_tail_sql(ident(statistic), ident(dof))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.functions.labels import decimal_label, percent_label
-from caseshare.operators.filters import pick_rows
+from caseshare.operators.filters import as_values, pick_rows
 from caseshare.plans import compare
 from caseshare.plans.gaps import gap_long
 
@@ -50,9 +50,9 @@ def county_chart_for_county(cases: DataFrame, census: DataFrame, state_abbr, sta
     the state's name and the county's name. Arguments are literals or one-column
     DataFrames (``res_state``, ``STNAME``, ``CTYNAME``) derived from data.
     """
-    picked_cases = pick_rows(cases, "res_state", compare._as_values(state_abbr), bounded=True)
-    picked_census = pick_rows(pick_rows(census, "STNAME", compare._as_values(state_name)),
-                              "CTYNAME", compare._as_values(county_name))
+    picked_cases = pick_rows(cases, "res_state", as_values(state_abbr), bounded=True)
+    picked_census = pick_rows(pick_rows(census, "STNAME", as_values(state_name)),
+                              "CTYNAME", as_values(county_name))
     rep = compare.county_representation(picked_cases, picked_census)
     return chart_rows(rep, F.col("CTYNAME"))
 

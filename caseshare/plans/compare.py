@@ -20,12 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseshare.domains import CENSUS_SERIES, GROUPS, OBSERVED_SERIES
+from caseshare.domains import CENSUS_SERIES, COUNT_COLUMNS, GROUPS, OBSERVED_SERIES
 from caseshare.functions.keys import group_key, state_of_fips
 from caseshare.functions.sql import ident
 from caseshare.functions.labels import group_label
 from caseshare.operators.aggregates import group_counts_wide
-from caseshare.operators.filters import eligible_cases
+from caseshare.operators.filters import as_values, eligible_cases, pick_rows
 from caseshare.operators.reshape import explode_groups, stack_series
 from caseshare.plans.population import county_residents, national_residents, state_residents
 
@@ -90,7 +90,6 @@ def comparison_wide_from_profile(cases: DataFrame, profile: DataFrame) -> DataFr
     """:func:`comparison_wide` at county level, with the residents taken from a county
     population profile (FIPS, CTYNAME and the 15 counts, e.g. read back from an export)
     instead of the census estimate file."""
-    from caseshare.domains import COUNT_COLUMNS
     geo = profile.select(F.col("FIPS").cast("int").alias("FIPS"), "CTYNAME",
                          F.lit(None).cast("string").alias("STNAME"), *COUNT_COLUMNS)
     return compare_counts(geo, case_counts_by(cases, F.col("county_fips_code")), "county")
@@ -176,13 +175,6 @@ def county_representation_for_state(cases: DataFrame, census: DataFrame, state_a
     ``state_abbr`` and ``state_name`` are literals or one-column DataFrames (a choice
     derived from data), matched exactly.
     """
-    from caseshare.operators.filters import pick_rows
-    picked_cases = pick_rows(cases, "res_state", _as_values(state_abbr), bounded=True)
-    picked_census = pick_rows(census, "STNAME", _as_values(state_name))
+    picked_cases = pick_rows(cases, "res_state", as_values(state_abbr), bounded=True)
+    picked_census = pick_rows(census, "STNAME", as_values(state_name))
     return county_representation(picked_cases, picked_census)
-
-
-def _as_values(value):
-    if isinstance(value, (DataFrame, list, tuple, set)):
-        return value
-    return [value]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS, RACE_CODE_ORDER
 from caseshare.operators.ranking import number_rows
-from caseshare.plans.compare import comparison, comparison_wide
+from caseshare.plans.compare import comparison, comparison_wide, comparison_wide_from_profile
 
 SEX_LETTER = {"FEMALE": "F", "MALE": "M"}
 SEX_WORD = {"FEMALE": "Female", "MALE": "Male"}
@@ -27,7 +27,6 @@ def gap_wide(cases: DataFrame, census: DataFrame) -> DataFrame:
 
 def gap_wide_from_profile(cases: DataFrame, profile: DataFrame) -> DataFrame:
     """:func:`gap_wide` with residents from a county population profile."""
-    from caseshare.plans.compare import comparison_wide_from_profile
     return gap_columns(comparison_wide_from_profile(cases, profile))
 
 
