@@ -309,6 +309,16 @@ def county_covariate_profile(spark: SparkSession, base: str) -> DataFrame:
                                         read_table(spark, base, "county_education"))
 
 
+def county_disparity_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: dissimilarity of case and census shares beside the covariates."""
+    return covariates.disparity_profile(county_gap_summary(spark, base), county_covariate_profile(spark, base))
+
+
+def disparity_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Per covariate: correlation across counties between dissimilarity and the covariate."""
+    return covariates.disparity_correlations(county_disparity_profile(spark, base))
+
+
 # Data quality ------------------------------------------------------------------------
 
 def geography_reconciliation(spark: SparkSession, base: str) -> DataFrame:

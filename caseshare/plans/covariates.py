@@ -51,3 +51,35 @@ def fit_with_covariates(fit: DataFrame, poverty: DataFrame, labor: DataFrame) ->
     """Per county fit result beside its poverty rate and 2020 unemployment rate."""
     out = _attach(_attach(fit, _poverty_rate(poverty)), _labor(labor).drop("median_household_income_2019"))
     return out.select("FIPS", "statistic", "dof", "p_value", "status", "est_poverty_pct", "unemployment_rate_2020")
+
+
+# Covariates against which county disparity is compared.
+DISPARITY_COVARIATES = ("est_poverty_pct", "unemployment_rate_2020", "median_household_income_2019",
+                        "bachelors_share")
+
+
+def disparity_profile(county_gaps: DataFrame, covariates: DataFrame) -> DataFrame:
+    """Per census county: observed cases and dissimilarity beside the county covariates.
+
+    ``county_gaps`` is the per-county gap summary; ``covariates`` the covariate profile.
+    """
+    gaps = county_gaps.select("FIPS", "observed_total", "dissimilarity")
+    return (covariates.join(gaps, "FIPS", "left")
+            .select("FIPS", "CTYNAME", "TOT_POP", "observed_total", "dissimilarity", *DISPARITY_COVARIATES))
+
+
+def disparity_correlations(profile: DataFrame) -> DataFrame:
+    """One row per covariate: the number of counties with both values and the Pearson
+    correlation between county dissimilarity and that covariate (null below 2 counties)."""
+    long = profile.selectExpr(
+        "dissimilarity",
+        "stack({n}, {pairs}) AS (covariate, value)".format(
+            n=len(DISPARITY_COVARIATES),
+            pairs=", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in DISPARITY_COVARIATES)))
+    both = long.where(F.col("dissimilarity").isNotNull() & F.col("value").isNotNull())
+    return (long.select("covariate").distinct()
+            .join(both.groupBy("covariate").agg(F.count(F.lit(1)).alias("counties"),
+                                                F.corr("dissimilarity", "value").alias("correlation")),
+                  "covariate", "left")
+            .select("covariate", F.coalesce("counties", F.lit(0)).cast("bigint").alias("counties"),
+                    F.when(F.col("counties") >= 2, F.col("correlation")).alias("correlation")))

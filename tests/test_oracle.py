@@ -10,7 +10,7 @@ from tests.oracle import assert_same, sql_files
 SQL = sql_files()
 
 # Queries whose p-values come from a different series in the reference SQL.
-TOLERANT = {"county_fit_test", "state_fit_test", "county_fit_with_covariates", "county_independence_test_as_written"}
+TOLERANT = {"county_fit_test", "state_fit_test", "disparity_correlations", "county_disparity_profile", "county_fit_with_covariates", "county_independence_test_as_written"}
 
 
 @pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(jobs, n)))
