@@ -1,7 +1,10 @@
 """Pearson chi-square tests computed for every geography at once.
 
-Each test is a grouped aggregate over a long table with one row per geography and cell,
-so thousands of counties are tested in one distributed job instead of a loop.
+Two forms of each test. The grouped form is an aggregate over a long table with one row
+per geography and cell, for cells of any number. The row-wise form evaluates the test as
+an expression on a row that already holds every cell (a county's twelve counts and
+shares), so it needs no grouping and no shuffle. Either way thousands of counties are
+tested in one distributed job instead of a loop.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from caseshare.functions.chisq import chi_square_upper_tail, chi_square_upper_ta
 from caseshare.functions.sql import ident
 
 
-
 def _null_double():
     return F.lit(None).cast("double")
 
@@ -57,8 +59,8 @@ def goodness_of_fit(df: DataFrame, keys: Sequence[str], observed: str = "observe
         F.when(ok, (F.col("__cells") - 1).cast("int")).otherwise(F.lit(None).cast("int")).alias("dof"),
         status.alias("status"),
     )
-    return tested.select(*keys, "statistic", "dof", chi_square_upper_tail("statistic", "dof").alias("p_value"),
-                         "status")
+    p_value = chi_square_upper_tail("statistic", "dof").alias("p_value")
+    return tested.select(*keys, "statistic", "dof", p_value, "status")
 
 
 def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
@@ -94,15 +96,16 @@ def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> Dat
     single = (F.col("__R") < 2) | (F.col("__C") < 2)
     two_by_two = (F.col("__R") == 2) & (F.col("__C") == 2)
     stat = F.when(single, _null_double()).when(two_by_two, yates).otherwise(general)
-    dof = F.when(single, F.lit(None).cast("int")).otherwise(((F.col("__R") - 1) * (F.col("__C") - 1)).cast("int"))
+    dof = (F.when(single, F.lit(None).cast("int"))
+           .otherwise(((F.col("__R") - 1) * (F.col("__C") - 1)).cast("int")))
     tested = summary.select(
         *keys,
         stat.alias("statistic"),
         dof.alias("dof"),
         F.when(single, F.lit("single_level")).otherwise(F.lit("ok")).alias("status"),
     )
-    return tested.select(*keys, "statistic", "dof", chi_square_upper_tail("statistic", "dof").alias("p_value"),
-                         "status")
+    p_value = chi_square_upper_tail("statistic", "dof").alias("p_value")
+    return tested.select(*keys, "statistic", "dof", p_value, "status")
 
 
 # Row-wise forms ----------------------------------------------------------------------
@@ -128,9 +131,12 @@ def goodness_of_fit_row(df: DataFrame, keys: Sequence[str], observed: Sequence[s
     terms = ", ".join(f"CASE WHEN NOT {d} AND {e} > 0 THEN ({o} - {e}) * ({o} - {e}) / {e} END"
                       for o, _, e, d in cells)
     # Null cells are skipped, as an aggregate sum would skip them.
-    stat = f"aggregate(filter(array({terms}), t -> t IS NOT NULL), CAST(NULL AS DOUBLE), (acc, t) -> coalesce(acc, 0D) + t)"
-    status = (f"CASE WHEN coalesce({n}, 0D) = 0 THEN 'no_cases' WHEN ({zero_expected}) > 0 THEN 'zero_expected' "
-              f"WHEN ({kept}) <= 1 THEN 'single_level' WHEN ({null_share}) > 0 THEN 'no_census' ELSE 'ok' END")
+    stat = (f"aggregate(filter(array({terms}), t -> t IS NOT NULL), CAST(NULL AS DOUBLE), "
+            f"(acc, t) -> coalesce(acc, 0D) + t)")
+    status = (f"CASE WHEN coalesce({n}, 0D) = 0 THEN 'no_cases' "
+              f"WHEN ({zero_expected}) > 0 THEN 'zero_expected' "
+              f"WHEN ({kept}) <= 1 THEN 'single_level' "
+              f"WHEN ({null_share}) > 0 THEN 'no_census' ELSE 'ok' END")
     tested = df.selectExpr(*[ident(k) for k in keys], f"{status} AS status", f"{stat} AS __stat",
                            f"CAST(({kept}) - 1 AS INT) AS __dof")
     return tested.selectExpr(

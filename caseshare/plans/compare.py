@@ -77,10 +77,10 @@ def comparison_wide(cases: DataFrame, census: DataFrame, level: str = "county",
     ``G`` residents, ``obs_G`` eligible cases (0 if none), ``cs_G`` census share and
     ``os_G`` observed share; plus ``TOT_POP`` and ``observed_total``.
 
-    ``as_written=True`` reproduces the legacy method of earlier analyses: at county level the key of
-    states below 10 is state x 10000 + county and Native Hawaiian/Pacific Islander case
-    counts are 0 (also in the denominator); at state level the case's state is its
-    county key / 1000 rounded half to even.
+    ``as_written=True`` reproduces the legacy method of earlier analyses: at county level
+    the key of states below 10 is state x 10000 + county and Native Hawaiian/Pacific
+    Islander case counts are 0 (also in the denominator); at state level the case's state
+    is its county key / 1000 rounded half to even.
     """
     geo, case_key = _geography(census, level, as_written)
     return compare_counts(geo, case_counts_by(cases, case_key), level, as_written)
