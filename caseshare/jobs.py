@@ -117,38 +117,47 @@ def county_key_as_written(spark: SparkSession, base: str) -> DataFrame:
 # Case side ---------------------------------------------------------------------------
 
 def known_adult_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Case rows with known sex and race and an age group other than minors."""
     return case_plans.known_adults(analysis_cases(spark, base))
 
 
 def case_race_recode(spark: SparkSession, base: str) -> DataFrame:
+    """Known adult case rows with the census race code and group key."""
     return case_plans.recoded_known_adults(analysis_cases(spark, base))
 
 
 def case_group_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Known adult case rows counted per county key, sex and race value."""
     return case_plans.group_counts(analysis_cases(spark, base))
 
 
 def completed_group_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per county key among eligible cases, all twelve group counts (absent as 0)."""
     return case_plans.completed_group_counts(analysis_cases(spark, base))
 
 
 def wide_group_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per county key among eligible cases, the twelve group counts as columns."""
     return case_plans.wide_group_counts(analysis_cases(spark, base))
 
 
 def county_observed_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Per county key among eligible cases, each group's count and share of the county."""
     return case_plans.observed_shares(analysis_cases(spark, base))
 
 
 def state_case_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Eligible case counts per state (from the county key) and group."""
     return case_plans.state_rollup(analysis_cases(spark, base))
 
 
 def case_geographies(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (state code, county key) pairs among eligible cases, with counts."""
     return case_plans.case_geographies(analysis_cases(spark, base, extra=("state_fips_code",)))
 
 
 def state_of_county_key(spark: SparkSession, base: str) -> DataFrame:
+    """Per distinct county key: the state by floor division and by the legacy rounding."""
     return case_plans.state_of_county_keys(analysis_cases(spark, base))
 
 
@@ -176,22 +185,27 @@ def comparison_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def national_representation(spark: SparkSession, base: str) -> DataFrame:
+    """Nation: each group's share of adult cases beside its 2019 census share (24 rows)."""
     return compare.national_representation(analysis_cases(spark, base), load_census(spark, base))
 
 
 def state_representation(spark: SparkSession, base: str) -> DataFrame:
+    """Per census state: each group's case share beside its census share."""
     return compare.state_representation(analysis_cases(spark, base), load_census(spark, base))
 
 
 def state_representation_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """State comparison with the legacy state derivation (key / 1000 rounded)."""
     return compare.state_representation(analysis_cases(spark, base), load_census(spark, base), as_written=True)
 
 
 def county_representation(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: each group's case share beside its census share."""
     return compare.county_representation(analysis_cases(spark, base), load_census(spark, base))
 
 
 def county_representation_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """County comparison by the legacy method (wrong small-state keys, NA zeroed)."""
     return compare.county_representation(analysis_cases(spark, base), load_census(spark, base), as_written=True)
 
 
@@ -214,14 +228,17 @@ def representation_gap_wide(spark: SparkSession, base: str) -> DataFrame:
 
 
 def representation_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county and group: observed minus census share, long form."""
     return gaps.gap_long(analysis_cases(spark, base), load_census(spark, base))
 
 
 def county_gap_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: most over- and under-represented groups and a disparity rank."""
     return gaps.gap_summary(analysis_cases(spark, base), load_census(spark, base))
 
 
 def county_fit_test(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: goodness-of-fit of group case counts against census shares."""
     return fit.county_fit(analysis_cases(spark, base), load_census(spark, base))
 
 
@@ -231,10 +248,12 @@ def state_fit_test(spark: SparkSession, base: str) -> DataFrame:
 
 
 def county_independence_test_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: the legacy independence test of counts against shares."""
     return fit.county_independence_as_written(analysis_cases(spark, base), load_census(spark, base))
 
 
 def county_fit_with_covariates(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: the fit result beside poverty and 2020 unemployment."""
     result = fit.county_fit(analysis_cases(spark, base), load_census(spark, base))
     return covariates.fit_with_covariates(result, read_table(spark, base, "county_poverty"),
                                           read_table(spark, base, "county_labor"))
@@ -243,10 +262,12 @@ def county_fit_with_covariates(spark: SparkSession, base: str) -> DataFrame:
 # Charts ------------------------------------------------------------------------------
 
 def national_chart_table(spark: SparkSession, base: str) -> DataFrame:
+    """Chart rows of the national comparison, with percent labels."""
     return charts.national_chart(analysis_cases(spark, base), load_census(spark, base))
 
 
 def state_chart_table(spark: SparkSession, base: str) -> DataFrame:
+    """Chart rows of the state comparison, faceted by state."""
     return charts.state_chart(analysis_cases(spark, base), load_census(spark, base))
 
 
@@ -257,6 +278,7 @@ def state_chart_for_states(spark: SparkSession, base: str) -> DataFrame:
 
 
 def county_chart_table(spark: SparkSession, base: str) -> DataFrame:
+    """Chart rows of the county comparison, faceted by 'county (FIPS)'."""
     return charts.county_chart(analysis_cases(spark, base), load_census(spark, base))
 
 
@@ -273,6 +295,7 @@ def county_chart_for_county(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gap_chart_table(spark: SparkSession, base: str) -> DataFrame:
+    """Chart rows of the county gaps with two-place labels."""
     return charts.gap_chart(analysis_cases(spark, base), load_census(spark, base))
 
 
@@ -287,23 +310,28 @@ def profile_export(spark: SparkSession, base: str) -> DataFrame:
 # Covariates --------------------------------------------------------------------------
 
 def poverty_with_rurality(spark: SparkSession, base: str) -> DataFrame:
+    """County poverty estimates with rurality code descriptions."""
     return covariate_sources.label_rurality(read_table(spark, base, "county_poverty"),
                                             read_table(spark, base, "rurality_codes"))
 
 
 def labor_load(spark: SparkSession, base: str) -> DataFrame:
+    """Typed county labor force and income table keyed by FIPS."""
     return covariate_sources.typed_labor(read_table(spark, base, "county_labor"))
 
 
 def education_load(spark: SparkSession, base: str) -> DataFrame:
+    """Typed education history; text counts become integers."""
     return covariate_sources.typed_education(read_table(spark, base, "county_education"))
 
 
 def education_extract(spark: SparkSession, base: str) -> DataFrame:
+    """The 2015-19 attainment counts per county, state totals dropped."""
     return covariate_sources.education_extract(read_table(spark, base, "county_education"), "2015_19")
 
 
 def county_covariate_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: adults beside poverty, unemployment, income, bachelor share."""
     return covariates.covariate_profile(load_census(spark, base), read_table(spark, base, "county_poverty"),
                                         read_table(spark, base, "county_labor"),
                                         read_table(spark, base, "county_education"))
@@ -322,6 +350,7 @@ def disparity_correlations(spark: SparkSession, base: str) -> DataFrame:
 # Data quality ------------------------------------------------------------------------
 
 def geography_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Per reported state code: rows whose county or state spelling matches no lookup."""
     cases = analysis_columns(read_table(spark, base, "case_reports"), ["state_fips_code"])
     return quality.geography_reconciliation(cases, load_census(spark, base),
                                             read_table(spark, base, "state_codes"))
