@@ -1,9 +1,9 @@
-"""Run one analysis by name and write its result.
+r"""Run one analysis by name and write its result.
 
     python -m caseshare list
     python -m caseshare run state_representation --tables /data/tables --out /data/out/state
-    spark-submit --master yarn --py-files caseshare.zip caseshare/__main__.py \
-        run county_fit_test --tables s3a://bucket/tables --out s3a://bucket/out/fit --format csv
+    spark-submit --py-files caseshare.zip caseshare/__main__.py run county_fit_test \
+        --tables hdfs:///tables --out hdfs:///out/fit --format csv
 
 The tables folder holds ``<table>.parquet`` inputs; the result is written to ``--out`` as
 Parquet (default) or CSV with a header. ``--out`` must not exist yet.
