@@ -80,17 +80,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     jpath, fs = _fs(spark, folder)
     if not fs.exists(jpath):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+    names = (status.getPath().getName() for status in fs.listStatus(jpath))
+    return sorted(n for n in names if not n.startswith("."))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a commit marker) in one create call, replacing none."""
+    """Publish a small text file (a commit marker) whole, never replacing one.
+
+    The text is written under a hidden temporary name beside ``path`` and then renamed to
+    ``path``, so a reader sees either no file or the complete text.
+    """
+    jvm = spark.sparkContext._jvm
     jpath, fs = _fs(spark, path)
-    stream = fs.create(jpath, False)
+    staging = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(staging, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if not fs.rename(staging, jpath):
+        raise RuntimeError(f"could not publish {path}: it exists already or its folder is missing")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

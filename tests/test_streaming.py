@@ -86,3 +86,20 @@ def test_upsert_stream_restart(spark, sf0001):
     everything = analysis_columns(read_table(spark, sf0001, "case_reports"), ["release_ts"])
     want = sorted(tuple(r) for r in batch_state_counts(everything).collect())
     assert got == want
+
+
+def test_store_ignores_interrupted_attempts(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="caseshare-store-"), "table")
+    table = VersionedTable(spark, path)
+    assert table.read() is None
+    assert table.commit(spark.createDataFrame([(1,)], "x int"), "a")
+    # An attempt that stopped after writing its data but before its commit marker,
+    # and a staging file left from an unfinished marker.
+    spark.createDataFrame([(99,)], "x int").write.parquet(os.path.join(path, "v=000000000001-interrupted"))
+    with open(os.path.join(path, "_commits", ".000000000001-b.stale.tmp"), "w") as f:
+        f.write("")
+    assert [r.x for r in table.read().collect()] == [1]
+    assert table.committed_batches() == {"a"}
+    assert table.commit(spark.createDataFrame([(2,)], "x int"), "b")
+    assert not table.commit(spark.createDataFrame([(3,)], "x int"), "b")
+    assert [r.x for r in table.read().collect()] == [2]
