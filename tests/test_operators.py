@@ -47,3 +47,11 @@ def test_strict_sum(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), ("b", 2), ("b", 3)], "k string, v bigint")
     got = {r.k: r.s for r in df.groupBy("k").agg(strict_sum("v").alias("s")).collect()}
     assert got == {"a": None, "b": 5}
+
+
+def test_sql_text_literals_keep_quotes_and_backslashes(spark):
+    from caseshare.functions.sql import case_map, ident, literal
+    df = spark.createDataFrame([("O'Brien County",), ("a\\b",), ("x",)], "name string")
+    mapped = df.select(F.expr(case_map(ident("name"), {"O'Brien County": "it's", "a\\b": "c\\d"})).alias("m"))
+    assert [r.m for r in mapped.collect()] == ["it's", "c\\d", None]
+    assert spark.range(1).select(F.expr(literal("don't")).alias("v")).first().v == "don't"
