@@ -136,3 +136,19 @@ def test_row_wise_tests_equal_grouped_tests(spark, sf0001):
             if r.statistic is not None:
                 assert r.statistic == pytest.approx(g.statistic, rel=1e-12)
                 assert r.p_value == pytest.approx(g.p_value, rel=1e-9, abs=1e-15)
+
+
+def test_profile_shares_known_values(spark):
+    from caseshare.domains import COUNT_COLUMNS
+    from caseshare.plans.population import population_profile
+    values = {c: 0 for c in COUNT_COLUMNS}
+    values.update({"TOT_POP": 259569, "TOT_FEMALE": 135386, "TOT_MALE": 259569 - 135386, "WA_FEMALE": 104885})
+    row = [36001, "Made-up County"] + [values[c] for c in COUNT_COLUMNS]
+    schema = "FIPS int, CTYNAME string, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
+    (r,) = population_profile(spark.createDataFrame([row], schema)).collect()
+    assert r.PCT_FEMALE == pytest.approx(0.521580003775489, abs=1e-12)
+    assert r.PCT_WA_FEMALE == pytest.approx(0.404073675978256, abs=1e-12)
+    assert r.PCT_BY_F_WA_FEMALE == pytest.approx(0.774710826821089, abs=1e-12)
+    zero = spark.createDataFrame([[1, "Empty"] + [0] * len(COUNT_COLUMNS)], schema)
+    (z,) = population_profile(zero).collect()
+    assert z.PCT_MALE is None and z.PCT_BY_F_NA_FEMALE is None
