@@ -73,3 +73,16 @@ def test_no_cross_products_python_or_unbounded_single_partitions(spark, sf0001,
     if name not in SINGLE_PARTITION_OK:
         assert "SinglePartition" not in plan, plan
     assert plan.count("case_reports.parquet") <= 1
+
+
+@pytest.mark.parametrize("name", ["comparison_table", "national_representation", "state_representation",
+                                  "geography_reconciliation", "completed_group_counts", "case_geographies"])
+def test_case_rows_are_partially_aggregated_before_any_exchange(spark, sf0001, name):
+    """Above the case scan, the first operator that moves data is an exchange fed by a
+    partial aggregate: each task sends at most one row per key, whatever the skew."""
+    lines = plan_text(build(spark, sf0001, name)).splitlines()
+    scan_at = next(i for i, line in enumerate(lines) if "case_reports.parquet" in line)
+    above = lines[:scan_at]
+    exchange_at = max(i for i, line in enumerate(above) if "Exchange" in line)
+    between = above[exchange_at + 1:]
+    assert any("HashAggregate" in line and "partial_" in line for line in between), "\n".join(lines)
