@@ -7,9 +7,12 @@ import pytest
 from caseshare import jobs
 
 
-def test_gap_summary_matches_brute_force(spark, sf0001):
-    summary = {r.FIPS: r for r in jobs.county_gap_summary(spark, sf0001).collect()}
-    rows = jobs.comparison_table(spark, sf0001).collect()
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_gap_summary_matches_brute_force(spark, data_root, tables):
+    import os
+    base = os.path.join(data_root, tables)
+    summary = {r.FIPS: r for r in jobs.county_gap_summary(spark, base).collect()}
+    rows = jobs.comparison_table(spark, base).collect()
     by_county: dict[int, list] = {}
     for r in rows:
         by_county.setdefault(r.FIPS, []).append(r)
