@@ -15,7 +15,8 @@ Sub-packages:
 * ``plans``     -- the analyses: population profile, comparison tables, gaps, tests,
   chart tables, covariate profiles and data-quality reports.
 * ``streaming`` -- incremental versions that keep counts current as case rows arrive.
-* ``jobs``      -- one entry point per analysis, reading the tables from a folder.
+* ``jobs``      -- one entry point per analysis, reading the tables from a folder;
+  ``python -m caseshare`` lists and runs them from the command line.
 """
 
 __version__ = "0.1.0"
