@@ -96,3 +96,27 @@ def test_gaps_from_an_exported_profile_equal_gaps_from_the_census(spark, sf0001)
         for name, value in row.asDict().items():
             other = from_profile[fips][name]
             assert (value is None and other is None) or other == pytest.approx(value, rel=1e-12)
+
+
+def test_census_csv_keeps_zero_padded_codes(spark):
+    from caseshare.domains import COUNT_COLUMNS
+    from caseshare.sources.census import read_census
+    path = os.path.join(_scratch(), "census.csv")
+    header = ["SUMLEV", "STATE", "COUNTY", "STNAME", "CTYNAME", "YEAR", "AGEGRP"] + list(COUNT_COLUMNS)
+    # A made-up census row with zero-padded codes and a blank (suppressed) NA_MALE cell.
+    values = ["050", "06", "001", "Made-up State", "Made-up County", "12", "4"] + ["1"] * len(COUNT_COLUMNS)
+    values[header.index("NA_MALE")] = ""
+    with open(path, "w") as f:
+        f.write(",".join(header) + "\n" + ",".join(values) + "\n")
+    (r,) = read_census(spark, path, fmt="csv").collect()
+    assert (r.STATE, r.COUNTY, r.YEAR, r.AGEGRP) == ("06", "001", 12, 4)
+    assert r.NA_MALE is None and r.NA_FEMALE == 1
+
+
+def test_export_round_trips_nulls_and_awkward_text(spark):
+    # Blank text reads back as null, the convention of every typed reader here.
+    df = spark.createDataFrame([(1, None), (2, ""), (3, "O'Brien, \"Old\" County")], "k int, name string")
+    path = os.path.join(_scratch(), "names")
+    write_table(df, path)
+    back = {r.k: r.name for r in spark.read.csv(path, header=True, inferSchema=False).collect()}
+    assert back == {"1": None, "2": None, "3": "O'Brien, \"Old\" County"}
