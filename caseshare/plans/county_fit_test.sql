@@ -1,5 +1,5 @@
 -- Per census county: Pearson goodness-of-fit of the 12 group counts against census shares.
-WITH eligible AS (
+WITH RECURSIVE eligible AS (
   SELECT state_fips_code, county_fips_code, res_state, release_ts,
          CASE race WHEN 'White' THEN 'WA' WHEN 'Black' THEN 'BA'
                    WHEN 'American Indian/Alaska Native' THEN 'IA' WHEN 'Asian' THEN 'AA'
@@ -85,11 +85,25 @@ tested AS (
               WHEN cells <= 1 THEN 'single_level' WHEN null_share > 0 THEN 'no_census' ELSE 'ok' END AS status
   FROM summary
 ),
+params AS (
+  SELECT FIPS, dof / 2.0 AS a, stat / 2.0 AS z FROM tested WHERE status = 'ok' AND stat > 0
+),
+lower_tail AS (
+  SELECT p.FIPS, 1 - sum(exp(-p.z + (p.a + t.k) * ln(p.z) - lgamma(p.a + t.k + 1))) AS p
+  FROM params p CROSS JOIN range(0, 20000) AS t(k)
+  WHERE p.z < p.a + 1
+  GROUP BY p.FIPS
+),
+fraction AS (
+  SELECT FIPS, a, z, 400 AS i, CAST(0.0 AS DOUBLE) AS acc FROM params WHERE z >= a + 1
+  UNION ALL
+  SELECT FIPS, a, z, i - 1, -(i * (i - a)) / (z + 2 * i + 1 - a + acc) FROM fraction WHERE i >= 1
+),
+upper_tail AS (
+  SELECT FIPS, exp(a * ln(z) - z - lgamma(a)) / (z + 1 - a + acc) AS p FROM fraction WHERE i = 0
+),
 tail AS (
-  SELECT FIPS, 1 - sum(exp(-z + (a + k) * ln(z) - lgamma(a + k + 1))) AS p
-  FROM (SELECT FIPS, dof / 2.0 AS a, stat / 2.0 AS z FROM tested WHERE status = 'ok' AND stat > 0)
-  CROSS JOIN range(0, 20000) AS t(k)
-  GROUP BY FIPS
+  SELECT FIPS, p FROM lower_tail UNION ALL SELECT FIPS, p FROM upper_tail
 ),
 fit AS (
   SELECT s.FIPS, CASE WHEN s.status = 'ok' THEN s.stat END AS statistic,

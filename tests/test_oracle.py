@@ -9,15 +9,18 @@ from tests.oracle import assert_same, sql_files
 
 SQL = sql_files()
 
-# Queries whose p-values come from a different series in the reference SQL.
-TOLERANT = {"county_fit_test", "state_fit_test", "disparity_correlations", "county_disparity_profile", "county_fit_with_covariates", "county_independence_test_as_written"}
+# Relative tolerance for floats computed along different paths: p-values (the SQL sums a
+# power series or runs the continued fraction in a recursive query) and correlations.
+TOLERANT = {"county_fit_test": 1e-11, "state_fit_test": 1e-11, "county_fit_with_covariates": 1e-11,
+            "county_independence_test_as_written": 1e-11, "disparity_correlations": 1e-9,
+            "county_disparity_profile": 1e-9}
 
 
 @pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(jobs, n)))
 def test_query_matches_reference_sql(spark, sf001, name):
     with open(SQL[name]) as f:
         sql = f.read()
-    rel = 1e-9 if name in TOLERANT else None
+    rel = TOLERANT.get(name)
     assert_same(getattr(jobs, name)(spark, sf001), sql, sf001, rel=rel)
 
 
@@ -26,5 +29,5 @@ def test_odd_tables_match_reference_sql(spark, odd, name):
     """The same on a small copy of the tables with nulls, repeated rows and repeated keys."""
     with open(SQL[name]) as f:
         sql = f.read()
-    rel = 1e-9 if name in TOLERANT else None
+    rel = TOLERANT.get(name)
     assert_same(getattr(jobs, name)(spark, odd), sql, odd, rel=rel)
