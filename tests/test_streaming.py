@@ -96,10 +96,29 @@ def test_store_ignores_interrupted_attempts(spark):
     # An attempt that stopped after writing its data but before its commit marker,
     # and a staging file left from an unfinished marker.
     spark.createDataFrame([(99,)], "x int").write.parquet(os.path.join(path, "v=000000000001-interrupted"))
-    with open(os.path.join(path, "_commits", ".000000000001-b.stale.tmp"), "w") as f:
+    with open(os.path.join(path, "_commits", "000000000", ".000000000001-b.stale.tmp"), "w") as f:
         f.write("")
     assert [r.x for r in table.read().collect()] == [1]
     assert table.committed_batches() == {"a"}
     assert table.commit(spark.createDataFrame([(2,)], "x int"), "b")
     assert not table.commit(spark.createDataFrame([(3,)], "x int"), "b")
     assert [r.x for r in table.read().collect()] == [2]
+
+
+def test_store_finds_batches_across_shards_and_after_a_lost_index_entry(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="caseshare-store-"), "table")
+    table = VersionedTable(spark, path)
+    one = spark.createDataFrame([(1,)], "x int")
+    assert table.commit(one, "first")
+    # Pretend 1,500 versions were committed before, so the next ones land in a new shard.
+    os.makedirs(os.path.join(path, "_commits", "000000001"))
+    with open(os.path.join(path, "_commits", "000000001", "000000001499-old"), "w") as f:
+        f.write(next(n for n in sorted(os.listdir(path)) if n.startswith("v=")))
+    assert table.latest_version() == 1499
+    assert table.commit(spark.createDataFrame([(2,)], "x int"), "second")
+    assert table.latest_version() == 1500 and table.is_committed("first") and table.is_committed("second")
+    assert [r.x for r in table.read().collect()] == [2]
+    # A stop between the commit marker and the batch index still counts as committed.
+    os.remove(os.path.join(path, "_batches", "second"))
+    assert table.is_committed("second")
+    assert not table.commit(spark.createDataFrame([(3,)], "x int"), "second")
