@@ -65,7 +65,7 @@ class StateCountStore:
     def merge(self, cases: DataFrame, batch: str | int) -> bool:
         """Merge one batch of case rows; returns False when the batch was merged before."""
         batch = str(batch)
-        if batch in self.merged_batches():
+        if self.table.is_committed(batch):
             return False
         merged = merge_counts(self.read(), batch_state_counts(cases))
         return self.table.commit(merged, batch)
