@@ -84,33 +84,33 @@ def as_values(value):
     return [value]
 
 
-def pick_rows(df: DataFrame, col: str, values: Iterable | DataFrame, values_col: str | None = None,
-              bounded: bool = False) -> DataFrame:
+def pick_rows(df: DataFrame, col: str, values: Iterable | DataFrame, values_col: str | None = None) -> DataFrame:
     """Keep rows whose column equals one of the values (exact match).
 
     ``values`` is a list of literals, or a DataFrame whose ``values_col`` holds them; the
     latter becomes a semi join, so a choice derived from data never visits the driver.
-    ``bounded=True`` states that the values are few by construction (a top-n, one row
-    per state or county), so they are broadcast and ``df`` is never shuffled for the join.
+    The join carries no broadcast hint: Spark broadcasts the values when their estimated
+    size (and, under adaptive execution, their measured size) is below the broadcast
+    threshold, so ``df`` is not shuffled for a short list of states or counties. Beyond
+    the threshold it falls back to a sort-merge semi join whose skewed partitions
+    adaptive execution splits.
     """
     if isinstance(values, DataFrame):
         vc = values_col or col
         picks = values.select(F.col(vc).alias("__pick")).distinct()
-        picks = F.broadcast(picks) if bounded else picks
         return df.join(picks, df[col] == picks["__pick"], "left_semi")
     return df.filter(F.col(col).isin(list(values)))
 
 
-def exclude_rows(df: DataFrame, col: str, values: Iterable | DataFrame, values_col: str | None = None,
-                 bounded: bool = False) -> DataFrame:
+def exclude_rows(df: DataFrame, col: str, values: Iterable | DataFrame, values_col: str | None = None) -> DataFrame:
     """Drop rows whose column equals one of the values; rows with a null column are kept.
 
-    ``bounded=True`` broadcasts a DataFrame of values known to be few (see :func:`pick_rows`).
+    A DataFrame of values becomes an anti join, broadcast on Spark's size check as in
+    :func:`pick_rows`.
     """
     if isinstance(values, DataFrame):
         vc = values_col or col
         skips = values.select(F.col(vc).alias("__skip")).where(F.col("__skip").isNotNull()).distinct()
-        skips = F.broadcast(skips) if bounded else skips
         return df.join(skips, df[col] == skips["__skip"], "left_anti")
     c = F.col(col)
     return df.filter(c.isNull() | ~c.isin(list(values)))

@@ -81,18 +81,19 @@ def case_geographies(cases: DataFrame) -> DataFrame:
 def cases_for_states(cases: DataFrame, abbreviations) -> DataFrame:
     """Rows whose reported state abbreviation is one of ``abbreviations`` (exact match).
 
-    A DataFrame of abbreviations holds at most one row per state and is broadcast.
+    A DataFrame of abbreviations holds at most one row per state, so Spark broadcasts it.
     """
-    return pick_rows(cases, "res_state", abbreviations, bounded=True).select(*ANALYSIS_COLUMNS)
+    return pick_rows(cases, "res_state", abbreviations).select(*ANALYSIS_COLUMNS)
 
 
 def cases_excluding_counties(cases: DataFrame, skipped) -> DataFrame:
     """Rows outside the skipped county keys; rows without a county key are kept.
 
-    A DataFrame of skipped keys holds at most one row per county and is broadcast, so the
-    line list is never shuffled by county (one county may hold a large share of it).
+    A DataFrame of skipped keys holds at most one row per county, so Spark's size check
+    broadcasts it and the line list is not shuffled by county (one county may hold a
+    large share of it).
     """
-    return exclude_rows(cases, "county_fips_code", skipped, bounded=True).select(*ANALYSIS_COLUMNS)
+    return exclude_rows(cases, "county_fips_code", skipped).select(*ANALYSIS_COLUMNS)
 
 
 def state_of_county_keys(cases: DataFrame) -> DataFrame:

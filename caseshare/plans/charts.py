@@ -50,7 +50,7 @@ def county_chart_for_county(cases: DataFrame, census: DataFrame, state_abbr, sta
     the state's name and the county's name. Arguments are literals or one-column
     DataFrames (``res_state``, ``STNAME``, ``CTYNAME``) derived from data.
     """
-    picked_cases = pick_rows(cases, "res_state", as_values(state_abbr), bounded=True)
+    picked_cases = pick_rows(cases, "res_state", as_values(state_abbr))
     picked_census = pick_rows(pick_rows(census, "STNAME", as_values(state_name)),
                               "CTYNAME", as_values(county_name))
     rep = compare.county_representation(picked_cases, picked_census)

@@ -175,6 +175,6 @@ def county_representation_for_state(cases: DataFrame, census: DataFrame, state_a
     ``state_abbr`` and ``state_name`` are literals or one-column DataFrames (a choice
     derived from data), matched exactly.
     """
-    picked_cases = pick_rows(cases, "res_state", as_values(state_abbr), bounded=True)
+    picked_cases = pick_rows(cases, "res_state", as_values(state_abbr))
     picked_census = pick_rows(census, "STNAME", as_values(state_name))
     return county_representation(picked_cases, picked_census)

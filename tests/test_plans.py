@@ -86,3 +86,15 @@ def test_case_rows_are_partially_aggregated_before_any_exchange(spark, sf0001, n
     exchange_at = max(i for i, line in enumerate(above) if "Exchange" in line)
     between = above[exchange_at + 1:]
     assert any("HashAggregate" in line and "partial_" in line for line in between), "\n".join(lines)
+
+
+@pytest.mark.parametrize("name", ["cases_for_states", "cases_excluding_counties", "county_representation_for_state",
+                                  "county_chart_for_county"])
+def test_short_pick_lists_are_broadcast_without_moving_case_rows(spark, sf0001, name):
+    """A list of states or counties joined to the line list passes Spark's broadcast size
+    check, so the case rows reach the join without any exchange."""
+    lines = plan_text(build(spark, sf0001, name)).splitlines()
+    scan_at = next(i for i, line in enumerate(lines) if "case_reports.parquet" in line)
+    join_at = max(i for i, line in enumerate(lines[:scan_at]) if "Join" in line)
+    assert "BroadcastHashJoin" in lines[join_at], "\n".join(lines)
+    assert not any("Exchange" in line for line in lines[join_at + 1:scan_at]), "\n".join(lines)
