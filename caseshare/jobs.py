@@ -23,7 +23,7 @@ from caseshare.domains import COUNT_COLUMNS
 from caseshare.operators.filters import census_slice as slice_rows
 from caseshare.operators.filters import pick_rows
 from caseshare.plans import cases as case_plans
-from caseshare.plans import charts, compare, covariates, fit, gaps, population, quality
+from caseshare.plans import charts, compare, covariates, fit, gaps, population, quality, trend
 from caseshare.session import new_output_path
 from caseshare.sources import covariates as covariate_sources
 from caseshare.sources.cases import CASE_COLUMNS, analysis_columns, typed_cases, write_typed_cases
@@ -189,6 +189,12 @@ def national_representation(spark: SparkSession, base: str) -> DataFrame:
     return compare.national_representation(analysis_cases(spark, base), load_census(spark, base))
 
 
+def monthly_national_representation(spark: SparkSession, base: str) -> DataFrame:
+    """Per case month and group: the month's share of adult cases beside the 2019 census share."""
+    return trend.monthly_national_representation(analysis_cases(spark, base, ("case_month",)),
+                                                 load_census(spark, base))
+
+
 def state_representation(spark: SparkSession, base: str) -> DataFrame:
     """Per census state: each group's case share beside its census share."""
     return compare.state_representation(analysis_cases(spark, base), load_census(spark, base))
