@@ -195,6 +195,11 @@ def monthly_national_representation(spark: SparkSession, base: str) -> DataFrame
                                                  load_census(spark, base))
 
 
+def monthly_homogeneity_test(spark: SparkSession, base: str) -> DataFrame:
+    """One row: chi-square test of whether the case mix over the twelve groups differs by case month."""
+    return trend.monthly_homogeneity(analysis_cases(spark, base, ("case_month",)))
+
+
 def state_representation(spark: SparkSession, base: str) -> DataFrame:
     """Per census state: each group's case share beside its census share."""
     return compare.state_representation(analysis_cases(spark, base), load_census(spark, base))

@@ -63,7 +63,8 @@ def goodness_of_fit(df: DataFrame, keys: Sequence[str], observed: str = "observe
     return tested.select(*keys, "statistic", "dof", p_value, "status")
 
 
-def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str,
+                      with_size: bool = False) -> DataFrame:
     """Chi-square independence test on the cross-tabulation of two columns' values, per key.
 
     Rows with a null ``y`` are left out. With n_ij the number of rows holding the i-th
@@ -72,6 +73,10 @@ def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> Dat
     A 2 x 2 table takes Yates' continuity correction,
     N max(0, |ad - bc| - N/2)^2 / (r1 r2 c1 c2). Fewer than two values on either side
     gives status ``single_level`` and null results.
+
+    ``with_size=True`` adds the table's size -- ``n`` rows, ``x_levels`` and ``y_levels``
+    distinct values -- and Cramer's V, sqrt(statistic / (n (min(levels) - 1))), an effect
+    size that, unlike the p-value, does not shrink towards 0 as n grows.
     """
     pairs = df.where(F.col(y).isNotNull())
     cells = pairs.groupBy(*keys, x, y).agg(F.count(F.lit(1)).alias("__n"))
@@ -103,9 +108,16 @@ def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> Dat
         stat.alias("statistic"),
         dof.alias("dof"),
         F.when(single, F.lit("single_level")).otherwise(F.lit("ok")).alias("status"),
+        F.col("__N").cast("bigint").alias("n"),
+        F.col("__R").cast("int").alias("x_levels"),
+        F.col("__C").cast("int").alias("y_levels"),
     )
     p_value = chi_square_upper_tail("statistic", "dof").alias("p_value")
-    return tested.select(*keys, "statistic", "dof", p_value, "status")
+    if not with_size:
+        return tested.select(*keys, "statistic", "dof", p_value, "status")
+    cramers_v = F.sqrt(F.try_divide(F.col("statistic"),
+                                    F.col("n") * (F.least("x_levels", "y_levels") - 1))).alias("cramers_v")
+    return tested.select(*keys, "n", "x_levels", "y_levels", "statistic", "dof", p_value, cramers_v, "status")
 
 
 # Row-wise forms ----------------------------------------------------------------------

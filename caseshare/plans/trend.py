@@ -19,6 +19,7 @@ from caseshare.functions.labels import group_label
 from caseshare.functions.sql import ident, literal
 from caseshare.operators.aggregates import group_counts_wide
 from caseshare.operators.reshape import explode_groups
+from caseshare.operators.stats import independence_test
 from caseshare.plans.compare import grouped_cases
 from caseshare.plans.population import national_residents
 
@@ -30,6 +31,22 @@ def national_census_shares(census: DataFrame) -> DataFrame:
     return national_residents(census).selectExpr(f"named_struct({fields}) AS shares")
 
 
+def monthly_wide(cases: DataFrame, census: DataFrame, period: str = "case_month") -> DataFrame:
+    """One row per period seen among eligible cases: ``observed_total``, and for every
+    group G ``obs_G`` (eligible cases, 0 if none) and ``cs_G`` (national census share).
+
+    Eligible cases without a period form a period of their own (null), so the periods'
+    counts add up to the national count.
+    """
+    counts = group_counts_wide(grouped_cases(cases).select(period, "sex_race"), [period], prefix="obs_")
+    census_shares = national_census_shares(census).select("shares").scalar()
+    total = " + ".join(ident(f"obs_{g}") for g in GROUPS)
+    wide = counts.select(ident(period), F.expr(total).alias("observed_total"),
+                         *[ident(f"obs_{g}") for g in GROUPS], census_shares.alias("__census"))
+    return wide.selectExpr(ident(period), "observed_total", *[ident(f"obs_{g}") for g in GROUPS],
+                           *[f"__census.{ident(g)} AS {ident(f'cs_{g}')}" for g in GROUPS])
+
+
 def monthly_national_representation(cases: DataFrame, census: DataFrame, period: str = "case_month") -> DataFrame:
     """Per period seen among eligible cases and per group: the period's case share beside
     the national census share.
@@ -38,16 +55,9 @@ def monthly_national_representation(cases: DataFrame, census: DataFrame, period:
     ``observed_count``, ``observed_total`` (the period's eligible cases),
     ``observed_share``, ``census_share`` and ``gap`` (observed minus census share;
     positive means over-represented among that period's cases). Every period has all
-    twelve groups, absent ones with count 0. Eligible cases without a period form a
-    period of their own (null), so the periods' counts add up to the national count.
+    twelve groups, absent ones with count 0; see :func:`monthly_wide` for the periods.
     """
-    counts = group_counts_wide(grouped_cases(cases).select(period, "sex_race"), [period], prefix="obs_")
-    census_shares = national_census_shares(census).select("shares").scalar()
-    total = " + ".join(ident(f"obs_{g}") for g in GROUPS)
-    wide = counts.select(ident(period), F.expr(total).alias("observed_total"),
-                         *[ident(f"obs_{g}") for g in GROUPS], census_shares.alias("__census"))
-    wide = wide.selectExpr(ident(period), "observed_total", *[ident(f"obs_{g}") for g in GROUPS],
-                           *[f"__census.{ident(g)} AS {ident(f'cs_{g}')}" for g in GROUPS])
+    wide = monthly_wide(cases, census, period)
     long = explode_groups(wide, [period, "observed_total"], {"observed_count": "obs_{g}", "census_share": "cs_{g}"})
     return long.select(
         period, "sex_race", group_label("sex_race").alias("graph_name"),
@@ -56,3 +66,23 @@ def monthly_national_representation(cases: DataFrame, census: DataFrame, period:
         .alias("observed_share"),
         "census_share",
     ).withColumn("gap", F.col("observed_share") - F.col("census_share"))
+
+
+def monthly_homogeneity(cases: DataFrame, period: str = "case_month") -> DataFrame:
+    """Did the case mix change over time? One national test of homogeneity across periods.
+
+    Pearson's chi-square test of independence between period and group on the table of
+    eligible case counts (periods x groups). It needs no census shares, so a suppressed
+    census cell cannot void it. Cases without a period belong to none and are left out.
+
+    One row: ``periods`` and ``groups`` (levels seen), ``observed_total`` (cases tested),
+    ``statistic``, ``dof``, ``p_value``, ``cramers_v`` (effect size from 0, no change,
+    to 1) and ``status`` (``single_level`` when fewer than two periods or groups occur).
+    The case rows are reduced to one count per (period, group) before any exchange; the
+    margins and the final sum run over those few cells only.
+    """
+    rows = grouped_cases(cases).where(F.col(period).isNotNull()).select(period, "sex_race")
+    tested = independence_test(rows, [], period, "sex_race", with_size=True)
+    return tested.select(F.col("x_levels").alias("periods"), F.col("y_levels").alias("groups"),
+                         F.col("n").alias("observed_total"), "statistic", "dof", "p_value", "cramers_v",
+                         "status")

@@ -74,3 +74,41 @@ def test_census_is_attached_without_a_join(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan.split("Subquery")[0] and "CartesianProduct" not in plan
     assert df.where(F.col("case_month").isNotNull()).count() > 0
+
+
+def _homogeneity_rows():
+    counts = {("2020-03", "WA_MALE"): 10, ("2020-03", "BA_MALE"): 20, ("2020-03", "AA_MALE"): 30,
+              ("2020-04", "WA_MALE"): 20, ("2020-04", "BA_MALE"): 20, ("2020-04", "AA_MALE"): 20}
+    rows = []
+    for (month, group), n in counts.items():
+        rows += _with_month(case_rows(36001, group, n), month)
+    return counts, rows
+
+
+def test_homogeneity_matches_the_table_by_hand(spark):
+    import math
+
+    from caseshare.plans.trend import monthly_homogeneity
+    counts, rows = _homogeneity_rows()
+    # A case without a month belongs to no period; a minor is not eligible.
+    rows += _with_month(case_rows(36001, "WA_MALE", 7), None)
+    rows += _with_month(case_rows(36001, "AA_MALE", 5, age="0 - 17 years"), "2020-04")
+    (got,) = monthly_homogeneity(spark.createDataFrame(rows, MONTHLY_SCHEMA)).collect()
+    n = sum(counts.values())
+    row_tot = {m: sum(v for (mm, _), v in counts.items() if mm == m) for m, _ in counts}
+    col_tot = {g: sum(v for (_, gg), v in counts.items() if gg == g) for _, g in counts}
+    stat = sum((o - row_tot[m] * col_tot[g] / n) ** 2 / (row_tot[m] * col_tot[g] / n)
+               for (m, g), o in counts.items())
+    assert (got.periods, got.groups, got.observed_total, got.dof, got.status) == (2, 3, n, 2, "ok")
+    assert got.statistic == pytest.approx(stat, rel=1e-12)
+    # With two degrees of freedom the chi-square upper tail is exp(-x / 2).
+    assert got.p_value == pytest.approx(math.exp(-stat / 2), rel=1e-12)
+    assert got.cramers_v == pytest.approx(math.sqrt(stat / n), rel=1e-12)
+
+
+def test_homogeneity_of_a_single_month_is_not_testable(spark):
+    from caseshare.plans.trend import monthly_homogeneity
+    rows = _with_month(case_rows(36001, "WA_MALE", 3) + case_rows(36001, "BA_MALE", 2), "2020-03")
+    (got,) = monthly_homogeneity(spark.createDataFrame(rows, MONTHLY_SCHEMA)).collect()
+    assert got.status == "single_level"
+    assert got.statistic is None and got.p_value is None and got.dof is None
