@@ -200,6 +200,11 @@ def monthly_homogeneity_test(spark: SparkSession, base: str) -> DataFrame:
     return trend.monthly_homogeneity(analysis_cases(spark, base, ("case_month",)))
 
 
+def state_monthly_homogeneity_test(spark: SparkSession, base: str) -> DataFrame:
+    """Per census state: chi-square test of whether its case mix over the groups differs by case month."""
+    return trend.state_monthly_homogeneity(analysis_cases(spark, base, ("case_month",)), load_census(spark, base))
+
+
 def state_representation(spark: SparkSession, base: str) -> DataFrame:
     """Per census state: each group's case share beside its census share."""
     return compare.state_representation(analysis_cases(spark, base), load_census(spark, base))

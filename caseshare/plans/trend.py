@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS
+from caseshare.functions.keys import state_of_fips
 from caseshare.functions.labels import group_label
 from caseshare.functions.sql import ident, literal
 from caseshare.operators.aggregates import group_counts_wide
 from caseshare.operators.reshape import explode_groups
 from caseshare.operators.stats import independence_test
 from caseshare.plans.compare import grouped_cases
-from caseshare.plans.population import national_residents
+from caseshare.plans.population import national_residents, state_residents
 
 
 def national_census_shares(census: DataFrame) -> DataFrame:
@@ -86,3 +87,31 @@ def monthly_homogeneity(cases: DataFrame, period: str = "case_month") -> DataFra
     return tested.select(F.col("x_levels").alias("periods"), F.col("y_levels").alias("groups"),
                          F.col("n").alias("observed_total"), "statistic", "dof", "p_value", "cramers_v",
                          "status")
+
+
+def state_monthly_homogeneity(cases: DataFrame, census: DataFrame, period: str = "case_month") -> DataFrame:
+    """Per census state: did the state's case mix change over time?
+
+    The test of :func:`monthly_homogeneity` on each state's own periods x groups table. A
+    case's state is its county key floor-divided by 1000, as in the state comparison;
+    cases without a county key or a period are left out. Every census state gets a row;
+    one without testable cases has status ``single_level`` and null results.
+
+    Columns: ``STATE``, ``STNAME``, then the columns of :func:`monthly_homogeneity`. The
+    case rows are reduced to one count per (state, period, group) before any exchange,
+    so a state holding a large share of all cases costs no more shuffle than another.
+    """
+    rows = (grouped_cases(cases)
+            .where(F.col(period).isNotNull() & F.col("county_fips_code").isNotNull())
+            .select(state_of_fips("county_fips_code").alias("__state"), period, "sex_race"))
+    tested = independence_test(rows, ["__state"], period, "sex_race", with_size=True)
+    states = state_residents(census).select("STATE", "STNAME")
+    joined = states.join(tested, states["STATE"].cast("bigint") == tested["__state"], "left")
+    return joined.select(
+        "STATE", "STNAME",
+        F.coalesce(F.col("x_levels"), F.lit(0)).alias("periods"),
+        F.coalesce(F.col("y_levels"), F.lit(0)).alias("groups"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("observed_total"),
+        "statistic", "dof", "p_value", "cramers_v",
+        F.coalesce(F.col("status"), F.lit("single_level")).alias("status"))
+

@@ -112,3 +112,32 @@ def test_homogeneity_of_a_single_month_is_not_testable(spark):
     (got,) = monthly_homogeneity(spark.createDataFrame(rows, MONTHLY_SCHEMA)).collect()
     assert got.status == "single_level"
     assert got.statistic is None and got.p_value is None and got.dof is None
+
+
+def test_state_homogeneity_covers_every_census_state(spark):
+    import math
+
+    from caseshare.plans.trend import state_monthly_homogeneity
+    counts, rows = _homogeneity_rows()
+    # Alameda County: a single month; Albany's state also gets rows without a county key,
+    # and a county key in a state the census lacks.
+    rows += _with_month(case_rows(6001, "WA_MALE", 4) + case_rows(6001, "BA_MALE", 2), "2020-05")
+    rows += _with_month(case_rows(None, "WA_MALE", 9), "2020-05")
+    rows += _with_month(case_rows(99001, "WA_MALE", 3) + case_rows(99001, "BA_MALE", 3), "2020-05")
+    census = spark.createDataFrame(
+        census_rows("36", "001", "New York", "Albany County", {"WA_MALE": 1})
+        + census_rows("06", "001", "California", "Alameda County", {"WA_MALE": 1})
+        + census_rows("02", "013", "Alaska", "Aleutians East Borough", {"WA_MALE": 1}),
+        CENSUS_SCHEMA)
+    got = {r.STNAME: r for r in state_monthly_homogeneity(spark.createDataFrame(rows, MONTHLY_SCHEMA),
+                                                          census).collect()}
+    assert set(got) == {"New York", "California", "Alaska"}
+    ny = got["New York"]
+    n = sum(counts.values())
+    assert (ny.STATE, ny.periods, ny.groups, ny.observed_total, ny.dof, ny.status) == (36, 2, 3, n, 2, "ok")
+    assert ny.p_value == pytest.approx(math.exp(-ny.statistic / 2), rel=1e-12)
+    ca = got["California"]
+    assert (ca.periods, ca.groups, ca.observed_total, ca.status) == (1, 2, 6, "single_level")
+    assert ca.statistic is None and ca.p_value is None
+    ak = got["Alaska"]
+    assert (ak.periods, ak.groups, ak.observed_total, ak.status) == (0, 0, 0, "single_level")
