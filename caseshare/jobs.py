@@ -258,6 +258,11 @@ def county_fit_test(spark: SparkSession, base: str) -> DataFrame:
     return fit.county_fit(analysis_cases(spark, base), load_census(spark, base))
 
 
+def county_fit_test_fdr(spark: SparkSession, base: str) -> DataFrame:
+    """Per census county: the goodness-of-fit test with its false-discovery-rate adjusted p-value."""
+    return fit.county_fit_fdr(analysis_cases(spark, base), load_census(spark, base))
+
+
 def state_fit_test(spark: SparkSession, base: str) -> DataFrame:
     """Per census state: goodness-of-fit of the group case counts against census shares."""
     return fit.state_fit(analysis_cases(spark, base), load_census(spark, base))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caseshare.domains import GROUPS
+from caseshare.operators.ranking import false_discovery_rate
 from caseshare.operators.stats import goodness_of_fit_row, independence_test_row
 from caseshare.plans.compare import comparison_wide
 
@@ -25,6 +26,18 @@ def county_fit(cases: DataFrame, census: DataFrame) -> DataFrame:
                                "observed_total")
 
 
+def county_fit_fdr(cases: DataFrame, census: DataFrame) -> DataFrame:
+    """:func:`county_fit` with ``q_value``, the Benjamini-Hochberg adjusted p-value over all
+    counties with a p-value.
+
+    Testing thousands of counties at once flags some by chance: at p < 0.05 about one in
+    twenty counties whose cases do follow the census. Flagging counties with q below a
+    level instead keeps the expected share of such false flags among all flagged counties
+    at that level.
+    """
+    return false_discovery_rate(county_fit(cases, census), "p_value", ["FIPS"])
+
+
 def state_fit(cases: DataFrame, census: DataFrame) -> DataFrame:
     """Per census state: the goodness-of-fit test of its twelve group case counts against the
     state's census shares. A case's state comes from its county key (floor of key / 1000)."""

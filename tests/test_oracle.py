@@ -14,7 +14,8 @@ SQL = sql_files()
 TOLERANT = {"county_fit_test": 1e-11, "state_fit_test": 1e-11, "county_fit_with_covariates": 1e-11,
             "county_independence_test_as_written": 1e-11, "disparity_correlations": 1e-9,
             "county_disparity_profile": 1e-9, "monthly_homogeneity_test": 1e-11,
-            "state_monthly_homogeneity_test": 1e-11}
+            "state_monthly_homogeneity_test": 1e-11,
+            "county_fit_test_fdr": 1e-11}
 
 
 @pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(jobs, n)))

@@ -51,7 +51,7 @@ STREAMING_JOBS = {"county_case_counts_stream", "national_representation_stream",
 # reaches it) and row numbering (one row per partition reaches it).
 SINGLE_PARTITION_OK = {"national_representation", "national_chart_table", "census_national_totals",
                        "profile_export", "county_gap_summary", "monthly_national_representation",
-                       "monthly_homogeneity_test"}
+                       "monthly_homogeneity_test", "county_fit_test_fdr"}
 
 
 def _batch_jobs():
