@@ -253,6 +253,11 @@ def county_gap_summary(spark: SparkSession, base: str) -> DataFrame:
     return gaps.gap_summary(analysis_cases(spark, base), load_census(spark, base))
 
 
+def state_gap_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per census state: most over- and under-represented groups and a disparity rank."""
+    return gaps.state_gap_summary(analysis_cases(spark, base), load_census(spark, base))
+
+
 def county_fit_test(spark: SparkSession, base: str) -> DataFrame:
     """Per census county: goodness-of-fit of group case counts against census shares."""
     return fit.county_fit(analysis_cases(spark, base), load_census(spark, base))

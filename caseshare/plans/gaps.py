@@ -68,14 +68,26 @@ def gap_summary(cases: DataFrame, census: DataFrame) -> DataFrame:
     groups go to the group with the larger key. Computed on the wide comparison row, so
     no grouping is needed.
     """
-    wide = comparison_wide(cases, census, "county")
+    return summarise_gaps(comparison_wide(cases, census, "county"), ["FIPS", "CTYNAME"], "FIPS")
+
+
+def state_gap_summary(cases: DataFrame, census: DataFrame) -> DataFrame:
+    """Per census state: the county summary's columns, keyed by STATE and STNAME and ranked
+    by dissimilarity with ties broken by STATE. A case's state comes from its county key."""
+    return summarise_gaps(comparison_wide(cases, census, "state"), ["STATE", "STNAME"], "STATE")
+
+
+def summarise_gaps(wide: DataFrame, keys: list[str], tie_key: str) -> DataFrame:
+    """The gap summary of a wide comparison (one row per geography): most over- and
+    under-represented group and gap, dissimilarity and ``disparity_rank``."""
     gaps = ", ".join(f"named_struct('gap', `os_{g}` - `cs_{g}`, 'group', '{g}')" for g in GROUPS)
     known = f"filter(array({gaps}), s -> s.gap IS NOT NULL)"
-    per_county = wide.selectExpr("FIPS", "CTYNAME", "observed_total", f"{known} AS __gaps").selectExpr(
-        "FIPS", "CTYNAME", "observed_total",
+    key_cols = [f"`{k}`" for k in keys]
+    per_geo = wide.selectExpr(*key_cols, "observed_total", f"{known} AS __gaps").selectExpr(
+        *key_cols, "observed_total",
         "array_max(__gaps).group AS most_over_group", "array_max(__gaps).gap AS most_over_gap",
         "array_min(__gaps).group AS most_under_group", "array_min(__gaps).gap AS most_under_gap",
         "CASE WHEN size(__gaps) > 0 THEN aggregate(__gaps, 0D, (acc, s) -> acc + abs(s.gap)) / 2 END "
         "AS dissimilarity")
-    return number_rows(per_county, [F.col("dissimilarity").desc_nulls_last(), F.col("FIPS").asc()],
+    return number_rows(per_geo, [F.col("dissimilarity").desc_nulls_last(), F.col(tie_key).asc()],
                        "disparity_rank")

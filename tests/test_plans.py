@@ -50,7 +50,7 @@ STREAMING_JOBS = {"county_case_counts_stream", "national_representation_stream",
 # Queries whose plans may end in one partition: a grand total (one partial row per task
 # reaches it) and row numbering (one row per partition reaches it).
 SINGLE_PARTITION_OK = {"national_representation", "national_chart_table", "census_national_totals",
-                       "profile_export", "county_gap_summary", "monthly_national_representation",
+                       "profile_export", "county_gap_summary", "state_gap_summary", "monthly_national_representation",
                        "monthly_homogeneity_test", "county_fit_test_fdr"}
 
 
