@@ -14,12 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings suited to these jobs: adaptive execution re-plans joins and coalesces the
-# small aggregated shuffles at run time, and skewed partitions are split.
+# small aggregated shuffles at run time, and skewed partitions are split. Checkpoints that
+# ranking writes to the shared folder are removed by Spark once nothing refers to them,
+# so a long session does not accumulate them.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
