@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from caseshare import jobs
 from caseshare.operators.ranking import false_discovery_rate
@@ -52,3 +54,22 @@ def test_county_q_values_are_at_least_the_p_values(spark, sf001):
     assert tested and all(r.q_value >= r.p_value - 1e-15 for r in tested)
     assert all(r.q_value is None for r in rows if r.p_value is None)
     assert {r.FIPS for r in rows} == {r.FIPS for r in jobs.county_fit_test(spark, sf001).collect()}
+
+
+p_values = st.lists(st.one_of(st.none(), st.sampled_from([0.0, 0.01, 0.05, 0.5, 1.0]),
+                              st.floats(min_value=0.0, max_value=1.0, allow_nan=False)),
+                    min_size=0, max_size=40)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=p_values, block_rows=st.sampled_from([1, 3, 16]))
+def test_any_p_values_match_the_textbook_procedure(spark, values, block_rows):
+    pairs = list(enumerate(values))
+    df = spark.createDataFrame(pairs, "k int, p double")
+    got = {r.k: r.q_value for r in false_discovery_rate(df, "p", ["k"], block_rows=block_rows).collect()}
+    want = benjamini_hochberg(pairs)
+    assert got.keys() == want.keys()
+    for k, q in want.items():
+        assert (got[k] is None) == (q is None)
+        if q is not None:
+            assert got[k] == pytest.approx(q, rel=1e-12, abs=1e-15)
