@@ -200,6 +200,12 @@ def monthly_homogeneity_test(spark: SparkSession, base: str) -> DataFrame:
     return trend.monthly_homogeneity(analysis_cases(spark, base, ("case_month",)))
 
 
+def state_monthly_representation(spark: SparkSession, base: str) -> DataFrame:
+    """Per census state, case month and group: the state's case share beside its census share."""
+    return trend.state_monthly_representation(analysis_cases(spark, base, ("case_month",)),
+                                              load_census(spark, base))
+
+
 def state_monthly_homogeneity_test(spark: SparkSession, base: str) -> DataFrame:
     """Per census state: chi-square test of whether its case mix over the groups differs by case month."""
     return trend.state_monthly_homogeneity(analysis_cases(spark, base, ("case_month",)), load_census(spark, base))

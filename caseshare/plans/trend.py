@@ -115,3 +115,39 @@ def state_monthly_homogeneity(cases: DataFrame, census: DataFrame, period: str =
         "statistic", "dof", "p_value", "cramers_v",
         F.coalesce(F.col("status"), F.lit("single_level")).alias("status"))
 
+
+def state_monthly_representation(cases: DataFrame, census: DataFrame, period: str = "case_month") -> DataFrame:
+    """Per census state, period and group: the state's case share in that period beside
+    the group's share of the state's 2019 census population.
+
+    A case's state is its county key floor-divided by 1000, as in the state comparison;
+    cases without a county key, or whose state is not in the census, are left out. A
+    state has a row for each period seen among its eligible cases (null for cases
+    without one), each with all twelve groups. Columns: ``STATE``, ``STNAME``,
+    ``period``, ``sex_race``, ``graph_name``, ``observed_count``, ``observed_total``,
+    ``observed_share``, ``census_share`` and ``gap``.
+
+    Cases are counted per (state, period) in one hash aggregate and joined with the
+    census state totals, both sides bounded by states x periods, so the join never sees
+    case rows.
+    """
+    rows = (grouped_cases(cases).where(F.col("county_fips_code").isNotNull())
+            .select(state_of_fips("county_fips_code").alias("__key"), period, "sex_race"))
+    counts = group_counts_wide(rows, ["__key", period], prefix="obs_")
+    states = state_residents(census)
+    joined = states.join(counts, states["STATE"].cast("bigint") == counts["__key"], "inner")
+    total = " + ".join(ident(f"obs_{g}") for g in GROUPS)
+    wide = joined.selectExpr(
+        "STATE", "STNAME", ident(period), f"{total} AS observed_total", *[ident(f"obs_{g}") for g in GROUPS],
+        *[f"try_divide(CAST({ident(g)} AS DOUBLE), CAST(TOT_POP AS DOUBLE)) AS {ident(f'cs_{g}')}"
+          for g in GROUPS])
+    long = explode_groups(wide, ["STATE", "STNAME", period, "observed_total"],
+                          {"observed_count": "obs_{g}", "census_share": "cs_{g}"})
+    return long.select(
+        "STATE", "STNAME", period, "sex_race", group_label("sex_race").alias("graph_name"),
+        "observed_count", "observed_total",
+        F.try_divide(F.col("observed_count").cast("double"), F.col("observed_total").cast("double"))
+        .alias("observed_share"),
+        "census_share",
+    ).withColumn("gap", F.col("observed_share") - F.col("census_share"))
+

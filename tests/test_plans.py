@@ -77,7 +77,9 @@ def test_no_cross_products_python_or_unbounded_single_partitions(spark, sf0001,
 
 
 @pytest.mark.parametrize("name", ["comparison_table", "national_representation", "state_representation",
-                                  "geography_reconciliation", "completed_group_counts", "case_geographies"])
+                                  "geography_reconciliation", "completed_group_counts", "case_geographies",
+                                  "monthly_national_representation", "monthly_homogeneity_test",
+                                  "state_monthly_homogeneity_test", "state_monthly_representation"])
 def test_case_rows_are_partially_aggregated_before_any_exchange(spark, sf0001, name):
     """Above the case scan, the first operator that moves data is an exchange fed by a
     partial aggregate: each task sends at most one row per key, whatever the skew."""

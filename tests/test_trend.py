@@ -141,3 +141,27 @@ def test_state_homogeneity_covers_every_census_state(spark):
     assert ca.statistic is None and ca.p_value is None
     ak = got["Alaska"]
     assert (ak.periods, ak.groups, ak.observed_total, ak.status) == (0, 0, 0, "single_level")
+
+
+def test_state_monthly_shares_use_each_state_census(spark):
+    from caseshare.plans.trend import state_monthly_representation
+    census = spark.createDataFrame(
+        census_rows("36", "001", "New York", "Albany County", {"WA_MALE": 300, "BA_FEMALE": 100})
+        + census_rows("36", "003", "New York", "Allegany County", {"WA_MALE": 100})
+        + census_rows("06", "001", "California", "Alameda County", {"AA_FEMALE": 500}),
+        CENSUS_SCHEMA)
+    rows = (_with_month(case_rows(36001, "WA_MALE", 3) + case_rows(36003, "BA_FEMALE", 1), "2020-03")
+            + _with_month(case_rows(6001, "AA_FEMALE", 2), None)
+            # No county key, and a county in a state the census lacks: both left out.
+            + _with_month(case_rows(None, "WA_MALE", 5), "2020-03")
+            + _with_month(case_rows(99001, "WA_MALE", 5), "2020-03"))
+    got = {(r.STNAME, r.case_month, r.sex_race): r
+           for r in state_monthly_representation(spark.createDataFrame(rows, MONTHLY_SCHEMA), census).collect()}
+    assert {(s, m) for s, m, _ in got} == {("New York", "2020-03"), ("California", None)}
+    assert len(got) == 2 * len(GROUPS)
+    ny = got[("New York", "2020-03", "WA_MALE")]
+    assert (ny.STATE, ny.observed_count, ny.observed_total) == (36, 3, 4)
+    assert ny.census_share == pytest.approx(400 / 500)
+    assert ny.gap == pytest.approx(0.75 - 0.8)
+    ca = got[("California", None, "AA_FEMALE")]
+    assert (ca.observed_count, ca.observed_share, ca.census_share) == (2, 1.0, 1.0)
