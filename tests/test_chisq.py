@@ -42,3 +42,26 @@ def test_textbook_critical_values(spark):
     df = spark.createDataFrame([(3.841459, 1), (18.307038, 10), (5.991465, 2)], "x double, k int")
     p = [r.p for r in df.select(chi_square_upper_tail("x", "k").alias("p")).collect()]
     assert p == pytest.approx([0.05, 0.05, 0.05], abs=1e-6)
+
+
+def closed_form_log_space(x: float, k: int) -> float:
+    """The same finite sums with every term in log space, exact for any dof without overflow."""
+    z = x / 2.0
+    if k % 2 == 0:
+        return math.fsum(math.exp(i * math.log(z) - z - math.lgamma(i + 1)) for i in range(k // 2))
+    return math.erfc(math.sqrt(z)) + math.fsum(
+        math.exp((j + 0.5) * math.log(z) - z - math.lgamma(j + 1.5)) for j in range((k - 1) // 2))
+
+
+# Degrees of freedom as large as a table of a few hundred periods by twelve groups, with
+# statistics from four standard deviations below the mean to eight above it.
+LARGE_DOF_CASES = [(max(k + s * math.sqrt(2 * k), 0.5), k)
+                   for k in (385, 649, 1000, 2500, 5000) for s in (-4, -1, -0.3, 0, 0.3, 1, 4, 8)]
+
+
+def test_large_degrees_of_freedom(spark):
+    df = spark.createDataFrame(LARGE_DOF_CASES, "x double, k int")
+    rows = df.select("x", "k", chi_square_upper_tail("x", "k").alias("p")).collect()
+    for r in rows:
+        want = closed_form_log_space(r.x, r.k)
+        assert r.p == pytest.approx(want, rel=1e-9, abs=1e-12), (r.x, r.k)
