@@ -48,9 +48,10 @@ def false_discovery_rate(df: DataFrame, p_value: str, tie_order: Sequence[str |
     """Add Benjamini-Hochberg adjusted p-values over every row with a non-null ``p_value``.
 
     With the m tested p-values ranked ascending (ties in ``tie_order``, which does not
-    change the result), q at rank i is min(1, min over ranks j >= i of m p_j / j). A row
-    whose p-value is below a chosen q keeps the expected share of false discoveries
-    among all rows so flagged at or below q. Rows with a null p-value get a null q.
+    change the result), q at rank i is min(1, min over ranks j >= i of m p_j / j).
+    Flagging the rows whose q is at most a level alpha keeps the expected share of false
+    discoveries among the flagged rows at or below alpha (for independent tests). Rows
+    with a null p-value get a null q.
 
     All rows are ranked once by :func:`number_rows` (null p-values last), which also
     materialises ``df``. The running minimum from the largest rank down is taken within

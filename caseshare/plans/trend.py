@@ -1,12 +1,13 @@
-"""National representation month by month: does the case mix drift from the census?
+"""Representation month by month, for the nation and per state, and whether it changed.
 
-Each case month's eligible cases are counted per group in one hash aggregate (a partial
-step per task, so a busy month or a county holding a large share of the rows costs no
-extra shuffle), and every month is set beside the same 2019 national census shares.
+Each period's eligible cases are counted per group in one hash aggregate (a partial step
+per task, so a busy month or a county holding a large share of the rows costs no extra
+shuffle), and every period is set beside census shares: the 2019 national shares, or the
+state's own. Tests of homogeneity ask whether the mix of groups differs between periods.
 
-The census shares are one aggregated row. They are attached to every month as a scalar
-subquery, evaluated once and read as a constant, so there is no join (and no cross
-product) between months and the census, and nothing is collected to the driver.
+The national census shares are one aggregated row. They are attached to every month as a
+scalar subquery, evaluated once and read as a constant, so there is no join (and no
+cross product) between months and the census, and nothing is collected to the driver.
 """
 
 from __future__ import annotations
