@@ -320,10 +320,10 @@ def county_chart_for_county(spark: SparkSession, base: str) -> DataFrame:
     state = smallest_states(spark, base, 1)
     state_name = state.select(F.col("state_name").alias("STNAME"))
     county = (population.county_residents(pick_rows(census, "STNAME", state_name))
-              .orderBy("FIPS").limit(1).select("CTYNAME"))
+              .orderBy("FIPS").limit(1).select("FIPS"))
     return charts.county_chart_for_county(
         analysis_cases(spark, base), census,
-        state.select(F.col("state_abbr").alias("res_state")), state_name, county)
+        state.select(F.col("state_abbr").alias("res_state")), state_name, county_key=county)
 
 
 def gap_chart_table(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseshare.functions.keys import county_fips
 from caseshare.functions.labels import decimal_label, percent_label
 from caseshare.operators.filters import as_values, pick_rows
 from caseshare.plans import compare
@@ -43,16 +44,23 @@ def county_chart(cases: DataFrame, census: DataFrame) -> DataFrame:
     return chart_rows(rep, F.concat(F.col("CTYNAME"), F.lit(" ("), F.col("FIPS").cast("string"), F.lit(")")))
 
 
-def county_chart_for_county(cases: DataFrame, census: DataFrame, state_abbr, state_name, county_name) -> DataFrame:
-    """Chart rows of one county, picked by name within one state, faceted by its name.
+def county_chart_for_county(cases: DataFrame, census: DataFrame, state_abbr, state_name, county_name=None,
+                            county_key=None) -> DataFrame:
+    """Chart rows of one county within one state, faceted by its name.
 
-    Cases are those reported with the state's abbreviation; the census rows those of
-    the state's name and the county's name. Arguments are literals or one-column
-    DataFrames (``res_state``, ``STNAME``, ``CTYNAME``) derived from data.
+    Cases are those reported with the state's abbreviation; the census rows those of the
+    state's name and of the county, picked by ``county_name`` or, when given, by
+    ``county_key`` (the county FIPS), which stays unambiguous if two counties of a state
+    share a name. Arguments are literals or one-column DataFrames (``res_state``,
+    ``STNAME``, ``CTYNAME``, ``FIPS``) derived from data.
     """
     picked_cases = pick_rows(cases, "res_state", as_values(state_abbr))
-    picked_census = pick_rows(pick_rows(census, "STNAME", as_values(state_name)),
-                              "CTYNAME", as_values(county_name))
+    picked_census = pick_rows(census, "STNAME", as_values(state_name))
+    if county_key is not None:
+        keyed = picked_census.withColumn("__fips", county_fips("STATE", "COUNTY"))
+        picked_census = pick_rows(keyed, "__fips", as_values(county_key), values_col="FIPS").drop("__fips")
+    else:
+        picked_census = pick_rows(picked_census, "CTYNAME", as_values(county_name))
     rep = compare.county_representation(picked_cases, picked_census)
     return chart_rows(rep, F.col("CTYNAME"))
 
