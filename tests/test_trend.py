@@ -6,6 +6,8 @@ All counties, residents and cases are made up for the test.
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS
@@ -165,3 +167,47 @@ def test_state_monthly_shares_use_each_state_census(spark):
     assert ny.gap == pytest.approx(0.75 - 0.8)
     ca = got[("California", None, "AA_FEMALE")]
     assert (ca.observed_count, ca.observed_share, ca.census_share) == (2, 1.0, 1.0)
+
+
+def _pearson_by_hand(counts):
+    """Independence statistic and dof of a {(month, group): n} table, Yates-corrected for 2 x 2."""
+    months = sorted({m for m, _ in counts})
+    groups = sorted({g for _, g in counts})
+    n = sum(counts.values())
+    rows = {m: sum(v for (mm, _), v in counts.items() if mm == m) for m in months}
+    cols = {g: sum(v for (_, gg), v in counts.items() if gg == g) for g in groups}
+    if len(months) < 2 or len(groups) < 2:
+        return None, None
+    if len(months) == 2 and len(groups) == 2:
+        a, b = counts.get((months[0], groups[0]), 0), counts.get((months[0], groups[1]), 0)
+        c, d = counts.get((months[1], groups[0]), 0), counts.get((months[1], groups[1]), 0)
+        stat = n * max(abs(a * d - b * c) - n / 2, 0) ** 2 / (
+            rows[months[0]] * rows[months[1]] * cols[groups[0]] * cols[groups[1]])
+        return stat, 1
+    stat = sum((counts.get((m, g), 0) - rows[m] * cols[g] / n) ** 2 / (rows[m] * cols[g] / n)
+               for m in months for g in groups)
+    return stat, (len(months) - 1) * (len(groups) - 1)
+
+
+tables = st.dictionaries(
+    st.tuples(st.sampled_from(["2020-01", "2020-02", "2020-03", "2021-07"]), st.sampled_from(list(GROUPS[:5]))),
+    st.integers(min_value=1, max_value=9), min_size=1, max_size=14)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(counts=tables)
+def test_homogeneity_matches_a_direct_computation(spark, counts):
+    from caseshare.plans.trend import monthly_homogeneity
+    from tests.test_chisq import closed_form
+    rows = []
+    for (month, group), n in counts.items():
+        rows += _with_month(case_rows(36001, group, n), month)
+    (got,) = monthly_homogeneity(spark.createDataFrame(rows, MONTHLY_SCHEMA)).collect()
+    stat, dof = _pearson_by_hand(counts)
+    assert got.observed_total == sum(counts.values())
+    if stat is None:
+        assert got.status == "single_level" and got.statistic is None
+        return
+    assert got.status == "ok" and got.dof == dof
+    assert got.statistic == pytest.approx(stat, rel=1e-9, abs=1e-12)
+    assert got.p_value == pytest.approx(min(1.0, closed_form(stat, dof)) if stat > 0 else 1.0, rel=1e-9, abs=1e-12)
