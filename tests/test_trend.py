@@ -211,3 +211,20 @@ def test_homogeneity_matches_a_direct_computation(spark, counts):
     assert got.status == "ok" and got.dof == dof
     assert got.statistic == pytest.approx(stat, rel=1e-9, abs=1e-12)
     assert got.p_value == pytest.approx(min(1.0, closed_form(stat, dof)) if stat > 0 else 1.0, rel=1e-9, abs=1e-12)
+
+
+def test_homogeneity_of_two_months_and_two_groups_uses_yates(spark):
+    import math
+
+    from caseshare.plans.trend import monthly_homogeneity
+    counts = {("2020-03", "WA_MALE"): 12, ("2020-03", "BA_MALE"): 5, ("2020-04", "WA_MALE"): 4, ("2020-04", "BA_MALE"): 9}
+    rows = []
+    for (month, group), n in counts.items():
+        rows += _with_month(case_rows(36001, group, n), month)
+    (got,) = monthly_homogeneity(spark.createDataFrame(rows, MONTHLY_SCHEMA)).collect()
+    # Yates: n (|ad - bc| - n/2)^2 / (r1 r2 c1 c2) with a, b = 12, 5 and c, d = 4, 9.
+    stat = 30 * (abs(12 * 9 - 5 * 4) - 15) ** 2 / (17 * 13 * 16 * 14)
+    assert (got.periods, got.groups, got.dof, got.status) == (2, 2, 1, "ok")
+    assert got.statistic == pytest.approx(stat, rel=1e-12)
+    # With one degree of freedom the upper tail is erfc(sqrt(x / 2)).
+    assert got.p_value == pytest.approx(math.erfc(math.sqrt(stat / 2)), rel=1e-10)
