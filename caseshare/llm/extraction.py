@@ -85,7 +85,6 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
                         break
                 if aside > len(stack):
                     aside = 0
-                    yield "tag", name, None, True, articles > 0
                     continue
             if not aside:
                 yield "tag", name, None, name in BLOCKS, articles > 0
@@ -128,7 +127,7 @@ class PageWeights:
         """
         if kind == "text":
             return words * max(-1.0, min(1.0, self.odds.get((kind, element), 1.0)))
-        return -1.0 if kind == "aside" else max(-1.0, min(-0.05, self.odds.get((kind, element), -0.05)))
+        return -0.5 if kind == "aside" else max(-1.0, min(-0.05, self.odds.get((kind, element), -0.05)))
 
 
 def extract_text(page: str | None, weights: PageWeights) -> str:

@@ -24,7 +24,6 @@ PASSES = 4
 STEM_LETTERS = 4
 RATE, SMOOTHING, L1, L2 = 0.15, 1.0, 1.5, 1.0
 TOXIC_FROM = 0.3
-_ALWAYS = 0                   # a feature that every text has
 
 
 def text_features(text: str | None, hashes: WordHashes) -> np.ndarray:
@@ -36,13 +35,17 @@ def text_features(text: str | None, hashes: WordHashes) -> np.ndarray:
     words, stems = hashes.of(spelled), hashes.of([f"{w[:STEM_LETTERS]}-" for w in spelled])
     pairs = mixed(words[:-1] + np.uint64(1)) + words[1:]
     skips = mixed(words[:-2] + np.uint64(2)) + words[2:]
-    features = mixed(np.concatenate([words, pairs, skips, stems])) >> np.uint64(64 - BITS)
-    return np.append(features, np.uint64(_ALWAYS)).astype(np.int64)
+    return (mixed(np.concatenate([words, pairs, skips, stems])) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def train_ftrl(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> np.ndarray:
-    """The weights after ``passes`` over (distinct features, label) examples."""
+    """The weights after ``passes`` over (distinct features, label) examples.
+
+    One more weight, the last, is the log-odds of label 1, where every text starts from.
+    """
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    toxic = sum(label for _, label in examples)
+    start = np.log((toxic + 0.5) / (len(examples) - toxic + 0.5))
 
     def weights(zs: np.ndarray, ns: np.ndarray) -> np.ndarray:
         shrunk = np.sign(zs) * np.maximum(np.abs(zs) - L1, 0.0)
@@ -51,10 +54,10 @@ def train_ftrl(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) ->
     for _ in range(passes):
         for features, label in examples:
             old, squares = weights(z[features], n[features]), n[features]
-            error = _probability(old.sum()) - label
+            error = _probability(start + old.sum()) - label
             z[features] += error - (np.sqrt(squares + error * error) - np.sqrt(squares)) / RATE * old
             n[features] += error * error
-    return weights(z, n)
+    return np.append(weights(z, n), start)
 
 
 def _probability(margin: float) -> float:
@@ -86,7 +89,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_D
     examples = texts.select("toxic", "labelled", features(docs["text"]).alias("features")).repartition(1)
     learned = (examples.sortWithinPartitions(F.xxhash64("labelled")).select("toxic", "features")
                .mapInPandas(learn, "feature bigint, weight double").collect())
-    weights = np.zeros(1 << BITS)
+    weights = np.zeros((1 << BITS) + 1)
     for row in learned:
         weights[row["feature"]] = row["weight"]
     return weights
@@ -95,19 +98,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_D
 def score_toxicity(docs: DataFrame, weights: np.ndarray, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """Per document: doc_id, score (0 to 1) and predicted (1 from ``toxic_from`` on).
 
-    Null and empty texts get the score of a text without any telling words.
+    Null and empty texts get the share of toxic texts among the labelled ones.
     """
     used = np.flatnonzero(weights)
     values = weights[used]
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        hashes, dense = WordHashes(), np.zeros(1 << BITS)
+        hashes, dense = WordHashes(), np.zeros((1 << BITS) + 1)
         dense[used] = values
         scores = []
         for text in texts:
             found = text_features(text, hashes)
-            scores.append(_probability(dense[np.unique(found[dense[found] != 0])].sum()))
+            scores.append(_probability(dense[-1] + dense[np.unique(found[dense[found] != 0])].sum()))
         return pd.Series(scores, dtype="float64")
 
     return docs.select("doc_id", score("text").alias("score")).withColumn(
