@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings suited to these jobs: adaptive execution re-plans joins and coalesces the
@@ -88,21 +89,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Publish a small text file (a commit marker) whole, never replacing one.
+    """Publish a small text file whole; FileExistsError if ``path`` exists already.
 
     The text is written under a hidden temporary name beside ``path`` and then renamed to
-    ``path``, so a reader sees either no file or the complete text.
+    it, so a reader sees either no file or the complete text, and of several writers one wins.
     """
     jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
     jpath, fs = _fs(spark, path)
-    staging = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.{uuid.uuid4().hex}.tmp")
+    target = fs.makeQualified(jpath)
+    staging = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}.tmp")
     stream = fs.create(staging, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if not fs.rename(staging, jpath):
-        raise RuntimeError(f"could not publish {path}: it exists already or its folder is missing")
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep_existing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        context.rename(staging, target, keep_existing)
+    except Py4JJavaError as error:
+        fs.delete(staging, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            raise FileExistsError(path) from None
+        raise
 
 
 def read_text(spark: SparkSession, path: str) -> str:

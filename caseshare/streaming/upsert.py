@@ -4,18 +4,23 @@ Each batch of newly released case rows is reduced to eligible counts and the lat
 release time per (state, group) -- a partial aggregate, so the merge touches a few
 hundred rows whatever the batch size -- and merged into the stored table with a full
 outer join. The store records which batches it has merged: merging a batch again changes
-nothing, and a stream restarted after a stop replays its last batch harmlessly.
+nothing, and a stream restarted after a stop replays its last batch harmlessly. Every feed
+that is merged has a name and belongs to one checkpoint, so that two feeds never pass for
+each other and a feed whose checkpoint was lost isn't counted twice.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from caseshare.functions.keys import state_of_fips
 from caseshare.plans.compare import grouped_cases
-from caseshare.streaming.source import case_stream
+from caseshare.session import path_exists, read_text, write_text
+from caseshare.streaming.source import MAX_BATCH_BYTES, case_stream
 from caseshare.streaming.store import VersionedTable
 
 STATE_COUNT_SCHEMA = StructType([
@@ -53,36 +58,60 @@ class StateCountStore:
         self.spark = spark
         self.table = VersionedTable(spark, path)
 
-    def read(self) -> DataFrame:
-        current = self.table.read(STATE_COUNT_SCHEMA)
-        if current is None:
-            return self.spark.createDataFrame([], STATE_COUNT_SCHEMA)
-        return current
-
-    def merged_batches(self) -> set[str]:
-        return self.table.committed_batches()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The stored counts, empty before the first merge."""
+        current = self.table.read(STATE_COUNT_SCHEMA, version)
+        return self.spark.createDataFrame([], STATE_COUNT_SCHEMA) if current is None else current
 
     def merge(self, cases: DataFrame, batch: str | int) -> bool:
-        """Merge one batch of case rows; returns False when the batch was merged before."""
+        """Merge one batch of case rows; returns False when the batch was merged before.
+
+        If another writer commits meanwhile, the merge is done again on top of its result.
+        """
         batch = str(batch)
-        if self.table.is_committed(batch):
-            return False
-        merged = merge_counts(self.read(), batch_state_counts(cases))
-        return self.table.commit(merged, batch)
+        while not self.table.is_committed(batch):
+            version = self.table.latest_version()
+            merged = merge_counts(self.read(version), batch_state_counts(cases))
+            if self.table.commit_batch(merged, batch, version):
+                return True
+        return False
+
+    def claim_feed(self, feed: str, query_id: str | None) -> None:
+        """Tie a feed to the streaming query that merges it; an error if it has another.
+
+        ``query_id`` is None for a query that hasn't started yet.
+        """
+        path = f"{self.table.path}/_feeds/{feed}"
+        if not path_exists(self.spark, path):
+            if query_id:
+                write_text(self.spark, path, query_id)
+        elif read_text(self.spark, path) != query_id:
+            raise RuntimeError(f"feed {feed!r} was merged with another checkpoint; restore that checkpoint, "
+                               "or start a new store, to count its rows once")
+
+
+def _query_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the query with this checkpoint, or None before its first start."""
+    path = f"{checkpoint.rstrip('/')}/metadata"
+    return json.loads(read_text(spark, path))["id"] if path_exists(spark, path) else None
 
 
 def run_state_upsert(spark: SparkSession, cases_path: str, store_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, available_now: bool = True):
+                     feed: str = "cases", max_bytes_per_trigger: int = MAX_BATCH_BYTES,
+                     available_now: bool = True):
     """Merge every new micro-batch of case files into the store; returns the query.
 
-    Batch identifiers are the stream's batch ids, which its checkpoint keeps stable
-    across restarts, so a replayed batch is recognised and skipped.
+    Batches are known by ``feed`` and the stream's batch ids, which its checkpoint keeps
+    stable across restarts, so a replayed batch is recognised and skipped. Give each
+    stream that merges into the store a feed name of its own.
     """
     store = StateCountStore(spark, store_path)
-    stream = case_stream(spark, cases_path, max_files_per_trigger, extra=("release_ts",))
+    store.claim_feed(feed, _query_id(spark, checkpoint))
+    stream = case_stream(spark, cases_path, max_bytes_per_trigger, extra=("release_ts",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream{batch_id}")
+        store.claim_feed(feed, _query_id(spark, checkpoint))
+        store.merge(batch, f"{feed}.{batch_id}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

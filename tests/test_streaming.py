@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from caseshare.plans.cases import completed_group_counts
@@ -12,7 +13,8 @@ from caseshare.sources.cases import analysis_columns
 from caseshare.sources.tables import read_table
 from caseshare.streaming.counts import run_county_counts
 from caseshare.streaming.store import VersionedTable
-from caseshare.streaming.upsert import StateCountStore, batch_state_counts, run_state_upsert
+from caseshare.streaming.upsert import StateCountStore, run_state_upsert
+from tests.helpers import CASE_SCHEMA, case_rows
 
 
 def _split_cases(spark, base, parts: int) -> tuple[str, list]:
@@ -57,68 +59,85 @@ def test_county_counts_resume_after_restart(spark, sf0001):
     assert got == want
 
 
+def _counted(rows) -> list[tuple]:
+    """Eligible cases with a county per (state, group), counted row by row."""
+    codes = {"White": "WA", "Black": "BA", "Asian": "AA", "American Indian/Alaska Native": "IA",
+             "Native Hawaiian/Other Pacific Islander": "NA", "Multiple/Other": "TOM"}
+    seen: dict[tuple, list] = {}
+    for r in rows:
+        if (r.sex in ("Male", "Female") and r.race in codes and r.county_fips_code is not None
+                and r.age_group not in (None, "0 - 17 years")):
+            key = (r.county_fips_code // 1000, f"{codes[r.race]}_{r.sex.upper()}")
+            seen.setdefault(key, []).append(r.release_ts)
+    return sorted((*key, len(times), max(times)) for key, times in seen.items())
+
+
 def test_upsert_skips_repeated_batches_and_matches_batch_counts(spark, sf0001):
     _, paths = _split_cases(spark, sf0001, 3)
     store = StateCountStore(spark, os.path.join(tempfile.mkdtemp(prefix="caseshare-store-"), "store"))
     batches = [analysis_columns(spark.read.parquet(p), ["release_ts"]) for p in paths]
-    assert store.merge(batches[0], "b1")
-    assert store.merge(batches[1], "b2")
-    assert not store.merge(batches[1], "b2")
-    assert store.merge(batches[2], "b3")
-    got = sorted(tuple(r) for r in store.read().collect())
-    everything = analysis_columns(read_table(spark, sf0001, "case_reports"), ["release_ts"])
-    want = sorted(tuple(r) for r in batch_state_counts(everything).select("state", "sex_race", "n", "last_release").collect())
-    assert got == want
-    assert store.merged_batches() == {"b1", "b2", "b3"}
-
-
-def test_upsert_stream_restart(spark, sf0001):
-    _, paths = _split_cases(spark, sf0001, 2)
-    work = tempfile.mkdtemp(prefix="caseshare-upsert-run-")
-    inbox = os.path.join(work, "inbox")
-    os.makedirs(inbox)
-    store_path, checkpoint = os.path.join(work, "store"), os.path.join(work, "ck")
-    _land(paths, 1, inbox)
-    run_state_upsert(spark, inbox, store_path, checkpoint).awaitTermination()
-    _land(paths, 2, inbox)
-    run_state_upsert(spark, inbox, store_path, checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in StateCountStore(spark, store_path).read().collect())
-    everything = analysis_columns(read_table(spark, sf0001, "case_reports"), ["release_ts"])
-    want = sorted(tuple(r) for r in batch_state_counts(everything).collect())
-    assert got == want
-
-
-def test_store_ignores_interrupted_attempts(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="caseshare-store-"), "table")
-    table = VersionedTable(spark, path)
-    assert table.read() is None
-    assert table.commit(spark.createDataFrame([(1,)], "x int"), "a")
-    # An attempt that stopped after writing its data but before its commit marker,
-    # and a staging file left from an unfinished marker.
-    spark.createDataFrame([(99,)], "x int").write.parquet(os.path.join(path, "v=000000000001-interrupted"))
-    with open(os.path.join(path, "_commits", "000000000", ".000000000001-b.stale.tmp"), "w") as f:
-        f.write("")
-    assert [r.x for r in table.read().collect()] == [1]
-    assert table.committed_batches() == {"a"}
-    assert table.commit(spark.createDataFrame([(2,)], "x int"), "b")
-    assert not table.commit(spark.createDataFrame([(3,)], "x int"), "b")
-    assert [r.x for r in table.read().collect()] == [2]
-
-
-def test_store_finds_batches_across_shards_and_after_a_lost_index_entry(spark):
+    assert [store.merge(b, n) for b, n in zip((*batches, batches[1]), ("b1", "b2", "b3", "b2"))] == [True] * 3 + [False]
+    assert sorted(tuple(r) for r in store.read().collect()) == _counted(read_table(spark, sf0001, "case_reports").collect())
+
+
+def _cases(spark, folder: str, n: int) -> None:
+    """Add a file of ``n`` eligible cases of one county and group."""
+    rows = case_rows(36001, "WA_MALE", n)
+    spark.createDataFrame(rows, CASE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_two_feeds_add_up_and_a_lost_checkpoint_is_refused(spark):
+    work = tempfile.mkdtemp(prefix="caseshare-feeds-")
+    store = f"{work}/store"
+    for feed, n in (("east", 3), ("west", 5)):
+        _cases(spark, f"{work}/{feed}", n)
+        run_state_upsert(spark, f"{work}/{feed}", store, f"{work}/ck-{feed}", feed=feed).awaitTermination()
+    assert [r.n for r in StateCountStore(spark, store).read().collect()] == [8]
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        run_state_upsert(spark, f"{work}/east", store, f"{work}/ck-new", feed="east")
+    _cases(spark, f"{work}/east", 1)
+    run_state_upsert(spark, f"{work}/east", store, f"{work}/ck-east", feed="east").awaitTermination()
+    assert [r.n for r in StateCountStore(spark, store).read().collect()] == [9]
+
+
+def test_counts_survive_a_stop_between_the_two_commits_and_a_new_checkpoint(spark):
+    work = tempfile.mkdtemp(prefix="caseshare-restart-")
+    table, checkpoint = f"{work}/table", f"{work}/ck"
+
+    def counted(at: str) -> list[int]:
+        run_county_counts(spark, f"{work}/in", table, at).awaitTermination()
+        return [r.n for r in VersionedTable(spark, table).read().collect()]
+
+    _cases(spark, f"{work}/in", 4)
+    assert counted(checkpoint) == [4]
+    # As if the stream had stopped after the table's commit and before Spark's own.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    _cases(spark, f"{work}/in", 2)
+    assert counted(checkpoint) == [6]
+    assert counted(f"{work}/another") == [6]
+
+
+def test_a_backlog_is_split_into_batches(spark):
+    work = tempfile.mkdtemp(prefix="caseshare-backlog-")
+    for n in (1, 2, 3):
+        _cases(spark, f"{work}/in", n)
+    run_county_counts(spark, f"{work}/in", f"{work}/table", f"{work}/ck", max_bytes_per_trigger=1).awaitTermination()
+    table = VersionedTable(spark, f"{work}/table")
+    assert table.latest_version() == 2 and [r.n for r in table.read().collect()] == [6]
+
+
+def test_writers_never_replace_each_other(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="caseshare-store-"), "table")
-    table = VersionedTable(spark, path)
-    one = spark.createDataFrame([(1,)], "x int")
-    assert table.commit(one, "first")
-    # Pretend 1,500 versions were committed before, so the next ones land in a new shard.
-    os.makedirs(os.path.join(path, "_commits", "000000001"))
-    with open(os.path.join(path, "_commits", "000000001", "000000001499-old"), "w") as f:
-        f.write(next(n for n in sorted(os.listdir(path)) if n.startswith("v=")))
-    assert table.latest_version() == 1499
-    assert table.commit(spark.createDataFrame([(2,)], "x int"), "second")
-    assert table.latest_version() == 1500 and table.is_committed("first") and table.is_committed("second")
-    assert [r.x for r in table.read().collect()] == [2]
-    # A stop between the commit marker and the batch index still counts as committed.
-    os.remove(os.path.join(path, "_batches", "second"))
-    assert table.is_committed("second")
-    assert not table.commit(spark.createDataFrame([(3,)], "x int"), "second")
+    table, one = VersionedTable(spark, path), spark.createDataFrame([(1,)], "x int")
+    assert table.read() is None and table.latest_version() is None
+    assert table.commit_batch(one, "a", None)
+    assert not table.commit_batch(one, "late", None) and not table.is_committed("late")
+    # A stop between a version's marker and its batch entry still counts as committed.
+    os.remove(os.path.join(path, "_batches", "a"))
+    assert table.is_committed("a")
+    assert table.commit_batch(spark.createDataFrame([(2,)], "x int"), "b", 0)
+    assert table.is_committed("a") and table.is_committed("b")
+    table.commit(spark.createDataFrame([(3,)], "x int"))
+    assert table.latest_version() == 2 and [r.x for r in table.read().collect()] == [3]
+    assert [r.x for r in table.read(version=1).collect()] == [2]
