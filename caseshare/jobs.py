@@ -60,7 +60,7 @@ def smallest_states(spark: SparkSession, base: str, n: int) -> DataFrame:
 # Ingest ------------------------------------------------------------------------------
 
 def case_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Write the case line list as a typed table (partitioned by case month) and return it."""
+    """Write the case line list as a typed table (sorted by case month within files) and return it."""
     path = new_output_path(spark, "cases")
     write_typed_cases(load_cases(spark, base), path)
     names = [n for n, _ in CASE_COLUMNS]
@@ -371,7 +371,9 @@ def county_covariate_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def county_disparity_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per census county: dissimilarity of case and census shares beside the covariates."""
-    return covariates.disparity_profile(county_gap_summary(spark, base), county_covariate_profile(spark, base))
+    wide = compare.comparison_wide(analysis_cases(spark, base), load_census(spark, base), "county")
+    measured = gaps.measure_gaps(wide, ["FIPS", "CTYNAME"])
+    return covariates.disparity_profile(measured, county_covariate_profile(spark, base))
 
 
 def disparity_correlations(spark: SparkSession, base: str) -> DataFrame:

@@ -32,9 +32,9 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
-    numbered = tagged.join(F.broadcast(offsets), "__part")
+    numbered = tagged.join(offsets, "__part")
     return (numbered
-            .withColumn(name, (F.col("__offset") + F.col("__pos") + 1).cast("int"))
+            .withColumn(name, F.col("__offset") + F.col("__pos") + 1)
             .drop("__id", "__part", "__pos", "__offset"))
 
 
@@ -75,6 +75,6 @@ def false_discovery_rate(df: DataFrame, p_value: str, tie_order: Sequence[str |
     running = F.least(F.col("__suffix_min"), F.coalesce(F.col("__later_min"), F.col("__suffix_min")))
     adjusted = (ranked
                 .withColumn("__suffix_min", F.min("__u").over(within))
-                .join(F.broadcast(blocks), "__block")
+                .join(blocks, "__block")
                 .withColumn(name, F.when(p.isNotNull(), F.least(F.lit(1.0), F.col("__m") * running))))
     return adjusted.select(*df.columns, name)

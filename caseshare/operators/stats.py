@@ -80,7 +80,13 @@ def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str,
     """
     pairs = df.where(F.col(y).isNotNull())
     cells = pairs.groupBy(*keys, x, y).agg(F.count(F.lit(1)).alias("__n"))
-    cells = (cells
+    return independence_of_counts(cells, keys, x, y, "__n", with_size)
+
+
+def independence_of_counts(counts: DataFrame, keys: Sequence[str], x: str, y: str, n: str,
+                           with_size: bool = False) -> DataFrame:
+    """:func:`independence_test` for rows that already hold the count ``n`` of each cell."""
+    cells = (counts.select(*keys, x, y, F.col(n).alias("__n"))
              .withColumn("__r", F.sum("__n").over(Window.partitionBy(*keys, x)))
              .withColumn("__c", F.sum("__n").over(Window.partitionBy(*keys, y))))
     n = F.col("__n").cast("double")
@@ -88,7 +94,7 @@ def independence_test(df: DataFrame, keys: Sequence[str], x: str, y: str,
         F.sum("__n").cast("double").alias("__N"),
         F.count_distinct(x).alias("__R"),
         F.count_distinct(y).alias("__C"),
-        F.sum(n * n / (F.col("__r") * F.col("__c"))).alias("__S"),
+        F.sum(n / F.col("__r") * (n / F.col("__c"))).alias("__S"),
         F.min(F.struct(F.col(x), F.col(y), n.alias("n"), F.col("__r").cast("double").alias("r"),
                        F.col("__c").cast("double").alias("c"))).alias("__cell"),
     )

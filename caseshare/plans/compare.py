@@ -110,6 +110,9 @@ def compare_counts(geo: DataFrame, counts: DataFrame, level: str, as_written: bo
                              *[F.max(c).alias(c) for c in obs_cols])
     else:
         geo_key = F.col("FIPS") if level == "county" else F.col("STATE")
+        if as_written and level == "county":
+            # The legacy keys of states below 10 are no county's, or another state's county's.
+            geo_key = F.when(F.col("STATE").cast("int") >= 10, geo_key)
         joined = geo.join(counts, geo_key.cast("bigint") == counts["__key"], "left").drop("__key")
     # One projection computes counts, total and shares, so the plan is analysed once.
     observed = {g: f"CAST(coalesce(`obs_{g}`, 0) AS BIGINT)" for g in GROUPS}

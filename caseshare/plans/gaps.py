@@ -78,16 +78,20 @@ def state_gap_summary(cases: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def summarise_gaps(wide: DataFrame, keys: list[str], tie_key: str) -> DataFrame:
-    """The gap summary of a wide comparison (one row per geography): most over- and
-    under-represented group and gap, dissimilarity and ``disparity_rank``."""
+    """:func:`measure_gaps` with ``disparity_rank``, the largest dissimilarity first."""
+    return number_rows(measure_gaps(wide, keys),
+                       [F.col("dissimilarity").desc_nulls_last(), F.col(tie_key).asc()], "disparity_rank")
+
+
+def measure_gaps(wide: DataFrame, keys: list[str]) -> DataFrame:
+    """Per row of a wide comparison: the most over- and under-represented group and gap,
+    and the dissimilarity of the case and census shares."""
     gaps = ", ".join(f"named_struct('gap', `os_{g}` - `cs_{g}`, 'group', '{g}')" for g in GROUPS)
     known = f"filter(array({gaps}), s -> s.gap IS NOT NULL)"
     key_cols = [f"`{k}`" for k in keys]
-    per_geo = wide.selectExpr(*key_cols, "observed_total", f"{known} AS __gaps").selectExpr(
+    return wide.selectExpr(*key_cols, "observed_total", f"{known} AS __gaps").selectExpr(
         *key_cols, "observed_total",
         "array_max(__gaps).group AS most_over_group", "array_max(__gaps).gap AS most_over_gap",
         "array_min(__gaps).group AS most_under_group", "array_min(__gaps).gap AS most_under_gap",
         "CASE WHEN size(__gaps) > 0 THEN aggregate(__gaps, 0D, (acc, s) -> acc + abs(s.gap)) / 2 END "
         "AS dissimilarity")
-    return number_rows(per_geo, [F.col("dissimilarity").desc_nulls_last(), F.col(tie_key).asc()],
-                       "disparity_rank")

@@ -61,5 +61,8 @@ def read_cases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def write_typed_cases(cases: DataFrame, path: str) -> None:
-    """Write the typed case table as Parquet, partitioned by case month for pruning."""
-    cases.write.mode("errorifexists").partitionBy("case_month").parquet(path)
+    """Write the typed case table as Parquet, one file per task, sorted by case month.
+
+    Readers of few months skip most row groups, and no task writes a file per month.
+    """
+    cases.sortWithinPartitions("case_month").write.mode("errorifexists").parquet(path)
