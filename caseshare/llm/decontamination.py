@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseshare.session import shared_folder
+
 WINDOW = 10
 # Distinct benchmark windows up to which they are broadcast: about 100 bytes each.
 BROADCAST_WINDOWS = 300_000
@@ -26,12 +28,20 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
 
 
-def _windows(words: Column, length: int) -> Column:
-    """Each window's first position and hash."""
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - (length - 1))).otherwise(
-        F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(
-        i.alias("start"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, i, length)).alias("hash")))
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _window_hash(word_hashes: Column) -> Column:
+    """Hash of a window from the hashes of its words."""
+    return F.xxhash64(word_hashes)
+
+
+def _window_hashes(word_hashes: Column, length: int) -> Column:
+    """The hash of every window of ``length`` words, in order."""
+    starts = F.when(F.size(word_hashes) >= length, F.sequence(F.lit(1), F.size(word_hashes) - (length - 1)))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
+                       lambda i: _window_hash(F.slice(word_hashes, i, length)))
 
 
 def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -54,15 +64,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     wanted = item_windows(benchmark, window).select("length", "words").distinct()
     lengths = {r["length"]: r["n"] for r in wanted.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     wanted = wanted.select(F.col("length").alias("__length"), F.col("words").alias("__words"),
-                           F.xxhash64("words").alias("__hash"))
+                           _window_hash(_word_hashes(F.col("words"))).alias("__hash"))
     if sum(lengths.values()) <= broadcast_windows:
         wanted = F.broadcast(wanted)
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalised_words(F.col("text")).alias("all"))
-    found = F.concat(*(_windows(F.col("all"), n) for n in sorted(lengths) or [window]))
-    at = read.select("doc_id", "text_hash", "all", F.explode(found).alias("at"))
-    here = F.slice("all", F.col("at.start"), F.col("at.length"))
-    return (at.join(wanted, (F.col("at.hash") == F.col("__hash")) & (here == F.col("__words")))
-            .select("doc_id", "text_hash", "at.start", "at.length", F.col("__words").alias("words")))
+    hashed = read.withColumn("hashes", _word_hashes(F.col("all")))
+    by_length = F.explode(F.array(*(F.struct(F.lit(n).alias("length"), _window_hashes(F.col("hashes"), n).alias("at"))
+                                    for n in sorted(lengths) or [window])))
+    scanned = (hashed.select("doc_id", "text_hash", "all", by_length.alias("w"))
+               .select("doc_id", "text_hash", "all", "w.length", F.posexplode("w.at").alias("place", "hash")))
+    here = F.slice("all", F.col("place") + 1, F.col("length"))
+    return (scanned.join(wanted, (F.col("hash") == F.col("__hash")) & (here == F.col("__words")))
+            .select("doc_id", "text_hash", (F.col("place") + 1).alias("start"), "length", F.col("__words").alias("words")))
 
 
 def _hit_words(passages: DataFrame) -> DataFrame:
@@ -78,7 +91,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     and empty texts have no words; rows that share a doc_id are each judged by their own
     text; items without an id count as hits but aren't listed.
     """
-    passages = find_passages(docs, benchmark, window).persist()
+    shared_folder(docs.sparkSession)
+    passages = find_passages(docs, benchmark, window).checkpoint()
     keys = ["doc_id", "text_hash"]
     hit = _hit_words(passages).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_hit"))
     items = (passages.select(*keys, "words").distinct()
