@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseshare.domains import COUNT_COLUMNS, PROFILE_SHARE_COLUMNS
 from caseshare.operators.ranking import number_rows
@@ -25,7 +26,7 @@ PROFILE_COLUMNS: list[tuple[str, str]] = (
 
 def with_row_numbers(df: DataFrame, order: Sequence[str | Column], name: str = "row_number") -> DataFrame:
     """Rows numbered 1..n in ``order``, the number first; independent of input order."""
-    numbered = number_rows(df, order, name)
+    numbered = number_rows(df, order, name).withColumn(name, F.col(name).cast("int"))
     return numbered.select(name, *df.columns)
 
 
