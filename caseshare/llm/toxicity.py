@@ -20,9 +20,10 @@ from caseshare.llm.shingles import WordHashes, mixed
 WORD = re.compile(r"\w+")
 BITS = 20                     # features are hashed to 2 ** BITS weights
 TRAINING_DOCUMENTS = 10_000   # about so many labelled documents are learned from
-PASSES = 4
+PASSES = 8
 STEM_LETTERS = 4
-RATE, SMOOTHING, L1, L2 = 0.15, 1.0, 1.5, 1.0
+RATE, SMOOTHING, L2 = 0.3, 1.0, 1.0
+L1_SHARE = 0.02               # the L1 penalty per toxic document: rarer features keep a zero weight
 TOXIC_FROM = 0.3
 
 
@@ -45,10 +46,11 @@ def train_ftrl(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) ->
     """
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
     toxic = sum(label for _, label in examples)
+    l1 = max(1.0, L1_SHARE * toxic)
     start = np.log((toxic + 0.5) / (len(examples) - toxic + 0.5))
 
     def weights(zs: np.ndarray, ns: np.ndarray) -> np.ndarray:
-        shrunk = np.sign(zs) * np.maximum(np.abs(zs) - L1, 0.0)
+        shrunk = np.sign(zs) * np.maximum(np.abs(zs) - l1, 0.0)
         return -shrunk / ((SMOOTHING + np.sqrt(ns)) / RATE + L2)
 
     for _ in range(passes):
