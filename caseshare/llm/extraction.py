@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseshare.llm.batches import bound_text_batches
 from caseshare.llm.numbering import sampled
 
 TRAINING_PAGES = 2_000   # about so many pages that mark their article are learned from
@@ -160,6 +161,7 @@ def fit_page_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) ->
     The counts of words and tags by element are summed in Spark; only elements of the HTML
     standard that the sample holds come back, a few hundred rows at most.
     """
+    bound_text_batches(pages.sparkSession)
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id", "html")
     rate = training_pages / max(pages.count(), 1)
 

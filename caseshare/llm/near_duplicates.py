@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseshare.llm.batches import bound_text_batches
 from caseshare.llm.components import connected_components
 from caseshare.llm.shingles import MinHash, WordHashes, mixed, shingle_set
 from caseshare.session import shared_folder
@@ -132,6 +133,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     a doc_id, which are kept. Rows that share a doc_id are judged by their own text.
     """
     shared_folder(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     prints = _fingerprints(docs, size).checkpoint()
     classes = (prints.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
                .agg(F.min(F.struct("doc_id", "bands", "signature")).alias("m"))

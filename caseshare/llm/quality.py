@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseshare.llm.batches import bound_text_batches
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]{2,}")
 # Letters with at most one mark after them; the group holds a mark that ends a sentence.
@@ -63,6 +65,8 @@ def measure_text(text: str | None) -> tuple[int, ...]:
 
 def measure(docs: DataFrame, keep: str | Column = "doc_id") -> DataFrame:
     """The column ``keep`` and a struct ``measures`` of counts over the whole text."""
+    bound_text_batches(docs.sparkSession)
+
     @F.pandas_udf(", ".join(f"{n} {t}" for n, t in _MEASURES.items()))
     def measures(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure_text(t) for t in texts], columns=list(_MEASURES))
