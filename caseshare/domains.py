@@ -44,6 +44,14 @@ SENTINELS: tuple[str, ...] = ("Missing", "Unknown")
 # The age band of minors, excluded from every comparison.
 MINOR_AGE_GROUP = "0 - 17 years"
 
+# Adult age bands of the case line list, youngest first, each with the first and last census
+# age code it spans. The first band takes in residents from 15, as census ages come in fives.
+AGE_BANDS: dict[str, tuple[int, int]] = {
+    "18 to 49 years": (4, 10),
+    "50 to 64 years": (11, 13),
+    "65+ years": (14, 18),
+}
+
 # Census codes for the 2019 estimate and the age codes for residents aged 15 and over.
 CENSUS_YEAR_2019 = 12
 ADULT_MIN_AGEGRP = 4

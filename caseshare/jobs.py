@@ -16,6 +16,8 @@ smallest codes. They are computed with Spark and joined, never collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ from caseshare.domains import COUNT_COLUMNS
 from caseshare.operators.filters import census_slice as slice_rows
 from caseshare.operators.filters import pick_rows
 from caseshare.plans import cases as case_plans
-from caseshare.plans import charts, compare, covariates, fit, gaps, population, quality, trend
+from caseshare.plans import (bounds, charts, compare, covariates, fit, gaps, maternal, outcomes, population,
+                             quality, rates, trend)
 from caseshare.session import new_output_path
 from caseshare.sources import covariates as covariate_sources
-from caseshare.sources.cases import CASE_COLUMNS, analysis_columns, typed_cases, write_typed_cases
-from caseshare.sources.census import CENSUS_COLUMNS, typed_census, write_typed_census
+from caseshare.sources.cases import CASE_COLUMNS, analysis_columns, read_cases, typed_cases, write_typed_cases
+from caseshare.sources.census import CENSUS_COLUMNS, read_census, typed_census, write_typed_census
 from caseshare.sources.delimited import write_table
 from caseshare.sources.tables import read_table
 from caseshare.sources.typed import schema_of
@@ -175,6 +178,17 @@ def cases_excluding_counties(spark: SparkSession, base: str) -> DataFrame:
     return case_plans.cases_excluding_counties(analysis_cases(spark, base), skipped)
 
 
+# Delivered files ---------------------------------------------------------------------
+
+def county_report_from_csv(spark: SparkSession, cases_path: str, census_path: str, state_abbr: str,
+                           state_name: str, county: str | None = None,
+                           ages: Sequence[str] | None = None) -> DataFrame:
+    """The county comparison of a named state, or one of its counties, from delivered CSV files."""
+    cases = read_cases(spark, cases_path, "csv", null_text="")
+    return compare.county_report(cases, read_census(spark, census_path, "csv"), state_abbr, state_name,
+                                 county, ages)
+
+
 # Comparisons -------------------------------------------------------------------------
 
 def comparison_table(spark: SparkSession, base: str) -> DataFrame:
@@ -381,6 +395,36 @@ def disparity_correlations(spark: SparkSession, base: str) -> DataFrame:
     return covariates.disparity_correlations(county_disparity_profile(spark, base))
 
 
+def disparity_regression(spark: SparkSession, base: str) -> DataFrame:
+    """Which local conditions go with over-representation of people of colour, across counties."""
+    wide = compare.comparison_wide(analysis_cases(spark, base), load_census(spark, base), "county")
+    return covariates.disparity_regression(wide, read_table(spark, base, "county_poverty"),
+                                           read_table(spark, base, "county_labor"),
+                                           read_table(spark, base, "county_education"))
+
+
+# Rates, outcomes and bounds ----------------------------------------------------------
+
+def age_standardised_case_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Per census state and group: cases per 100,000 residents, crude and age-standardised."""
+    return rates.age_standardised_rates(analysis_cases(spark, base), load_census(spark, base))
+
+
+def maternal_age_representation(spark: SparkSession, base: str) -> DataFrame:
+    """Nation, states and counties: each race's share of cases among women of childbearing age."""
+    return maternal.maternal_representation(analysis_cases(spark, base), load_census(spark, base))
+
+
+def outcome_disparity(spark: SparkSession, base: str) -> DataFrame:
+    """Per group: hospital, intensive care and death among cases beside what its ages explain."""
+    return outcomes.outcome_disparity(read_table(spark, base, "case_reports"))
+
+
+def representation_bounds(spark: SparkSession, base: str) -> DataFrame:
+    """Per census state and group: the case share's bounds under unknown sex and race."""
+    return bounds.representation_bounds(analysis_cases(spark, base), load_census(spark, base))
+
+
 # Data quality ------------------------------------------------------------------------
 
 def geography_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -390,6 +434,11 @@ def geography_reconciliation(spark: SparkSession, base: str) -> DataFrame:
                                             read_table(spark, base, "state_codes"))
 
 
+def case_exclusion_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per reported state code: how many case rows the comparisons leave out, and why."""
+    return quality.exclusion_report(read_table(spark, base, "case_reports"), load_census(spark, base))
+
+
 # Streams -----------------------------------------------------------------------------
 
 def county_case_counts_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -17,10 +17,13 @@ planned on their measured sizes by adaptive execution.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseshare.domains import CENSUS_SERIES, COUNT_COLUMNS, GROUPS, OBSERVED_SERIES
+from caseshare.domains import (ADULT_MAX_AGEGRP, ADULT_MIN_AGEGRP, AGE_BANDS, CENSUS_SERIES, COUNT_COLUMNS, GROUPS,
+                               OBSERVED_SERIES)
 from caseshare.functions.keys import group_key, state_of_fips
 from caseshare.functions.sql import ident
 from caseshare.functions.labels import group_label
@@ -59,19 +62,32 @@ def case_counts_by(cases: DataFrame, key: Column | None) -> DataFrame:
     return group_counts_wide(grouped, ["__key"] if key is not None else [], prefix="obs_")
 
 
-def _geography(census: DataFrame, level: str, as_written: bool) -> tuple[DataFrame, Column | None]:
+def census_ages(ages: Sequence[str] | None) -> dict[str, int]:
+    """The census age codes that adjoining case age bands span; all adults for None."""
+    if ages is None:
+        return {"min_age": ADULT_MIN_AGEGRP, "max_age": ADULT_MAX_AGEGRP}
+    bands = list(AGE_BANDS)
+    places = sorted({bands.index(a) for a in ages if a in AGE_BANDS})
+    if not places or len(places) != len(set(ages)) or places[-1] - places[0] != len(places) - 1:
+        raise ValueError(f"ages {list(ages)} are not adjoining bands of {bands}")
+    return {"min_age": AGE_BANDS[bands[places[0]]][0], "max_age": AGE_BANDS[bands[places[-1]]][1]}
+
+
+def _geography(census: DataFrame, level: str, as_written: bool,
+               ages: Sequence[str] | None) -> tuple[DataFrame, Column | None]:
     """Census residents at ``level`` and the expression that keys a case to it."""
+    span = census_ages(ages)
     if level == "county":
-        return county_residents(census, as_written=as_written), F.col("county_fips_code")
+        return county_residents(census, as_written=as_written, **span), F.col("county_fips_code")
     if level == "state":
-        return state_residents(census), state_of_fips("county_fips_code", as_written)
+        return state_residents(census, **span), state_of_fips("county_fips_code", as_written)
     if level == "nation":
-        return national_residents(census), None
+        return national_residents(census, **span), None
     raise ValueError(f"unknown level {level!r}; expected one of {LEVELS}")
 
 
 def comparison_wide(cases: DataFrame, census: DataFrame, level: str = "county",
-                    as_written: bool = False) -> DataFrame:
+                    as_written: bool = False, ages: Sequence[str] | None = None) -> DataFrame:
     """One row per census geography with, for every group G:
 
     ``G`` residents, ``obs_G`` eligible cases (0 if none), ``cs_G`` census share and
@@ -81,8 +97,13 @@ def comparison_wide(cases: DataFrame, census: DataFrame, level: str = "county",
     the key of states below 10 is state x 10000 + county and Native Hawaiian/Pacific
     Islander case counts are 0 (also in the denominator); at state level the case's state
     is its county key / 1000 rounded half to even.
+
+    ``ages`` limits both sides to adjoining age bands of the line list; by default all
+    adults count, cases with a ``Missing`` age among them.
     """
-    geo, case_key = _geography(census, level, as_written)
+    geo, case_key = _geography(census, level, as_written, ages)
+    if ages is not None:
+        cases = pick_rows(cases, "age_group", ages)
     return compare_counts(geo, case_counts_by(cases, case_key), level, as_written)
 
 
@@ -138,9 +159,24 @@ def comparison_long(wide: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def comparison(cases: DataFrame, census: DataFrame, level: str = "county",
-               as_written: bool = False) -> DataFrame:
+               as_written: bool = False, ages: Sequence[str] | None = None) -> DataFrame:
     """The long comparison table at ``level`` (see :func:`comparison_wide`)."""
-    return comparison_long(comparison_wide(cases, census, level, as_written), LEVEL_KEYS[level])
+    return comparison_long(comparison_wide(cases, census, level, as_written, ages), LEVEL_KEYS[level])
+
+
+def county_report(cases: DataFrame, census: DataFrame, state_abbr: str, state_name: str,
+                  county: str | None = None, ages: Sequence[str] | None = None) -> DataFrame:
+    """The county comparison of one state, or of one of its counties, for chosen ages.
+
+    Cases are chosen by the reported state abbreviation, residents by state and county
+    name, all matched exactly.
+    """
+    places = pick_rows(census, "STNAME", [state_name])
+    if county is not None:
+        places = pick_rows(places, "CTYNAME", [county])
+    long = comparison(pick_rows(cases, "res_state", [state_abbr]), places, "county", ages=ages)
+    return long.select("FIPS", "sex_race", "population", "observed_count", "census_share",
+                       "observed_share", "gap")
 
 
 def representation(long: DataFrame, keys: list[str]) -> DataFrame:

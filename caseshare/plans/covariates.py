@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.functions.keys import parse_count
+from caseshare.operators.regression import least_squares
 from caseshare.plans.population import county_residents
 from caseshare.sources.covariates import EDUCATION_LEVELS, education_count_columns
 
@@ -38,11 +39,16 @@ def _attach(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, F.col("FIPS").cast("bigint") == right["__fips"], "left").drop("__fips")
 
 
+def attach_covariates(counties: DataFrame, poverty: DataFrame, labor: DataFrame, education: DataFrame) -> DataFrame:
+    """Add the four covariates to rows keyed by ``FIPS``; null where a table lacks the county."""
+    return _attach(_attach(_attach(counties, _poverty_rate(poverty)), _labor(labor)), _bachelors_share(education))
+
+
 def covariate_profile(census: DataFrame, poverty: DataFrame, labor: DataFrame, education: DataFrame) -> DataFrame:
     """Per census county: adult population beside poverty rate, 2020 unemployment,
     median household income and the share of adults with a bachelor's degree."""
     counties = county_residents(census).select("FIPS", "CTYNAME", "TOT_POP")
-    out = _attach(_attach(_attach(counties, _poverty_rate(poverty)), _labor(labor)), _bachelors_share(education))
+    out = attach_covariates(counties, poverty, labor, education)
     return out.select("FIPS", "CTYNAME", "TOT_POP", "est_poverty_pct", "unemployment_rate_2020",
                       "median_household_income_2019", "bachelors_share")
 
@@ -83,3 +89,19 @@ def disparity_correlations(profile: DataFrame) -> DataFrame:
                   "covariate", "left")
             .select("covariate", F.coalesce("counties", F.lit(0)).cast("bigint").alias("counties"),
                     F.when(F.col("counties") >= 2, F.col("correlation")).alias("correlation")))
+
+
+def disparity_regression(wide: DataFrame, poverty: DataFrame, labor: DataFrame, education: DataFrame) -> DataFrame:
+    """Which local conditions go with over-representation of people of colour among cases,
+    each with the others held fixed: least squares over counties.
+
+    ``wide`` is the wide county comparison. The outcome is the White share of residents
+    minus the White share of cases, so it is positive where people of colour are
+    over-represented. Counties lacking it or a covariate are left out.
+    """
+    outcome = wide.selectExpr(
+        "FIPS", "try_divide(CAST(WA_MALE + WA_FEMALE AS DOUBLE), CAST(TOT_POP AS DOUBLE))"
+                " - try_divide(CAST(obs_WA_MALE + obs_WA_FEMALE AS DOUBLE), CAST(observed_total AS DOUBLE))"
+                " AS over_representation")
+    counties = attach_covariates(outcome, poverty, labor, education)
+    return least_squares(counties, "over_representation", DISPARITY_COVARIATES, counted_as="counties")

@@ -1,13 +1,22 @@
-"""Data-quality reports on how case rows name their geography."""
+"""Data-quality reports: how case rows name their place, and which rows the comparisons leave out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseshare.domains import MINOR_AGE_GROUP, RACE_CODES, SEX_SUFFIX
+from caseshare.operators.filters import eligible_predicate
 from caseshare.plans.population import county_keys
 
 
+def _census_counties(census: DataFrame) -> DataFrame:
+    """The distinct county keys of the census as ``__fips``, each marked ``__known``."""
+    return (county_keys(census).select(F.col("fips").cast("bigint").alias("__fips"))
+            .where(F.col("__fips").isNotNull()).distinct()
+            .withColumn("__known", F.lit(True)))
+
+
 def geography_reconciliation(cases: DataFrame, census: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Per reported state code (null is its own row): how many case rows name their place
     in a way that does not match the census and state lookups.
@@ -24,9 +33,7 @@ def geography_reconciliation(cases: DataFrame, census: DataFrame, state_codes: D
     """
     combos = (cases.groupBy("state_fips_code", "county_fips_code", "res_state")
               .agg(F.count(F.lit(1)).alias("__rows")))
-    known_counties = (county_keys(census).select(F.col("fips").cast("bigint").alias("__fips"))
-                      .where(F.col("__fips").isNotNull()).distinct()
-                      .withColumn("__known", F.lit(True)))
+    known_counties = _census_counties(census)
     lookup = (state_codes.select(F.col("state_fips").cast("int").alias("__st"),
                                  F.col("state_abbr").alias("__abbr"))
               .dropDuplicates(["__st"]))
@@ -44,3 +51,29 @@ def geography_reconciliation(cases: DataFrame, census: DataFrame, state_codes: D
         F.coalesce(F.sum(F.when(unknown, rows)), F.lit(0)).cast("bigint").alias("unknown_county"),
         F.coalesce(F.sum(F.when(odd_state, rows)), F.lit(0)).cast("bigint").alias("odd_state"),
     )
+
+
+def exclusion_report(cases: DataFrame, census: DataFrame) -> DataFrame:
+    """Per reported state code (null is its own row): how many case rows the comparisons
+    leave out, and why; a row may count under several reasons.
+
+    ``repeated`` counts rows beyond the first of equal ones, over every column of ``cases``.
+    That takes one shuffle of all rows, spread over whole rows and so never skewed by a
+    large county; the counts then shrink to one row per state and county.
+    """
+    def where(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("__n"))), F.lit(0)).cast("bigint")
+
+    sex, race, age = F.col("sex"), F.col("race"), F.col("age_group")
+    per_county = (cases.groupBy(*cases.columns).agg(F.count(F.lit(1)).alias("__n"))
+                  .groupBy("state_fips_code", "county_fips_code")
+                  .agg(F.sum("__n").alias("rows"), F.sum(F.col("__n") - 1).alias("repeated"),
+                       where(sex.isNull() | ~sex.isin(list(SEX_SUFFIX))).alias("no_sex"),
+                       where(race.isNull() | ~race.isin(list(RACE_CODES))).alias("no_race"),
+                       where(age.isNull()).alias("no_age"),
+                       where(age == MINOR_AGE_GROUP).alias("minors"),
+                       where(eligible_predicate()).alias("eligible")))
+    placed = (per_county.join(_census_counties(census), F.col("county_fips_code") == F.col("__fips"), "left")
+              .withColumn("placed", F.when(F.col("__known"), F.col("eligible")).otherwise(0)))
+    measures = ["rows", "repeated", "no_sex", "no_race", "no_age", "minors", "eligible", "placed"]
+    return placed.groupBy("state_fips_code").agg(*[F.sum(m).alias(m) for m in measures])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseshare.sources.delimited import read_csv_text
 from caseshare.sources.typed import select_as, select_typed
 
 # Declared columns of the typed case table, in output order.
@@ -47,14 +48,15 @@ def analysis_columns(raw: DataFrame, extra: list[str] = ()) -> DataFrame:
     return select_as(raw, wanted)
 
 
-def read_cases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_cases(spark: SparkSession, path: str, fmt: str = "parquet", null_text: str = "NA") -> DataFrame:
     """Read a case line list from Parquet or from CSV with a header, typed by name.
 
     CSV is read as text and cast afterwards: an explicit schema would bind by position,
-    and type inference would turn zero-padded codes into numbers.
+    and type inference would turn zero-padded codes into numbers. There ``null_text`` and
+    blank fields are nulls.
     """
     if fmt == "csv":
-        raw = spark.read.csv(path, header=True, inferSchema=False, nullValue="NA")
+        raw = read_csv_text(spark, path, null_text)
     else:
         raw = spark.read.format(fmt).load(path)
     return typed_cases(raw)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseshare.domains import COUNT_COLUMNS
+from caseshare.sources.delimited import read_csv_text
 from caseshare.sources.typed import select_as
 
 # Declared columns of the typed census table. STATE and COUNTY keep their zero padding.
@@ -31,7 +32,7 @@ def read_census(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     as a null marker there; blank fields are nulls.
     """
     if fmt == "csv":
-        raw = spark.read.csv(path, header=True, inferSchema=False)
+        raw = read_csv_text(spark, path)
     else:
         raw = spark.read.format(fmt).load(path)
     return typed_census(raw)

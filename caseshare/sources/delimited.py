@@ -49,6 +49,15 @@ def write_table(df: DataFrame, path: str, row_number_by: Sequence[str | Column]
     return out
 
 
+def read_csv_text(spark: SparkSession, path: str, null_text: str = "") -> DataFrame:
+    """Read a delivered CSV with a header, every column as text with its outer spaces.
+
+    A quote inside a quoted field is doubled, as spreadsheets and public portals write it.
+    """
+    return spark.read.csv(path, header=True, inferSchema=False, nullValue=null_text, encoding="UTF-8",
+                          escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def read_delimited(spark: SparkSession, path: str, columns: list[tuple[str, str]],
                    names: Sequence[str] | None = None, null_value: str = "") -> DataFrame:
     """Read a CSV with a header into declared ``(name, type)`` columns chosen by name.
