@@ -1,11 +1,11 @@
-"""Display labels: group names, series names and rounded value labels."""
+"""Display labels: group names and rounded value labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseshare.domains import CENSUS_SERIES, GROUPS, OBSERVED_SERIES, graph_name
+from caseshare.domains import GROUPS, graph_name
 from caseshare.functions.sql import case_map, ident
 
 
@@ -21,13 +21,6 @@ def group_label(group: Column | str) -> Column:
     return expr
 
 
-def series_label(series: Column | str, observed: str = OBSERVED_SERIES,
-                 census: str = CENSUS_SERIES) -> Column:
-    """Series name of a stacked share column: the observed share or the census share."""
-    s = F.col(series) if isinstance(series, str) else series
-    return F.when(s == "observed_share", F.lit(observed)).otherwise(F.lit(census))
-
-
 def percent_label(value: Column | str) -> Column:
     """A fraction as a whole percentage: rounded half to even to two places, then x100.
 

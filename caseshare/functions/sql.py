@@ -7,8 +7,6 @@ expression written as SQL text is parsed in one call. Both give Catalyst the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 
 def ident(name: str) -> str:
     """A column name quoted for SQL text."""
@@ -20,10 +18,6 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def literal_list(values: Iterable[str]) -> str:
-    return ", ".join(literal(v) for v in values)
-
-
 def case_map(column_sql: str, mapping: dict[str, str]) -> str:
     """``CASE <column> WHEN k THEN v ... END``; values outside the mapping give null."""
     whens = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in mapping.items())

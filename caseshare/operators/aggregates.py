@@ -11,17 +11,11 @@ from caseshare.domains import GROUPS
 from caseshare.functions.sql import ident, literal
 
 
-def strict_sum(col: str) -> Column:
-    """Sum that is null when any input row is null, as a census total must be.
+def _sum_sql(col: str, strict: bool) -> str:
+    """A sum that, when ``strict``, is null if any input row is null.
 
-    Spark's ``sum`` skips nulls; a suppressed census cell would then silently shrink a
-    total, so the sum is kept only when every row of the group has a value.
+    Spark's ``sum`` skips nulls; a suppressed census cell would then silently shrink a total.
     """
-    c = ident(col)
-    return F.expr(f"CASE WHEN count({c}) = count(1) THEN sum({c}) END")
-
-
-def _sum_sql(col: str, strict: bool) -> str:
     c = ident(col)
     total = f"CASE WHEN count({c}) = count(1) THEN sum({c}) END" if strict else f"sum({c})"
     return f"CAST({total} AS BIGINT) AS {c}"

@@ -47,7 +47,7 @@ def known_adult_cases(cases: DataFrame) -> DataFrame:
     Sex values such as ``Other`` and race values such as ``Unlisted`` pass; they are left
     out later, when rows are restricted to the twelve groups.
     """
-    return cases.filter(known_value("sex") & known_value("race") & not_minor())
+    return exclude_minors(keep_known(cases))
 
 
 def eligible_predicate() -> Column:

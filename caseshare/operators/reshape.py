@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS
 from caseshare.functions.sql import ident, literal
@@ -16,22 +15,6 @@ def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str,
     return df.unpivot(list(keys), list(cols), name, value)
 
 
-def to_wide(df: DataFrame, keys: Sequence[str], name: str, value: str,
-            domain: Sequence[str] = GROUPS, fill=0) -> DataFrame:
-    """Pivot (name, value) rows into one column per domain value, summing duplicates.
-
-    Written as conditional sums in one aggregate, which needs one shuffle where
-    ``pivot`` needs two; names outside the domain are ignored.
-    """
-    aggs = []
-    for d in domain:
-        total = f"sum(CASE WHEN {ident(name)} = {literal(d)} THEN {ident(value)} END)"
-        if fill is not None:
-            total = f"coalesce({total}, {fill!r})"
-        aggs.append(F.expr(f"{total} AS {ident(d)}"))
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
 def explode_groups(df: DataFrame, keys: Sequence[str], fields: dict[str, str],
                    groups: Sequence[str] = GROUPS, group_col: str = "sex_race") -> DataFrame:
     """Turn per-group wide columns into one row per group, several values per row.
@@ -48,13 +31,6 @@ def explode_groups(df: DataFrame, keys: Sequence[str], fields: dict[str, str],
     return df.selectExpr(*[ident(k) for k in keys], f"inline(array({structs}))")
 
 
-def complete_groups(counts: DataFrame, keys: Sequence[str], name: str = "sex_race", value: str = "n",
-                    domain: Sequence[str] = GROUPS) -> DataFrame:
-    """Give every key present in ``counts`` all domain values, absent ones as 0."""
-    wide = to_wide(counts, keys, name, value, domain, fill=0)
-    return explode_groups(wide, keys, {value: "{g}"}, domain, name)
-
-
 def stack_series(df: DataFrame, keys: Sequence[str], series: dict[str, str],
                  name: str = "DataSet", value: str = "n") -> DataFrame:
     """Stack several value columns into (series label, value) rows, keeping nulls.
@@ -67,21 +43,6 @@ def stack_series(df: DataFrame, keys: Sequence[str], series: dict[str, str],
     return df.selectExpr(*[ident(k) for k in keys], f"inline(array({structs}))")
 
 
-def select_family(df: DataFrame, keys: Sequence[str] = (), prefix: str | None = None,
-                  positions: tuple[int, int] | None = None) -> DataFrame:
-    """Key columns plus a family of columns chosen by name prefix or by position.
-
-    ``positions`` is a 1-based, inclusive ``(first, last)`` range over ``df.columns``, the
-    way analysts count columns in a spreadsheet; names are resolved once, on the driver,
-    from the schema.
-    """
-    if (prefix is None) == (positions is None):
-        raise ValueError("give exactly one of prefix or positions")
-    if prefix is not None:
-        family = [c for c in df.columns if c.startswith(prefix) and c not in keys]
-    else:
-        first, last = positions
-        if first < 1 or last > len(df.columns) or first > last:
-            raise ValueError(f"positions {positions} outside 1..{len(df.columns)}")
-        family = [c for c in df.columns[first - 1:last] if c not in keys]
-    return df.select(*keys, *family)
+def select_family(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    """Key columns plus the family of columns whose names start with ``prefix``."""
+    return df.select(*keys, *[c for c in df.columns if c.startswith(prefix) and c not in keys])

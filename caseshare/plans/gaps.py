@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS, RACE_CODE_ORDER
 from caseshare.operators.ranking import number_rows
-from caseshare.plans.compare import comparison, comparison_wide, comparison_wide_from_profile
+from caseshare.operators.reshape import select_family, to_long
+from caseshare.plans.compare import comparison_wide, comparison_wide_from_profile
 
 SEX_LETTER = {"FEMALE": "F", "MALE": "M"}
 SEX_WORD = {"FEMALE": "Female", "MALE": "Male"}
@@ -43,20 +44,13 @@ def gap_columns(wide: DataFrame) -> DataFrame:
     return wide.select(*cols)
 
 
-def gap_group_name(sex_race):
-    """``WA_FEMALE`` -> ``DIFF_F_WA``."""
-    code = F.regexp_extract(sex_race, r"^(.*)_(MALE|FEMALE)$", 1)
-    sex = F.regexp_extract(sex_race, r"^(.*)_(MALE|FEMALE)$", 2)
-    return F.concat(F.lit("DIFF_"), F.substring(sex, 1, 1), F.lit("_"), code)
-
-
 def gap_long(cases: DataFrame, census: DataFrame) -> DataFrame:
     """Per census county and group: ``Group`` (``DIFF_F_WA`` ...) and ``Diff``.
 
-    Computed straight from the long comparison; equal to the wide gaps unpivoted.
+    The gap columns of the wide table, unpivoted row by row.
     """
-    long = comparison(cases, census, "county")
-    return long.select("FIPS", gap_group_name(F.col("sex_race")).alias("Group"), F.col("gap").alias("Diff"))
+    gaps = select_family(gap_wide(cases, census), ["FIPS"], "DIFF_")
+    return to_long(gaps, ["FIPS"], gaps.columns[1:], "Group", "Diff")
 
 
 def gap_summary(cases: DataFrame, census: DataFrame) -> DataFrame:

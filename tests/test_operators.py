@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS
-from caseshare.operators.aggregates import strict_sum
+from caseshare.operators.aggregates import group_counts_wide, sum_measures
 from caseshare.operators.filters import exclude_minors, exclude_rows, keep_known, pick_rows
-from caseshare.operators.reshape import complete_groups, to_long, to_wide
+from caseshare.operators.reshape import to_long
 
 
 def test_keep_known_and_exclude_minors(spark):
@@ -30,23 +30,19 @@ def test_pick_and_exclude_with_lists_and_frames(spark):
         (False, 1), (False, 3), (True, None)]
 
 
-def test_wide_long_and_completion(spark):
-    counts = spark.createDataFrame([(1, "WA_MALE", 2), (1, "WA_MALE", 3), (None, "NA_FEMALE", 1), (1, "XX", 9)],
-                                   "county bigint, sex_race string, n bigint")
-    wide = to_wide(counts, ["county"], "sex_race", "n")
-    rows = {r.county: r for r in wide.collect()}
-    assert rows[1].WA_MALE == 5 and rows[1].NA_FEMALE == 0 and rows[None].NA_FEMALE == 1
-    long = to_long(wide, ["county"], list(GROUPS), "sex_race", "n")
-    assert long.count() == 24
-    done = complete_groups(counts, ["county"])
-    got = {(r.county, r.sex_race): r.n for r in done.collect()}
-    assert len(got) == 24 and got[(1, "WA_MALE")] == 5 and got[(None, "WA_MALE")] == 0
+def test_wide_counts_and_back_to_long(spark):
+    cases = spark.createDataFrame([(1, "WA_MALE"), (1, "WA_MALE"), (None, "NA_FEMALE"), (1, "XX")],
+                                  "county bigint, sex_race string")
+    wide = group_counts_wide(cases, ["county"])
+    got = {(r.county, r.sex_race): r.n for r in to_long(wide, ["county"], list(GROUPS), "sex_race", "n").collect()}
+    assert len(got) == 24 and sum(got.values()) == 3
+    assert got[(1, "WA_MALE")] == 2 and got[(None, "NA_FEMALE")] == 1 and got[(None, "WA_MALE")] == 0
 
 
-def test_strict_sum(spark):
+def test_a_null_makes_a_strict_sum_null(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), ("b", 2), ("b", 3)], "k string, v bigint")
-    got = {r.k: r.s for r in df.groupBy("k").agg(strict_sum("v").alias("s")).collect()}
-    assert got == {"a": None, "b": 5}
+    assert dict(map(tuple, sum_measures(df, ["k"], ["v"]).collect())) == {"a": None, "b": 5}
+    assert dict(map(tuple, sum_measures(df, ["k"], ["v"], strict=False).collect())) == {"a": 1, "b": 5}
 
 
 def test_sql_text_literals_keep_quotes_and_backslashes(spark):

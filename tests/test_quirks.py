@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseshare.domains import GROUPS
 from caseshare.functions.keys import county_fips, state_of_fips
-from caseshare.functions.labels import percent_label, series_label
+from caseshare.functions.labels import percent_label
 from caseshare.operators.stats import independence_test, goodness_of_fit
 from caseshare.plans import compare, fit, population
 from tests.helpers import CASE_SCHEMA, CENSUS_SCHEMA, case_rows, census_rows
@@ -112,9 +112,6 @@ def test_clean_population_key_and_strict_sums(spark):
 def test_labels(spark):
     df = spark.createDataFrame([(0.07,), (0.125,), (0.29,), (None,)], "v double")
     assert [r.l for r in df.select(percent_label("v").alias("l")).collect()] == ["7 %", "12 %", "29 %", None]
-    s = spark.createDataFrame([("observed_share",), ("census_share",)], "s string")
-    assert [r.l for r in s.select(series_label("s").alias("l")).collect()] == [
-        "COVID-19 Tests Proportion", "Census Proportion"]
 
 
 def test_row_wise_tests_equal_grouped_tests(spark, sf0001):

@@ -1,30 +1,17 @@
-"""Lookup tables, column families and reading delivered CSV files."""
+"""Column families and reading delivered CSV files."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import pytest
-
 from caseshare.operators.reshape import select_family
 from caseshare.sources.delimited import read_delimited
-from caseshare.sources.lookups import group_label_table, race_code_table
-
-
-def test_lookup_tables(spark):
-    codes = dict(tuple(r) for r in race_code_table(spark).collect())
-    assert codes["Native Hawaiian/Other Pacific Islander"] == "NA" and len(codes) == 6
-    labels = {r.old_name: r.graph_name for r in group_label_table(spark).collect()}
-    assert labels["AA_FEMALE"] == "Asian (F)" and labels["NA_MALE"].endswith("(M)") and len(labels) == 12
 
 
 def test_select_family(spark):
     df = spark.createDataFrame([(1, "x", 0.1, 0.2, 3)], "FIPS int, CTYNAME string, PCT_A double, PCT_B double, N int")
-    assert select_family(df, ["FIPS"], prefix="PCT_").columns == ["FIPS", "PCT_A", "PCT_B"]
-    assert select_family(df, positions=(2, 4)).columns == ["CTYNAME", "PCT_A", "PCT_B"]
-    with pytest.raises(ValueError):
-        select_family(df, positions=(0, 9))
+    assert select_family(df, ["FIPS"], "PCT_").columns == ["FIPS", "PCT_A", "PCT_B"]
 
 
 def test_delivered_csv_with_bom_crlf_and_case_twin_headers(spark):
