@@ -24,7 +24,7 @@ TRAINING_DOCUMENTS = 10_000   # about so many labelled documents are learned fro
 PASSES = 8
 STEM_LETTERS = 4
 RATE, SMOOTHING, L2 = 0.3, 1.0, 1.0
-L1_SHARE = 0.02               # the L1 penalty per toxic document: rarer features keep a zero weight
+L1 = 1.0                      # times the root of the number of toxic texts, as chance differences grow
 TOXIC_FROM = 0.3
 
 
@@ -47,7 +47,7 @@ def train_ftrl(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) ->
     """
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
     toxic = sum(label for _, label in examples)
-    l1 = max(1.0, L1_SHARE * toxic)
+    l1 = L1 * max(toxic, 1) ** 0.5
     start = np.log((toxic + 0.5) / (len(examples) - toxic + 0.5))
 
     def weights(zs: np.ndarray, ns: np.ndarray) -> np.ndarray:
