@@ -33,6 +33,7 @@ BANDS, BAND_ROWS = 25, 6
 PAIRED_BUCKET = 64           # members up to which a bucket is compared pair by pair
 BLOCK_SHINGLES = 200_000     # shingles in a block of a larger bucket
 BROADCAST_IDS = 2_000_000    # document ids, of 8 bytes, up to which they are broadcast
+HUB_PARTNERS = 1_000         # documents compared with the same first document in one task
 
 
 def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
@@ -75,16 +76,24 @@ def _alike(a: Column, b: Column, similarity: int) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= least * BANDS * BAND_ROWS
 
 
+def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs (a, b, part) with both documents' values as of_a and of_b.
+
+    ``a`` may be the first document of a huge group; its value is copied once per ``part``,
+    so that its partners meet it in several tasks.
+    """
+    first = values.toDF("a", "of_a").join(pairs.select("a", "part").distinct(), "a")
+    return pairs.join(values.toDF("b", "of_b"), "b").join(first, ["a", "part"])
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, members: DataFrame, size: int, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    signatures = members.select("id", "signature")
-    near = (pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
-            .where(_alike(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b").checkpoint())
+    """The pairs (a, b, part) whose full shingle sets are similar enough, as (a, b)."""
+    near = (_with_values(pairs, members.select("id", "signature"))
+            .where(_alike(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b", "part").checkpoint())
     sets = _shingles(docs, near.select(F.explode(F.array("a", "b")).alias("id")), size)
-    both = near.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return both.where(100 * shared >= similarity * union).select("a", "b")
+    return _with_values(near, sets).where(100 * shared >= similarity * union).select("a", "b")
 
 
 def _links_in_blocks(docs: DataFrame, rest: DataFrame, size: int, similarity: int) -> DataFrame:
@@ -143,7 +152,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
         "members > 1")
     shared = member.join(buckets, "bucket").checkpoint()
 
-    stars = shared.where("id <> hub").select(F.col("id").alias("b"), F.col("hub").alias("a")).distinct()
+    stars = (shared.where("id <> hub").groupBy(F.col("hub").alias("a"), F.col("id").alias("b"))
+             .agg(F.max("members").alias("members"))
+             .select("a", "b", F.pmod(F.xxhash64("b"), F.ceil(F.col("members") / HUB_PARTNERS)).alias("part")))
     links = _confirmed(docs, stars, classes, size, similarity).checkpoint()
     groups = connected_components(links, "a", "b")
 
@@ -158,7 +169,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     one, two = small.alias("one"), small.where("outside").alias("two")
     pairs = (one.join(two, F.col("one.bucket") == F.col("two.bucket"))
              .where("one.component <> two.component")
-             .select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct())
+             .select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+             .withColumn("part", F.lit(0)))
     more = _confirmed(docs, pairs.join(stars, ["a", "b"], "left_anti"), classes, size, similarity)
     large = _links_in_blocks(docs, rest.where(F.col("members") > PAIRED_BUCKET), size, similarity)
     groups = connected_components(links.union(more).union(large), "a", "b")
