@@ -2,14 +2,15 @@
 
 Benchmark items are cut into windows of consecutive words. Every window of the documents
 is looked up by hash among them, hits are verified word by word, and the hit words and
-items are reported per document; documents can then be removed, or the hit words cut out.
+items are reported per document. :func:`remove_documents` then drops the documents, and
+:func:`remove_passages` cuts the hit words out of them.
 """
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseshare.session import shared_folder
@@ -20,6 +21,8 @@ BROADCAST_WINDOWS = 300_000
 
 # Digits, lower-case ASCII letters and every character beyond ASCII make up words.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The characters between words in a text that still has its capitals.
+_GAPS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 def normalised_words(text: Column) -> Column:
@@ -116,3 +119,28 @@ def remove_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
         F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__text")).distinct()
     same = docs["doc_id"].eqNullSafe(F.col("__doc")) & (F.xxhash64(docs["text"]) == F.col("__text"))
     return docs.join(found, same, "left_anti")
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """All documents, columns kept, with the words inside benchmark passages cut out of their texts.
+
+    What follows a cut word, up to the next one, goes with it; the rest of the text stays as
+    it was. Texts without a passage, null and empty ones among them, are unchanged.
+    """
+    shared_folder(docs.sparkSession)
+    hit = _hit_words(find_passages(docs, benchmark, window))
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("position")
+    runs = (hit.withColumn("run", F.col("position") - F.row_number().over(order))
+            .groupBy("doc_id", "text_hash", "run").agg(F.min("position").alias("start"), F.max("position").alias("stop"))
+            .groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__text"))
+            .agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("__cuts")))
+    same = docs["doc_id"].eqNullSafe(F.col("__doc")) & (F.xxhash64(docs["text"]) == F.col("__text"))
+    words = F.regexp_extract_all(docs["text"], F.lit(f"[^{_GAPS}]+[{_GAPS}]*"), F.lit(0))
+    # What is kept lies between the end of one cut and the start of the next.
+    after = F.concat(F.array(F.lit(1)), F.transform("__cuts", lambda c: c["stop"] + 1))
+    until = F.concat(F.transform("__cuts", lambda c: c["start"]), F.array(F.size("__words") + 1))
+    kept = F.flatten(F.zip_with(after, until, lambda a, b: F.slice("__words", a, b - a)))
+    lead = F.regexp_extract(docs["text"], rf"\A[{_GAPS}]*", 0)
+    text = F.when(F.col("__cuts").isNull(), docs["text"]).otherwise(F.concat(lead, F.array_join(kept, "")))
+    return (docs.join(runs, same, "left").withColumn("__words", F.when(F.col("__cuts").isNotNull(), words))
+            .select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns)))

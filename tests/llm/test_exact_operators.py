@@ -43,8 +43,9 @@ def shingle_sets(texts, size):
     return found
 
 
-@pytest.mark.parametrize("paired, block", [(64, 200_000), (2, 300)])
-def test_near_duplicates_match_brute_force(spark, monkeypatch, paired, block):
+@pytest.mark.parametrize("paired, block, partners", [(64, 200_000, 1000), (2, 300, 2)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, paired, block, partners):
+    monkeypatch.setattr(near_duplicates, "HUB_PARTNERS", partners)
     monkeypatch.setattr(near_duplicates, "PAIRED_BUCKET", paired)
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
     texts = copies(3, 12, 9) + [None, "", " \n", "one", "one", "one two", "w1 " * 5000]
@@ -109,6 +110,19 @@ def test_contamination_matches_brute_force(spark):
     assert decontamination.contamination(table(spark, texts), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_passages_are_cut_out_and_the_rest_stays(spark):
+    item = "one two three four five six seven eight nine ten eleven"
+    texts = [f"¡Before, {item.upper()}!  After\nit.", f"-- {item}. {item} end", item, "No passage,  here. ", None, "",
+             f"a {item} b {item.replace(' ', ', ')}; c"]
+    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "short item")], "item_id int, text string")
+    cut = decontamination.remove_passages(table(spark, texts), benchmark)
+    assert cut.columns == ["doc_id", "text", "source", "document"]
+    assert [r.text for r in cut.orderBy("doc_id").collect()] == [
+        "¡Before, After\nit.", "-- end", "", texts[3], None, "", "a b c"]
+    assert not decontamination.contamination(cut, benchmark).where("contaminated").count()
+    assert decontamination.remove_passages(table(spark, []), benchmark).count() == 0
+
+
 def test_chat_reads_back_what_was_written(spark):
     odd = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "<|", "a\\nb", "", None, "<\\\\|x|>", "é\n\n", "$1"]
     turns = [(c, t, role, odd[(c + t) % len(odd)]) for c in range(9)
@@ -175,6 +189,19 @@ def test_numbers_have_no_gaps_in_any_group(spark):
     assert {g: sorted(n) == list(range(len(n))) for g, n in by_group.items()} == {"hot": True, None: True, "cold": True}
 
 
+def test_stored_order_is_kept_in_every_group(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "hash(id) AS place", "id % 3 AS g", "'x' AS _metadata")
+    path = str(tmp_path / "sorted")
+    rows.repartitionByRange(7, "place").sortWithinPartitions("place").write.parquet(path)
+    got = numbering.number_as_stored(spark.read.parquet(path), "g", "doc_id", "n", bucket_rows=100).collect()
+    for g in range(3):
+        placed = [r.place for r in sorted((r for r in got if r.g == g), key=lambda r: r.n)]
+        assert len(placed) == 1000 and placed == sorted(placed)
+    assert sorted(r.n for r in got if r.g == 0) == list(range(1000))
+    loose = numbering.number_as_stored(spark.createDataFrame([(1, "a"), (2, "a")], "k int, g string"), "g", "k", "n")
+    assert {r.n for r in loose.collect()} == {0, 1}
+
+
 @pytest.mark.parametrize("weights", [[1], [5, 3, 2], [90, 5, 3, 1, 1], [1] * 30, [0.001, 7, 13]])
 def test_schedule_stays_within_one_block_of_the_weights(weights):
     shares = mixing.whole_shares(weights, 100)
