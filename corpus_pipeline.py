@@ -33,8 +33,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of every document and its slot there."""
-    return numbering.number_within(sharding.place(docs, SHARDS), "shard", "doc_id", "slot")
+    """Add the shard of every document and its slot there.
+
+    Slots follow the order of the stored documents, so each shard read by slot keeps the mix.
+    """
+    return numbering.number_as_stored(sharding.place(docs, SHARDS), "shard", "doc_id", "slot")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
