@@ -62,23 +62,30 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     ``start`` counts the document's words from 1. ``text_hash`` tells apart rows that
     share a doc_id. Up to ``broadcast_windows`` distinct windows are broadcast, so
-    documents are scanned where they lie; more are joined by a shuffle.
+    documents are scanned where they lie. Of more, only hashes and places are shuffled, and
+    the hits are then verified in their texts.
     """
     wanted = item_windows(benchmark, window).select("length", "words").distinct()
     lengths = {r["length"]: r["n"] for r in wanted.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     wanted = wanted.select(F.col("length").alias("__length"), F.col("words").alias("__words"),
                            _window_hash(_word_hashes(F.col("words"))).alias("__hash"))
-    if sum(lengths.values()) <= broadcast_windows:
-        wanted = F.broadcast(wanted)
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalised_words(F.col("text")).alias("all"))
     hashed = read.withColumn("hashes", _word_hashes(F.col("all")))
     by_length = F.explode(F.array(*(F.struct(F.lit(n).alias("length"), _window_hashes(F.col("hashes"), n).alias("at"))
                                     for n in sorted(lengths) or [window])))
-    scanned = (hashed.select("doc_id", "text_hash", "all", by_length.alias("w"))
-               .select("doc_id", "text_hash", "all", "w.length", F.posexplode("w.at").alias("place", "hash")))
-    here = F.slice("all", F.col("place") + 1, F.col("length"))
-    return (scanned.join(wanted, (F.col("hash") == F.col("__hash")) & (here == F.col("__words")))
-            .select("doc_id", "text_hash", (F.col("place") + 1).alias("start"), "length", F.col("__words").alias("words")))
+    here = F.slice("all", F.col("place") + 1, F.col("__length"))
+    if sum(lengths.values()) <= broadcast_windows:
+        scanned = (hashed.select("doc_id", "text_hash", "all", by_length.alias("w"))
+                   .select("doc_id", "text_hash", "all", F.posexplode("w.at").alias("place", "hash")))
+        found = scanned.join(F.broadcast(wanted), (F.col("hash") == F.col("__hash")) & (here == F.col("__words")))
+    else:
+        scanned = (hashed.select("text_hash", by_length.alias("w"))
+                   .select("text_hash", F.posexplode("w.at").alias("place", "hash")))
+        hits = (scanned.join(wanted, F.col("hash") == F.col("__hash"))
+                .select(F.col("text_hash").alias("__text"), "place", "__length", "__words").distinct())
+        found = read.join(hits, (F.col("text_hash") == F.col("__text")) & (here == F.col("__words")))
+    return found.select("doc_id", "text_hash", (F.col("place") + 1).alias("start"), F.col("__length").alias("length"),
+                        F.col("__words").alias("words"))
 
 
 def _hit_words(passages: DataFrame) -> DataFrame:

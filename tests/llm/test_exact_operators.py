@@ -110,6 +110,20 @@ def test_contamination_matches_brute_force(spark):
     assert decontamination.contamination(table(spark, texts), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_windows_are_shuffled_without_their_texts(spark):
+    """A row per window must not carry the words of its whole document into a shuffle."""
+    benchmark = spark.createDataFrame([(1, " ".join(WORDS[:30]))], "item_id int, text string")
+    found = decontamination.find_passages(table(spark, [" ".join(WORDS)]), benchmark, broadcast_windows=0)
+    nodes, per_window = [found._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Generate" and "posexplode" in node.generator().toString():
+            per_window.append([node.output().apply(i).name() for i in range(node.output().size())])
+    assert per_window and all("all" not in names for names in per_window)
+    assert found.count() == 21
+
+
 def test_passages_are_cut_out_and_the_rest_stays(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = [f"¡Before, {item.upper()}!  After\nit.", f"-- {item}. {item} end", item, "No passage,  here. ", None, "",
