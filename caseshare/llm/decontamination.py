@@ -107,9 +107,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     hit = _hit_words(passages).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_hit"))
     items = (passages.select(*keys, "words").distinct()
              .join(item_windows(benchmark, window).select("item_id", "words"), "words")
-             .groupBy(*keys).agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    found = hit.join(items, keys).select(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__text"),
-                                         "n_hit", "items")
+             .groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__text"))
+             .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
+    of_hit = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("text_hash") == F.col("__text"))
+    found = hit.join(items, of_hit).select("__doc", "__text", "n_hit", "items")
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                        F.size(normalised_words(F.col("text"))).cast("bigint").alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("text_hash") == F.col("__text"))

@@ -124,6 +124,15 @@ def test_windows_are_shuffled_without_their_texts(spark):
     assert found.count() == 21
 
 
+def test_contamination_of_a_document_without_id(spark):
+    item = " ".join(WORDS[:12])
+    docs = spark.createDataFrame([(None, f"a {item} b"), (None, "clean"), (1, item)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(5, item)], "item_id int, text string")
+    got = {(r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated)
+           for r in decontamination.contamination(docs, benchmark).collect()}
+    assert got == {(None, 14, 12, 1, True), (None, 1, 0, 0, False), (1, 12, 12, 1, True)}
+
+
 def test_passages_are_cut_out_and_the_rest_stays(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = [f"¡Before, {item.upper()}!  After\nit.", f"-- {item}. {item} end", item, "No passage,  here. ", None, "",
