@@ -4,8 +4,10 @@ A page is read as a sequence of words and tags. Words score positive, tags negat
 the run with the largest sum is the main text; one pass finds it. How much a word or tag
 scores depends on the element around it, by weights learned from pages that mark their
 article themselves. Menus, adverts, forms, reader comments and the like are told by their
-elements' names, classes and roles; they score negative as a whole and are left out even
-inside the run.
+elements' names, whole classes and roles; they score negative as a whole and are left out
+even inside the run. A class that only has such a word in it, as in comment-list, lowers the
+score of the words inside. Headings and elements around the article are never left out for
+their classes.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
-_HINT = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_HINT = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 # Elements that end a line of text.
 BLOCKS = frozenset(
@@ -48,33 +50,75 @@ ASIDE_HINTS = frozenset(
     "cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted related "
     "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _ARTICLE = frozenset(("article", "main"))
+_NEVER_HINTED = _ARTICLE | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 
 
-def is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something else than main text."""
-    if name in ASIDE or name == "header" and not in_article:
-        return True
-    if name in ("html", "body", "article", "main") or not attributes.strip():
-        return False
-    values = " ".join("".join(m) for m in _HINT.findall(attributes)).lower()
-    return any(w in ASIDE_HINTS for w in re.split(r"[^a-z]+", values))
+def hints(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether a whole class, id, role or label marks an element as beside the main text, and whether a part does.
+
+    Ids often repeat the words of a heading, so only whole ones count.
+    """
+    if name in _NEVER_HINTED or not attributes.strip():
+        return False, False
+    whole = part = False
+    for attribute, *values in _HINT.findall(attributes):
+        value = "".join(values).lower()
+        names = [value.strip()] if attribute.lower() == "aria-label" else value.split()
+        whole |= any(n in ASIDE_HINTS for n in names)
+        part |= attribute.lower() != "id" and any(w in ASIDE_HINTS for w in re.split(r"[^a-z]+", value))
+    return whole, part
+
+
+def article_holders(tokens: list[re.Match[str]]) -> set[int]:
+    """Places of the start tags whose elements hold the article.
+
+    They hold over half of the page's words and its longest article element, or without one
+    its first h1; or they hold over nine tenths of the words.
+    """
+    stack: list[tuple[str, int, int]] = []
+    spans: list[tuple[str, int, int, int]] = []      # name, first token, last token, words
+    words = 0
+    for i, token in enumerate(tokens):
+        name = (token["name"] or "").lower()
+        if token["text"] is not None:
+            words += len(token["text"].split())
+        elif name and token["end"]:
+            if any(name == n for n, _, _ in stack):
+                while True:
+                    last, start, before = stack.pop()
+                    spans.append((last, start, i, words - before))
+                    if last == name:
+                        break
+        elif name and name not in VOID and not token["attributes"].endswith("/"):
+            if name in BLOCKS and stack and stack[-1][0] == "p":
+                stack.pop()
+            stack.append((name, i, words))
+    spans += [(name, start, len(tokens), words - before) for name, start, before in stack]
+    marks = [(n, -start) for name, start, _, n in spans if name in _ARTICLE] or [
+        (0, -start) for name, start, _, _ in spans if name == "h1"]
+    mark = -max(marks)[1] if marks else -1
+    return {start for _, start, stop, n in spans if 2 * n > words and start <= mark < stop or 10 * n > 9 * words}
 
 
 def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
-    """The page in order: kind (text, tag or aside), element, text, new line, in the article.
+    """The page in order: kind (text, hinted, tag or aside), element, text, new line, in the article.
 
-    An element beside the main text comes as one part, its contents left out. Start tags
+    An element beside the main text comes as one part, its contents left out; hinted is text
+    in an element that may be one. Start tags
     of blocks close an open paragraph, and end tags everything opened since their start.
     """
     stack: list[str] = []
     aside = 0        # depth of the outermost element beside the main text, or 0
+    hinted = 0       # the same for an element that may be beside it
     articles = 0
-    for token in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    holders: set[int] | None = None
+    for i, token in enumerate(tokens):
         name = (token["name"] or "").lower()
         if token["text"] is not None:
             if not aside:
                 block = next((n for n in reversed(stack) if n in BLOCKS), "body")
-                yield "text", block, token["text"], False, articles > 0
+                yield "hinted" if hinted else "text", block, token["text"], False, articles > 0
         elif not name:
             continue
         elif token["end"]:
@@ -84,6 +128,8 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
                     articles -= last in _ARTICLE
                     if last == name:
                         break
+                if hinted > len(stack):
+                    hinted = 0
                 if aside > len(stack):
                     aside = 0
                     continue
@@ -93,7 +139,15 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
             if name in BLOCKS and stack and stack[-1] == "p" and not aside:
                 stack.pop()
             if not aside:
-                if is_aside(name, token["attributes"], articles > 0):
+                beside = name in ASIDE or name == "header" and not articles
+                whole, part = (False, False) if beside else hints(name, token["attributes"])
+                if name == "form" or whole or part:
+                    holders = article_holders(tokens) if holders is None else holders
+                    if i in holders:
+                        beside = whole = part = False
+                if part and not hinted and name not in VOID:
+                    hinted = len(stack) + 1
+                if beside or whole:
                     aside = len(stack) + 1
                     yield "aside", name, None, True, articles > 0
                 else:
@@ -109,7 +163,7 @@ def count_parts(page: str) -> Counter[tuple[str, str, bool]]:
     """How many words and tags of each kind and element lie inside and outside the article."""
     counts: Counter[tuple[str, str, bool]] = Counter()
     for kind, element, text, _, inside in page_parts(page):
-        counts[kind, element, inside] += len(text.split()) if text else kind != "text"
+        counts[kind, element, inside] += len(text.split()) if text else 1
     return counts
 
 
@@ -124,8 +178,11 @@ class PageWeights:
     def score(self, kind: str, element: str, words: int) -> float:
         """Score of a tag, or of so many words.
 
-        Words outside any known kind of element count 1. Tags never score above zero.
+        Words outside any known kind of element count 1. Hinted words count -0.5 unless learned
+        otherwise, and 0.5 at most. Tags never score above zero.
         """
+        if kind == "hinted":
+            return words * max(-1.0, min(0.5, self.odds.get((kind, element), -0.5)))
         if kind == "text":
             return words * max(-1.0, min(1.0, self.odds.get((kind, element), 1.0)))
         return -0.5 if kind == "aside" else max(-1.0, min(-0.05, self.odds.get((kind, element), -0.05)))

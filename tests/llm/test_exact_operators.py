@@ -280,3 +280,17 @@ def test_main_text_of_a_page(spark):
     assert got[1].text == want == got[5].text and got[1].n_chars == len(want)
     assert got[2].text == got[3].text == "" and got[2].n_chars == 0
     assert extraction.extract_pages(pages.limit(0), extraction.fit_page_weights(pages.limit(0))).count() == 0
+
+
+def test_hints_do_not_drop_the_article_or_its_headings():
+    weights = extraction.PageWeights({})
+    words = "Many plain words of the article stand here in a row. " * 5
+    body = f'<h1>Title</h1><p>{words}</p><h2 id="related-work">Related work</h2><p>{words}</p>'
+    want = f"Title\n{words.strip()}\nRelated work\n{words.strip()}"
+    menu, comments = '<div class="menu">Home News</div>', f'<div class="comment-list"><p>{words}</p></div>'
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<form action="/">', "</form>"),
+                       ('<div class="widget">', "</div>"), ("<div>", "</div>")):
+        assert extraction.extract_text(f"<body>{start}{menu}{body}{end}</body>", weights) == want
+    assert extraction.extract_text(f"<body><div>{body}</div>{comments}</body>", weights) == want
+    assert extraction.extract_text(f'<p>{words}<section id="social-policy"><h2>Policy</h2>{words}</section>', weights
+                                   ) == f"{words.strip()}\nPolicy\n{words.strip()}"
