@@ -1,16 +1,16 @@
 """Near-duplicate documents by MinHash banding, confirmed on the full shingle sets.
 
-1. Every text becomes its set of word shingles. Texts with equal sets form a class, and
-   only one document of each class goes on.
+1. Every text becomes its set of word shingles. Texts with equal sets form a class, known
+   by a 64-bit digest of the set, and only one document of each class goes on.
 2. The set's minimum hashes are cut into bands; documents that agree in a band share a
    bucket. With 25 bands of 6, a pair at 0.85 similarity has all 25 differ once in 140,000.
-3. In each bucket the document with the smallest id is compared with the others. That
+3. In each bucket the document with the smallest digest is compared with the others. That
    joins most of a group of copies at a cost in proportion to its size.
 4. Where a bucket still holds documents of several components, those outside the bucket's
    largest are compared with all others, so that no link between two copies is lost
    because neither resembles the first. Small buckets do so pair by pair; large ones are
    compared in blocks, from which only confirmed links come out.
-5. Links give connected components; the smallest id in each is the one to keep.
+5. Links give connected components; of each, the row with the smallest doc_id is kept.
 """
 
 from __future__ import annotations
@@ -32,41 +32,53 @@ SIMILARITY = 80      # per cent
 BANDS, BAND_ROWS = 25, 6
 PAIRED_BUCKET = 64           # members up to which a bucket is compared pair by pair
 BLOCK_SHINGLES = 200_000     # shingles in a block of a larger bucket
-BROADCAST_IDS = 2_000_000    # document ids, of 8 bytes, up to which they are broadcast
+BROADCAST_IDS = 2_000_000    # row keys, of 8 bytes, up to which they are broadcast
 HUB_PARTNERS = 1_000         # documents compared with the same first document in one task
 
 
+def _row_key() -> Column:
+    """Tells apart rows with different texts under one doc_id."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _digest(shingles: np.ndarray) -> int:
+    return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, set digest, band keys and one byte of each minimum hash."""
-    @F.pandas_udf("n_shingles bigint, digest binary, bands array<bigint>, signature array<tinyint>")
+    """doc_id, row key, place, n_shingles, id of the set, band keys and one byte of each minimum hash."""
+    @F.pandas_udf("n_shingles bigint, digest bigint, bands array<bigint>, signature array<tinyint>")
     def fingerprint(texts: pd.Series) -> pd.DataFrame:
         hashes, minhash = WordHashes(), MinHash(BANDS * BAND_ROWS)
         rows = []
         for text in texts:
             shingles = shingle_set(text, size, hashes)
             if not len(shingles):
-                rows.append((0, None, None, None))
+                rows.append((0, 0, None, None))
                 continue
             least = mixed(minhash.minima(shingles))
             keys = np.arange(BANDS, dtype=np.uint64)
             for column in least.reshape(BANDS, BAND_ROWS).T:
                 keys = mixed(keys) + column
-            rows.append((len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
+            rows.append((len(shingles), _digest(shingles),
                          keys.view(np.int64), (least >> np.uint64(56)).astype(np.uint8).view(np.int8)))
         return pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "signature"])
-    return docs.select("doc_id", fingerprint("text").alias("f")).select("doc_id", "f.*")
+    made = docs.select("doc_id", _row_key().alias("row"), fingerprint("text").alias("f"))
+    return made.select("doc_id", "row", F.monotonically_increasing_id().alias("place"), "f.n_shingles",
+                       F.when(F.col("f.n_shingles") > 0, F.col("f.digest")).alias("id"), "f.bands", "f.signature")
 
 
-def _shingles(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(id, shingles) of the documents in ``ids``, read again from their texts."""
-    @F.pandas_udf("array<bigint>")
-    def shingles(texts: pd.Series) -> pd.Series:
+def _shingles(docs: DataFrame, ids: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """(id, shingles) of the classes in ``ids``, read again from the text of one member each."""
+    @F.pandas_udf("id bigint, shingles array<bigint>")
+    def shingles(texts: pd.Series) -> pd.DataFrame:
         hashes = WordHashes()
-        return pd.Series([shingle_set(t, size, hashes).view(np.int64) for t in texts])
-    ids = ids.distinct().checkpoint()
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi")
-    return texts.select(F.col("doc_id").alias("id"), shingles("text").alias("shingles")).dropDuplicates(["id"])
+        sets = [shingle_set(t, size, hashes) for t in texts]
+        return pd.DataFrame({"id": [_digest(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+    rows = members.join(ids.distinct(), "id").select(F.col("row").alias("__row")).checkpoint()
+    wanted = F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
+    texts = docs.join(wanted, _row_key() == F.col("__row"), "left_semi")
+    return texts.select(shingles("text").alias("s")).select("s.*").dropDuplicates(["id"])
 
 
 def _alike(a: Column, b: Column, similarity: int) -> Column:
@@ -90,20 +102,20 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, members: DataFrame, size: int,
     """The pairs (a, b, part) whose full shingle sets are similar enough, as (a, b)."""
     near = (_with_values(pairs, members.select("id", "signature"))
             .where(_alike(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b", "part").checkpoint())
-    sets = _shingles(docs, near.select(F.explode(F.array("a", "b")).alias("id")), size)
+    sets = _shingles(docs, near.select(F.explode(F.array("a", "b")).alias("id")), members, size)
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
     return _with_values(near, sets).where(100 * shared >= similarity * union).select("a", "b")
 
 
-def _links_in_blocks(docs: DataFrame, rest: DataFrame, size: int, similarity: int) -> DataFrame:
+def _links_in_blocks(docs: DataFrame, rest: DataFrame, members: DataFrame, size: int, similarity: int) -> DataFrame:
     """Links between documents of different components in large buckets.
 
     ``rest`` has bucket, id, component and outside (not in the bucket's largest component).
     A bucket's documents are dealt into blocks of bounded size. Each task holds two blocks
     and returns, per document outside and component, the first link it finds.
     """
-    sets = _shingles(docs, rest.select("id"), size)
+    sets = _shingles(docs, rest.select("id"), members, size)
     held = rest.join(sets, "id")
     blocks = held.groupBy("bucket").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
@@ -133,20 +145,14 @@ def _links_in_blocks(docs: DataFrame, rest: DataFrame, size: int, similarity: in
     return dealt.groupBy("bucket", "first", "second").applyInPandas(compare, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id and kept.
-
-    Documents are linked when their shingle sets overlap by at least ``similarity`` per
-    cent of their union; ``component_id`` is the smallest doc_id reachable over links.
-    Null and empty texts have no shingles and are linked with nothing, nor are rows without
-    a doc_id, which are kept. Rows that share a doc_id are judged by their own text.
-    """
+def _judged(docs: DataFrame, size: int, similarity: int) -> DataFrame:
+    """The columns of :func:`near_duplicates`, and each row's key as ``row``."""
     shared_folder(docs.sparkSession)
     bound_text_batches(docs.sparkSession)
     prints = _fingerprints(docs, size).checkpoint()
-    classes = (prints.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
-               .agg(F.min(F.struct("doc_id", "bands", "signature")).alias("m"))
-               .select("digest", F.col("m.doc_id").alias("id"), "m.bands", "m.signature").checkpoint())
+    classes = (prints.where("id IS NOT NULL AND doc_id IS NOT NULL").groupBy("id")
+               .agg(F.min(F.struct("doc_id", "row", "place", "bands", "signature")).alias("m"))
+               .select("id", "m.*").checkpoint())
     member = classes.select(F.explode("bands").alias("bucket"), "id")
     buckets = member.groupBy("bucket").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")).where(
         "members > 1")
@@ -172,18 +178,41 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
              .select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
              .withColumn("part", F.lit(0)))
     more = _confirmed(docs, pairs.join(stars, ["a", "b"], "left_anti"), classes, size, similarity)
-    large = _links_in_blocks(docs, rest.where(F.col("members") > PAIRED_BUCKET), size, similarity)
+    large = _links_in_blocks(docs, rest.where(F.col("members") > PAIRED_BUCKET), classes, size, similarity)
     groups = connected_components(links.union(more).union(large), "a", "b")
 
-    found = (classes.join(groups, classes["id"] == groups["node"], "left")
-             .select(F.col("digest").alias("__digest"), F.coalesce("component", "id").alias("component")))
-    component = F.coalesce("component", "doc_id")
-    return (prints.join(found, prints["digest"] == found["__digest"], "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
+    first = F.struct("doc_id", "row", "place")
+    firsts = (groups.join(classes, groups["node"] == classes["id"]).groupBy(F.col("component").alias("__of"))
+              .agg(F.min(first).alias("first")))
+    linked = groups.join(firsts, F.col("component") == F.col("__of")).select("node", "first")
+    found = (classes.join(linked, classes["id"] == linked["node"], "left")
+             .select(F.col("id").alias("__id"), F.coalesce("first", first).alias("first")))
+    return (prints.join(found, prints["id"] == found["__id"], "left")
+            .select("doc_id", "row", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+                    (F.col("doc_id").isNull() | F.coalesce(F.col("place") == F.col("first.place"), F.lit(True))
+                     ).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id and kept.
+
+    Documents are linked when their shingle sets overlap by at least ``similarity`` per
+    cent of their union; ``component_id`` is the smallest doc_id reachable over links, and
+    one row of each component is kept. Null and empty texts have no shingles and are linked
+    with nothing, nor are rows without a doc_id; both are kept. Rows that share a doc_id are
+    judged by their own text.
+    """
+    return _judged(docs, size, similarity).drop("row")
 
 
 def keep_one(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """One document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs, size, similarity).where(~F.col("kept")).select(F.col("doc_id").alias("__copy"))
-    return docs.join(dropped.distinct(), docs["doc_id"] == F.col("__copy"), "left_anti")
+    judged = _judged(docs, size, similarity).where("n_shingles > 0 AND doc_id IS NOT NULL")
+    rows = (judged.groupBy(F.col("doc_id").alias("__doc"), F.col("row").alias("__row"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept")).where("n > 1 OR NOT kept").checkpoint())
+    same = (docs["doc_id"] == F.col("__doc")) & (F.xxhash64(docs["doc_id"], docs["text"]) == F.col("__row"))
+    left = docs.join(rows, same, "left_anti")
+    repeated = rows.where("kept")
+    if repeated.isEmpty():
+        return left
+    return left.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

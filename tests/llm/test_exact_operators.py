@@ -73,6 +73,17 @@ def test_near_duplicates_of_no_documents_and_of_rows_without_id(spark):
                    )[4, 4, True] == 1
 
 
+def test_one_row_is_kept_where_ids_and_rows_repeat(spark):
+    a, b = " ".join(WORDS[:40]), " ".join(WORDS[100:150])
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (3, a), (9, b), (6, None), (6, None)],
+                                 "doc_id bigint, text string")
+    kept = near_duplicates.keep_one(docs, 3, 85).collect()
+    assert Counter(map(tuple, kept)) == {(3, a): 1, (5, b): 1, (6, None): 2}
+    got = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs, 3, 85).collect())
+    assert got == {(3, 3, True): 1, (3, 3, False): 1, (5, 3, False): 1, (5, 5, True): 1, (9, 5, False): 1,
+                   (6, 6, True): 2}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in components.connected_components(
