@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -108,6 +109,30 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, members: DataFrame, size: int,
     return _with_values(near, sets).where(100 * shared >= similarity * union).select("a", "b")
 
 
+def _dealt(held: DataFrame) -> DataFrame:
+    """Deal large buckets into pairs of blocks: ``home`` of all documents, ``guests`` of those outside.
+
+    Every document meets every one outside exactly once. With few outside there is one block
+    of guests, so the others aren't copied.
+    """
+    def blocks(shingles: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(shingles) / BLOCK_SHINGLES), F.lit(1))
+
+    shingles = F.size("shingles")
+    counts = held.groupBy("bucket").agg(blocks(shingles).alias("homes"),
+                                        blocks(F.when(F.col("outside"), shingles).otherwise(0)).alias("parties"))
+    home, party = (F.pmod(F.xxhash64("id"), F.col(n)) for n in ("homes", "parties"))
+
+    def places(n: str, place: Callable[[Column], tuple[Column, Column]], guest: bool) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1), lambda i: F.struct(
+            place(i)[0].alias("home"), place(i)[1].alias("guests"), F.lit(guest).alias("guest")))
+    stay = places("parties", lambda i: (home, i), False)
+    visit = places("homes", lambda i: (i, party), True)
+    at = F.explode(F.when(F.col("outside"), F.concat(stay, visit)).otherwise(stay))
+    return held.join(counts, "bucket").select("bucket", "id", "component", "shingles", at.alias("at")).select(
+        "bucket", "id", "component", "shingles", "at.*")
+
+
 def _links_in_blocks(docs: DataFrame, rest: DataFrame, members: DataFrame, size: int, similarity: int) -> DataFrame:
     """Links between documents of different components in large buckets.
 
@@ -115,34 +140,30 @@ def _links_in_blocks(docs: DataFrame, rest: DataFrame, members: DataFrame, size:
     A bucket's documents are dealt into blocks of bounded size. Each task holds two blocks
     and returns, per document outside and component, the first link it finds.
     """
-    sets = _shingles(docs, rest.select("id"), members, size)
-    held = rest.join(sets, "id")
-    blocks = held.groupBy("bucket").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = (held.join(blocks, "bucket").withColumn("own", own).withColumn("other", other)
-             .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    held = rest.join(_shingles(docs, rest.select("id"), members, size), "id")
+
+    def compare(both: pd.DataFrame) -> pd.DataFrame:
+        rows, guests = both[~both["guest"]], both[both["guest"]]
+        if rows.empty or guests.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
         sizes = np.array([len(s) for s in rows["shingles"]])
         values = np.concatenate(list(rows["shingles"]))
         order = np.argsort(values, kind="stable")
         values, owners = values[order], np.repeat(np.arange(len(ids)), sizes)[order]
         links = []
-        for i in np.flatnonzero(rows["outside"].to_numpy()):
-            mine = rows["shingles"].iloc[i]
+        for guest, own, mine in zip(guests["id"], guests["component"], guests["shingles"]):
             starts, stops = np.searchsorted(values, mine), np.searchsorted(values, mine, "right")
             shared = np.zeros(len(ids), np.int64)
             for start, stop in zip(starts, stops):
                 shared[owners[start:stop]] += 1
-            linked = 100 * shared >= similarity * (sizes[i] + sizes - shared)
-            linked &= components != components[i]
+            linked = 100 * shared >= similarity * (len(mine) + sizes - shared)
+            linked &= components != own
             for j in np.unique(components[linked], return_index=True)[1]:
-                links.append((ids[i], ids[np.flatnonzero(linked)[j]]))
+                links.append((guest, ids[np.flatnonzero(linked)[j]]))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return dealt.groupBy("bucket", "first", "second").applyInPandas(compare, "a bigint, b bigint")
+    return _dealt(held).groupBy("bucket", "home", "guests").applyInPandas(compare, "a bigint, b bigint")
 
 
 def _judged(docs: DataFrame, size: int, similarity: int) -> DataFrame:

@@ -73,6 +73,17 @@ def test_near_duplicates_of_no_documents_and_of_rows_without_id(spark):
                    )[4, 4, True] == 1
 
 
+def test_large_buckets_copy_only_documents_outside(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)
+    held = spark.range(200).selectExpr("1L AS bucket", "id", "IF(id < 3, id, 99L) AS component", "id < 3 AS outside",
+                                       "sequence(1L, 10L) AS shingles")
+    rows = near_duplicates._dealt(held).collect()
+    assert len(rows) == 200 + 3 * 20
+    met = Counter((g.id, r.id) for g in rows if g.guest for r in rows
+                  if not r.guest and (g.home, g.guests) == (r.home, r.guests))
+    assert met == {(g, i): 1 for g in range(3) for i in range(200)}
+
+
 def test_one_row_is_kept_where_ids_and_rows_repeat(spark):
     a, b = " ".join(WORDS[:40]), " ".join(WORDS[100:150])
     docs = spark.createDataFrame([(3, a), (5, a), (5, b), (3, a), (9, b), (6, None), (6, None)],
