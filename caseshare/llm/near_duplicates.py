@@ -3,7 +3,8 @@
 1. Every text becomes its set of word shingles. Texts with equal sets form a class, known
    by a 64-bit digest of the set, and only one document of each class goes on.
 2. The set's minimum hashes are cut into bands; documents that agree in a band share a
-   bucket. With 25 bands of 6, a pair at 0.85 similarity has all 25 differ once in 140,000.
+   bucket. There are as many bands as it takes for a pair at the threshold to differ in all
+   of them only once in 138,000: 25 bands of 6 for 0.85 similarity, 39 for 0.8.
 3. In each bucket the document with the smallest digest is compared with the others. That
    joins most of a group of copies at a cost in proportion to its size.
 4. Where a bucket still holds documents of several components, those outside the bucket's
@@ -15,6 +16,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from hashlib import blake2b
 
@@ -30,13 +32,20 @@ from caseshare.session import shared_folder
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80      # per cent
-BANDS, BAND_ROWS = 25, 6
+BAND_ROWS = 6
+MISSED = 1 / 138_000         # chance that a pair at the threshold shares no band
 PAIRED_BUCKET = 64           # members up to which a bucket is compared pair by pair
 BLOCK_SHINGLES = 200_000     # shingles in a block of a larger bucket
 BROADCAST_IDS = 2_000_000    # row keys, of 8 bytes, up to which they are broadcast
 HUB_PARTNERS = 1_000         # documents compared with the same first document in one task
 
 
+def band_count(similarity: int) -> int:
+    """Bands in which all but ``MISSED`` of the pairs at the threshold agree at least once."""
+    agree = (similarity / 100) ** BAND_ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+
+
 def _row_key() -> Column:
     """Tells apart rows with different texts under one doc_id."""
     return F.xxhash64("doc_id", "text")
@@ -46,11 +55,11 @@ def _digest(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, size: int, bands: int) -> DataFrame:
     """doc_id, row key, place, n_shingles, id of the set, band keys and one byte of each minimum hash."""
     @F.pandas_udf("n_shingles bigint, digest bigint, bands array<bigint>, signature array<tinyint>")
     def fingerprint(texts: pd.Series) -> pd.DataFrame:
-        hashes, minhash = WordHashes(), MinHash(BANDS * BAND_ROWS)
+        hashes, minhash = WordHashes(), MinHash(bands * BAND_ROWS)
         rows = []
         for text in texts:
             shingles = shingle_set(text, size, hashes)
@@ -58,8 +67,8 @@ def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
                 rows.append((0, 0, None, None))
                 continue
             least = mixed(minhash.minima(shingles))
-            keys = np.arange(BANDS, dtype=np.uint64)
-            for column in least.reshape(BANDS, BAND_ROWS).T:
+            keys = np.arange(bands, dtype=np.uint64)
+            for column in least.reshape(bands, BAND_ROWS).T:
                 keys = mixed(keys) + column
             rows.append((len(shingles), _digest(shingles),
                          keys.view(np.int64), (least >> np.uint64(56)).astype(np.uint8).view(np.int8)))
@@ -84,9 +93,9 @@ def _shingles(docs: DataFrame, ids: DataFrame, members: DataFrame, size: int) ->
 
 def _alike(a: Column, b: Column, similarity: int) -> Column:
     """Whether two signatures may belong to linked sets: six standard deviations below the threshold."""
-    share = similarity / 100
-    least = share - 6 * (share * (1 - share) / (BANDS * BAND_ROWS)) ** 0.5
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= least * BANDS * BAND_ROWS
+    share, hashes = similarity / 100, band_count(similarity) * BAND_ROWS
+    least = share - 6 * (share * (1 - share) / hashes) ** 0.5
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= least * hashes
 
 
 def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -170,7 +179,7 @@ def _judged(docs: DataFrame, size: int, similarity: int) -> DataFrame:
     """The columns of :func:`near_duplicates`, and each row's key as ``row``."""
     shared_folder(docs.sparkSession)
     bound_text_batches(docs.sparkSession)
-    prints = _fingerprints(docs, size).checkpoint()
+    prints = _fingerprints(docs, size, band_count(similarity)).checkpoint()
     classes = (prints.where("id IS NOT NULL AND doc_id IS NOT NULL").groupBy("id")
                .agg(F.min(F.struct("doc_id", "row", "place", "bands", "signature")).alias("m"))
                .select("id", "m.*").checkpoint())

@@ -73,6 +73,12 @@ def test_near_duplicates_of_no_documents_and_of_rows_without_id(spark):
                    )[4, 4, True] == 1
 
 
+@pytest.mark.parametrize("similarity", [70, 80, 85, 95, 100])
+def test_pairs_at_the_threshold_hardly_ever_miss_all_bands(similarity):
+    agree = (similarity / 100) ** near_duplicates.BAND_ROWS
+    assert (1 - agree) ** near_duplicates.band_count(similarity) <= 1 / 138_000
+
+
 def test_large_buckets_copy_only_documents_outside(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)
     held = spark.range(200).selectExpr("1L AS bucket", "id", "IF(id < 3, id, 99L) AS component", "id < 3 AS outside",
