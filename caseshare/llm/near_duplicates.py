@@ -88,7 +88,9 @@ def _shingles(docs: DataFrame, ids: DataFrame, members: DataFrame, size: int) ->
     rows = members.join(ids.distinct(), "id").select(F.col("row").alias("__row")).checkpoint()
     wanted = F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
     texts = docs.join(wanted, _row_key() == F.col("__row"), "left_semi")
-    return texts.select(shingles("text").alias("s")).select("s.*").dropDuplicates(["id"])
+    # Else the null check of a later join on id is pushed below and makes every set twice.
+    once = shingles.asNondeterministic()
+    return texts.select(once("text").alias("s")).select("s.*").dropDuplicates(["id"])
 
 
 def _alike(a: Column, b: Column, similarity: int) -> Column:
