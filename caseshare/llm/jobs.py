@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseshare.llm import (decontamination, extraction, language, mixing, near_duplicates, numbering, quality,
-                           sharding, tokens, toxicity)
+from caseshare.llm import (decontamination, extraction, importance, language, mixing, near_duplicates, numbering,
+                           quality, search, sharding, similarity_join, tokens, toxicity)
 from caseshare.session import shared_folder
 from caseshare.sources.tables import read_table
 
@@ -79,3 +79,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a training order that holds each source at its target weight."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source")
     return mixing.interleave(docs, mixing.tempered_weights(docs)).select("doc_id", "source", "block", "position")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match every benchmark item best, to find what it may have been taken from."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble those of the benchmark."""
+    return importance.rank_by_importance(read_table(spark, folder, "documents"),
+                                         read_table(spark, folder, "benchmark"), share=25)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by sets of three-word runs that overlap by 90 per cent or more."""
+    return similarity_join.join_similar(read_table(spark, folder, "documents"), size=3, similarity=90)
