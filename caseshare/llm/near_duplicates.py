@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from caseshare.llm.batches import bound_text_batches
 from caseshare.llm.components import connected_components
-from caseshare.llm.shingles import MinHash, WordHashes, mixed, shingle_set
+from caseshare.llm.shingles import MinHash, mixed, shingle_set
 from caseshare.session import shared_folder
 
 SHINGLE_WORDS = 5
@@ -59,10 +59,10 @@ def _fingerprints(docs: DataFrame, size: int, bands: int) -> DataFrame:
     """doc_id, row key, place, n_shingles, id of the set, band keys and one byte of each minimum hash."""
     @F.pandas_udf("n_shingles bigint, digest bigint, bands array<bigint>, signature array<tinyint>")
     def fingerprint(texts: pd.Series) -> pd.DataFrame:
-        hashes, minhash = WordHashes(), MinHash(bands * BAND_ROWS)
+        minhash = MinHash(bands * BAND_ROWS)
         rows = []
         for text in texts:
-            shingles = shingle_set(text, size, hashes)
+            shingles = shingle_set(text, size)
             if not len(shingles):
                 rows.append((0, 0, None, None))
                 continue
@@ -82,8 +82,7 @@ def _shingles(docs: DataFrame, ids: DataFrame, members: DataFrame, size: int) ->
     """(id, shingles) of the classes in ``ids``, read again from the text of one member each."""
     @F.pandas_udf("id bigint, shingles array<bigint>")
     def shingles(texts: pd.Series) -> pd.DataFrame:
-        hashes = WordHashes()
-        sets = [shingle_set(t, size, hashes) for t in texts]
+        sets = [shingle_set(t, size) for t in texts]
         return pd.DataFrame({"id": [_digest(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
     rows = members.join(ids.distinct(), "id").select(F.col("row").alias("__row")).checkpoint()
     wanted = F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import re
-import string
 from hashlib import blake2b
 
 import numpy as np
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _WORD_LIMIT = 500_000   # words whose hashes a worker remembers
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -35,12 +31,30 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``size`` words; A-Z count as a-z.
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of every word between white space, in order; A-Z count as a-z.
+
+    Each byte of a word is multiplied by a number drawn for its place, and the products are
+    summed for all words at once.
+    """
+    said = np.frombuffer((text or "").encode().lower(), np.uint8)
+    in_word = (said != 0x20) & ((said < 0x09) | (said > 0x0D))
+    ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+    lengths = ends[:, 1] - ends[:, 0]
+    if not len(lengths):
+        return np.empty(0, np.uint64)
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    drawn = mixed(np.arange(1, lengths.max() + 1, dtype=np.uint64))
+    return np.add.reduceat((said[in_word].astype(np.uint64) + np.uint64(1)) * drawn[place], first)
+
+
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """Sorted distinct hashes of the runs of ``size`` words.
 
     A text with fewer words is one run whole; one without words has none.
     """
-    words = hashes.of(WORD.findall((text or "").translate(_LOWER)))
+    words = word_hashes(text)
     if not len(words):
         return words
     size = min(size, len(words))

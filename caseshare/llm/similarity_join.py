@@ -11,8 +11,9 @@ documents meet on the runs of their prefixes alone:
 3. Where a group still holds several components, the documents outside its largest are
    compared with the others.
 4. A pair is looked at only if its sizes (length filter) and what follows the shared run
-   (positional filter) can reach the overlap it needs, and if the numbers of runs in ranges of
-   hashes can as well (suffix filter). Each pair that is left is verified once, on full sets.
+   (positional filter) can reach the overlap it needs. Then the runs of both in one range of
+   hashes are compared: more differences there than the whole sets may have rule the pair out
+   (suffix filter). Each pair that is left is verified once, on full sets.
 """
 
 from __future__ import annotations
@@ -27,13 +28,13 @@ from pyspark.sql import functions as F
 
 from caseshare.llm.batches import bound_text_batches
 from caseshare.llm.components import connected_components
-from caseshare.llm.shingles import WordHashes, shingle_set
+from caseshare.llm.shingles import shingle_set
 from caseshare.session import shared_folder
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80              # per cent
 FREQUENCY_SLOTS = 1 << 18    # counters of runs; only runs more frequent than chance in a slot stand out
-HASH_RANGES = 32             # ranges of hashes in which the suffix filter compares numbers of runs
+RANGE_SHARE = 8              # the suffix filter compares one in so many runs
 GROUP_TASK_ROWS = 1_000      # documents of a group that one task compares with those outside
 BROADCAST_IDS = 2_000_000    # doc_ids, of 8 bytes, up to which they are broadcast
 LARGE_CLASSES = 1_000        # most frequent texts whose copies are joined where they lie
@@ -46,10 +47,10 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 def run_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents hold a run of each slot: an upper bound for every run in it."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, hashes = np.zeros(FREQUENCY_SLOTS, np.int64), WordHashes()
+        total = np.zeros(FREQUENCY_SLOTS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(total, _slots(shingle_set(text, size, hashes)), 1)
+                np.add.at(total, _slots(shingle_set(text, size)), 1)
         yield pd.DataFrame({"slot": np.flatnonzero(total), "n": total[total > 0]})
 
     found = np.zeros(FREQUENCY_SLOTS, np.int64)
@@ -65,20 +66,20 @@ def prefix_length(n: int, similarity: int) -> int:
 
 
 def _prefixes(docs: DataFrame, size: int, similarity: int, frequencies: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, digest of the set, prefix runs in order, and runs by range of hashes."""
-    @F.pandas_udf("n_shingles bigint, digest binary, prefix array<bigint>, ranges array<int>")
+    """doc_id, n_shingles, digest of the set, prefix runs in order, and the runs of one range."""
+    @F.pandas_udf("n_shingles bigint, digest binary, prefix array<bigint>, range array<int>")
     def prefixes(texts: pd.Series) -> pd.DataFrame:
-        rows, hashes = [], WordHashes()
+        rows = []
         for text in texts:
-            runs = shingle_set(text, size, hashes)
+            runs = shingle_set(text, size)
             if not len(runs):
                 rows.append((0, None, None, None))
                 continue
             rare_first = np.lexsort((runs, frequencies[_slots(runs)]))[:prefix_length(len(runs), similarity)]
-            ranges = np.bincount((runs >> np.uint64(59)).astype(np.int64), minlength=HASH_RANGES)
+            in_range = np.unique(runs[runs % np.uint64(RANGE_SHARE) == 0].astype(np.uint32))
             rows.append((len(runs), blake2b(runs.tobytes(), digest_size=16).digest(),
-                         runs[rare_first].view(np.int64), ranges.astype(np.int32)))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "prefix", "ranges"])
+                         runs[rare_first].view(np.int64), in_range.view(np.int32)))
+        return pd.DataFrame(rows, columns=["n_shingles", "digest", "prefix", "range"])
     return docs.select("doc_id", prefixes("text").alias("p")).select("doc_id", "p.*")
 
 
@@ -97,8 +98,7 @@ def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """(id, shingles) of the documents in ``ids``, made again from their texts."""
     @F.pandas_udf("array<bigint>")
     def shingles(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        return pd.Series([shingle_set(t, size, hashes).view(np.int64) for t in texts], dtype="object")
+        return pd.Series([shingle_set(t, size).view(np.int64) for t in texts], dtype="object")
     wanted = ids.select(F.col("id").alias("__id")).distinct().checkpoint()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     texts = docs.join(wanted, F.col("doc_id") == F.col("__id"), "left_semi").select(F.col("doc_id").alias("id"), "text")
@@ -116,8 +116,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int)
         first = values.toDF("a", "of_a").join(pairs.select("a", "part").distinct(), "a")
         return pairs.join(values.toDF("b", "of_b"), "b").join(first, ["a", "part"])
 
-    shared = F.aggregate(F.zip_with("of_a", "of_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
-    near = (with_values(pairs, classes.select("id", "ranges")).where(shared >= F.col("needed"))
+    different = F.size("of_a") + F.size("of_b") - 2 * F.size(F.array_intersect("of_a", "of_b"))
+    near = (with_values(pairs, classes.select("id", "range")).where(different <= F.col("may_differ"))
             .select("a", "b", "part", "needed").checkpoint())
     sets = _sets(docs, near.select(F.explode(F.array("a", "b")).alias("id")), size)
     return with_values(near, sets).where(F.size(F.array_intersect("of_a", "of_b")) >= F.col("needed")).select("a", "b")
@@ -129,12 +129,14 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, similarity: int) -> D
     groups = runs.groupBy("run").agg(F.min(F.struct("at", "id", "n")).alias("hub"), F.count(F.lit(1)).alias("members"))
     grouped = runs.join(groups.where("members > 1"), "run").where("id <> hub.id").checkpoint()
 
+    pair_limits = (F.first(_needed(similarity)).alias("needed"),
+                   F.first(F.col("n_a") + F.col("n_b") - 2 * _needed(similarity)).alias("may_differ"))
     part = F.pmod(F.xxhash64("b"), F.ceil(F.col("members") / GROUP_TASK_ROWS))
     first = (grouped.select(F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"), F.col("hub.at").alias("at_a"),
                             F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), "members")
              .where(_possible(similarity)).groupBy("a", "b")
-             .agg(F.max("members").alias("members"), F.first(_needed(similarity)).alias("needed"))
-             .select("a", "b", "needed", part.alias("part")).checkpoint())
+             .agg(F.max("members").alias("members"), *pair_limits)
+             .select("a", "b", "needed", "may_differ", part.alias("part")).checkpoint())
     links = _verified(docs, first, classes, size).checkpoint()
     found = connected_components(links, "a", "b")
 
@@ -153,7 +155,7 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, similarity: int) -> D
     pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     pairs = (ones.join(others, ["run", "task"]).where((F.col("of_a") != F.col("of_b")) & _possible(similarity))
              .where("NOT outside OR a < b")      # two documents outside meet twice
-             .groupBy(*pair).agg(F.first(_needed(similarity)).alias("needed")))
+             .groupBy(*pair).agg(*pair_limits))
     untried = pairs.join(first.select(*pair), ["a", "b"], "left_anti").withColumn("part", F.lit(0))
     more = _verified(docs, untried, classes, size)
     return connected_components(links.union(more), "a", "b")
@@ -173,7 +175,7 @@ def join_similar(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = S
     prefixes = _prefixes(docs, size, similarity, run_frequencies(docs, size)).checkpoint()
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     classes = (prefixes.where(linkable).groupBy("digest")
-               .agg(F.min(F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "prefix", "ranges")).alias("m"),
+               .agg(F.min(F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "prefix", "range")).alias("m"),
                     F.count(F.lit(1)).alias("copies"))
                .select("digest", "copies", "m.*").checkpoint())
     groups = _links(docs, classes, size, similarity)
