@@ -25,8 +25,9 @@ from caseshare.domains import COUNT_COLUMNS
 from caseshare.operators.filters import census_slice as slice_rows
 from caseshare.operators.filters import pick_rows
 from caseshare.plans import cases as case_plans
-from caseshare.plans import (bounds, charts, compare, covariates, fit, gaps, maternal, outcomes, population,
-                             quality, rates, trend)
+from caseshare.plans import (all_levels, bounds, charts, compare, counties, covariates, fit, gaps, hidden_cells,
+                             late_cases, maternal, mix_periods, outcomes, population, published, quality, rate_ratios,
+                             rates, trend)
 from caseshare.session import new_output_path
 from caseshare.sources import covariates as covariate_sources
 from caseshare.sources.cases import CASE_COLUMNS, analysis_columns, read_cases, typed_cases, write_typed_cases
@@ -35,6 +36,7 @@ from caseshare.sources.delimited import write_table
 from caseshare.sources.tables import read_table
 from caseshare.sources.typed import schema_of
 from caseshare.streaming.counts import run_county_counts, run_national_comparison
+from caseshare.streaming.distinct import copies_by_month, run_distinct_cases, run_received_counts
 from caseshare.streaming.store import VersionedTable
 from caseshare.streaming.upsert import StateCountStore, run_state_upsert
 
@@ -117,6 +119,18 @@ def county_key_as_written(spark: SparkSession, base: str) -> DataFrame:
     return population.county_keys(load_census(spark, base))
 
 
+def census_cells_recovered(spark: SparkSession, base: str) -> DataFrame:
+    """Write the census with its suppressed cells filled where totals settle them, and return it.
+
+    Each group's share of the nation, which one hidden cell would void, is written beside it.
+    """
+    path = new_output_path(spark, "county_population_recovered")
+    hidden_cells.recover_cells(load_census(spark, base)).write.parquet(path)
+    recovered = spark.read.parquet(path)
+    hidden_cells.national_shares(recovered).write.parquet(new_output_path(spark, "national_census_shares"))
+    return recovered
+
+
 # Case side ---------------------------------------------------------------------------
 
 def known_adult_cases(spark: SparkSession, base: str) -> DataFrame:
@@ -425,6 +439,46 @@ def representation_bounds(spark: SparkSession, base: str) -> DataFrame:
     return bounds.representation_bounds(analysis_cases(spark, base), load_census(spark, base))
 
 
+# Over time and at every level ----------------------------------------------------------
+
+def representation_as_published(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of release, for nation and states: the comparison as it stood by then."""
+    return published.representation_as_published(analysis_cases(spark, base, ("release_ts",)), load_census(spark, base))
+
+
+def expected_late_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Per case month and group: cases reported, and expected once late reports are in."""
+    return late_cases.expected_late_cases(analysis_cases(spark, base, ("case_month", "release_ts")))
+
+
+def case_totals_all_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Cases and residents of nation, states and counties by sex, race and age, with every subtotal."""
+    return all_levels.case_totals_all_levels(analysis_cases(spark, base), load_census(spark, base))
+
+
+def steadied_county_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Per county and group: over-representation, small counties drawn towards their state."""
+    return counties.steadied_county_ratios(analysis_cases(spark, base), load_census(spark, base))
+
+
+def gap_decomposition(spark: SparkSession, base: str) -> DataFrame:
+    """Per group: how much of the national gap lies between counties and how much within them."""
+    return counties.gap_decomposition(analysis_cases(spark, base), load_census(spark, base))
+
+
+def adjusted_rate_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Case rates of each race and sex against White residents and men, local conditions held fixed."""
+    return rate_ratios.adjusted_rate_ratios(analysis_cases(spark, base), load_census(spark, base),
+                                            read_table(spark, base, "county_poverty"),
+                                            read_table(spark, base, "county_labor"),
+                                            read_table(spark, base, "county_education"))
+
+
+def case_mix_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Per state: when the mix of groups among cases changed, and the mix in between."""
+    return mix_periods.case_mix_periods(analysis_cases(spark, base, ("case_month",)))
+
+
 # Data quality ------------------------------------------------------------------------
 
 def geography_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -466,3 +520,14 @@ def state_case_counts_upsert(spark: SparkSession, base: str) -> DataFrame:
                              new_output_path(spark, "state_case_counts_checkpoint"))
     query.awaitTermination()
     return StateCountStore(spark, store_path).read()
+
+
+def case_feed_without_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Store the case files present without re-sent copies, and return how many there were per month."""
+    feed = f"{base.rstrip('/')}/case_reports.parquet"
+    table_path, counts_path = new_output_path(spark, "distinct_cases"), new_output_path(spark, "received_cases")
+    queries = [run_distinct_cases(spark, feed, table_path, new_output_path(spark, "distinct_cases_checkpoint")),
+               run_received_counts(spark, feed, counts_path, new_output_path(spark, "received_cases_checkpoint"))]
+    for query in queries:
+        query.awaitTermination()
+    return copies_by_month(VersionedTable(spark, counts_path).read(), spark.read.parquet(table_path))

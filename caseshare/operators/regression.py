@@ -59,3 +59,64 @@ def least_squares(df: DataFrame, outcome: str, covariates: Sequence[str], counte
                                     "coefficient": coefficient, "std_error": error})
 
     return moments.mapInPandas(solve, f"term string, `{counted_as}` bigint, coefficient double, std_error double")
+
+
+MOST_STEPS = 50
+STEP_DONE = 1e-9       # largest change of a coefficient, on the scale of its column, in the last step
+
+
+def _poisson_sums(batches: Iterator[pd.DataFrame], beta: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Of a partition: information matrix, score, log-likelihood and Pearson statistic, one after the other."""
+    k = len(beta)
+    total = np.zeros(k * k + k + 2)
+    for batch in batches:
+        values = batch.to_numpy(float)
+        y, exposure, x = values[:, 0], values[:, 1], values[:, 2:]
+        mean = exposure * np.exp(np.clip(x @ beta, -500, 500))
+        total += np.concatenate([((x * mean[:, None]).T @ x).ravel(), x.T @ (y - mean),
+                                 [(y * (x @ beta) - mean).sum(), ((y - mean) ** 2 / mean).sum()]])
+    yield pd.DataFrame({"sums": [total]})
+
+
+def poisson_regression(df: DataFrame, outcome: str, exposure: str, terms: Sequence[str]
+                       ) -> tuple[np.ndarray, np.ndarray] | None:
+    """Coefficients and standard errors of log E(outcome) = log exposure + intercept + terms.
+
+    Newton's method; every step is one pass that sends one row of sums per partition, so ``df``
+    should be stored. Standard errors are scaled by the Pearson statistic, as counts mostly
+    vary more than the model says. None without a unique finite maximum, or with no row to spare.
+    """
+    columns = [F.col(c).cast("double").alias(c) for c in (outcome, exposure, *terms)]
+    used = df.select(*columns[:2], F.lit(1.0).alias("intercept"), *columns[2:]).na.drop()
+    n, total, exposed, *squares = used.agg(F.count(F.lit(1)), F.sum(outcome), F.sum(exposure),
+                                           *[F.avg(F.col(t) ** 2) for t in terms]).first()
+    k = len(terms) + 1
+    if n <= k or not total:
+        return None
+
+    def sums(beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
+        parts = used.mapInPandas(lambda batches: _poisson_sums(batches, beta), "sums array<double>").collect()
+        whole = np.sum([r["sums"] for r in parts], axis=0)
+        return whole[:k * k].reshape(k, k), whole[k * k:-2], whole[-2], whole[-1]
+
+    scale = np.sqrt([1.0, *squares])
+    beta = np.zeros(k)
+    beta[0] = np.log(total / exposed)
+    information, score, likelihood, pearson = sums(beta)
+    for _ in range(MOST_STEPS):
+        size = np.sqrt(np.diag(information))
+        if not (size > 0).all():
+            return None
+        eigen = np.linalg.eigvalsh(information / np.outer(size, size))
+        if eigen[0] <= SINGULAR * eigen[-1]:
+            return None
+        inverse = np.linalg.inv(information / np.outer(size, size)) / np.outer(size, size)
+        step = inverse @ score
+        if (np.abs(step) * scale).max() < STEP_DONE:
+            return beta, np.sqrt(np.diag(inverse) * pearson / (n - k))
+        tried = sums(beta + step)
+        while not tried[2] >= likelihood - 1e-9 * abs(likelihood):      # overshot: go half as far
+            step = step / 2
+            tried = sums(beta + step)
+        beta, (information, score, likelihood, pearson) = beta + step, tried
+    return None

@@ -15,7 +15,8 @@ TOLERANT = {"county_fit_test": 1e-11, "state_fit_test": 1e-11, "county_fit_with_
             "county_independence_test_as_written": 1e-11, "disparity_correlations": 1e-9,
             "county_disparity_profile": 1e-9, "monthly_homogeneity_test": 1e-11,
             "state_monthly_homogeneity_test": 1e-11,
-            "county_fit_test_fdr": 1e-11}
+            "county_fit_test_fdr": 1e-11, "representation_as_published": 1e-9, "expected_late_cases": 1e-9,
+            "steadied_county_ratios": 1e-9, "gap_decomposition": 1e-9}
 
 
 @pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(jobs, n)))

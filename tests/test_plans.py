@@ -46,13 +46,15 @@ def test_cases_are_aggregated_before_the_census_join(spark, sf0001, name):
     assert any("HashAggregate" in line for line in between), plan
 
 
-STREAMING_JOBS = {"county_case_counts_stream", "national_representation_stream", "state_case_counts_upsert"}
+STREAMING_JOBS = {"county_case_counts_stream", "national_representation_stream", "state_case_counts_upsert",
+                  "case_feed_without_copies"}
 # Queries whose plans may end in one partition: a grand total (one partial row per task
 # reaches it), sums over one row per state, and row numbering (one row per partition reaches it).
 SINGLE_PARTITION_OK = {"national_representation", "national_chart_table", "census_national_totals",
                        "profile_export", "county_gap_summary", "state_gap_summary", "monthly_national_representation",
                        "monthly_homogeneity_test", "county_fit_test_fdr", "disparity_regression",
-                       "age_standardised_case_rates"}
+                       "age_standardised_case_rates", "representation_as_published", "expected_late_cases",
+                       "gap_decomposition"}
 
 
 def _batch_jobs():
