@@ -151,4 +151,4 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     lead = F.regexp_extract(docs["text"], rf"\A[{_GAPS}]*", 0)
     text = F.when(F.col("__cuts").isNull(), docs["text"]).otherwise(F.concat(lead, F.array_join(kept, "")))
     return (docs.join(runs, same, "left").withColumn("__words", F.when(F.col("__cuts").isNotNull(), words))
-            .select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns)))
+            .select(*(text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns)))

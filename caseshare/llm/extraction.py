@@ -27,11 +27,12 @@ from caseshare.llm.numbering import sampled
 
 TRAINING_PAGES = 2_000   # about so many pages that mark their article are learned from
 
+# A tag that isn't closed before the next one starts is text, so no part of a page is read twice.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[!?][^<>]*>"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
 _HINT = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -56,13 +57,17 @@ _NEVER_HINTED = _ARTICLE | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 def hints(name: str, attributes: str) -> tuple[bool, bool]:
     """Whether a whole class, id, role or label marks an element as beside the main text, and whether a part does.
 
-    Ids often repeat the words of a heading, so only whole ones count.
+    Ids often repeat the words of a heading, so only whole ones count. A paragraph is beside the
+    main text for a whole class alone.
     """
     if name in _NEVER_HINTED or not attributes.strip():
         return False, False
     whole = part = False
     for attribute, *values in _HINT.findall(attributes):
         value = "".join(values).lower()
+        if name == "p":
+            whole |= attribute.lower() == "class" and any(n in ASIDE_HINTS for n in value.split())
+            continue
         names = [value.strip()] if attribute.lower() == "aria-label" else value.split()
         whole |= any(n in ASIDE_HINTS for n in names)
         part |= attribute.lower() != "id" and any(w in ASIDE_HINTS for w in re.split(r"[^a-z]+", value))
@@ -76,6 +81,7 @@ def article_holders(tokens: list[re.Match[str]]) -> set[int]:
     its first h1; or they hold over nine tenths of the words.
     """
     stack: list[tuple[str, int, int]] = []
+    open_names: Counter[str] = Counter()
     spans: list[tuple[str, int, int, int]] = []      # name, first token, last token, words
     words = 0
     for i, token in enumerate(tokens):
@@ -83,16 +89,19 @@ def article_holders(tokens: list[re.Match[str]]) -> set[int]:
         if token["text"] is not None:
             words += len(token["text"].split())
         elif name and token["end"]:
-            if any(name == n for n, _, _ in stack):
+            if open_names[name]:
                 while True:
                     last, start, before = stack.pop()
+                    open_names[last] -= 1
                     spans.append((last, start, i, words - before))
                     if last == name:
                         break
         elif name and name not in VOID and not token["attributes"].endswith("/"):
             if name in BLOCKS and stack and stack[-1][0] == "p":
                 stack.pop()
+                open_names["p"] -= 1
             stack.append((name, i, words))
+            open_names[name] += 1
     spans += [(name, start, len(tokens), words - before) for name, start, before in stack]
     marks = [(n, -start) for name, start, _, n in spans if name in _ARTICLE] or [
         (0, -start) for name, start, _, _ in spans if name == "h1"]
@@ -108,6 +117,8 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
     of blocks close an open paragraph, and end tags everything opened since their start.
     """
     stack: list[str] = []
+    blocks = ["body"]            # the blocks among them
+    open_names: Counter[str] = Counter()
     aside = 0        # depth of the outermost element beside the main text, or 0
     hinted = 0       # the same for an element that may be beside it
     articles = 0
@@ -117,14 +128,16 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
         name = (token["name"] or "").lower()
         if token["text"] is not None:
             if not aside:
-                block = next((n for n in reversed(stack) if n in BLOCKS), "body")
-                yield "hinted" if hinted else "text", block, token["text"], False, articles > 0
+                yield "hinted" if hinted else "text", blocks[-1], token["text"], False, articles > 0
         elif not name:
             continue
         elif token["end"]:
-            if name in stack:
+            if open_names[name]:
                 while stack:
                     last = stack.pop()
+                    open_names[last] -= 1
+                    if last in BLOCKS:
+                        blocks.pop()
                     articles -= last in _ARTICLE
                     if last == name:
                         break
@@ -138,6 +151,8 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
         else:
             if name in BLOCKS and stack and stack[-1] == "p" and not aside:
                 stack.pop()
+                blocks.pop()
+                open_names["p"] -= 1
             if not aside:
                 beside = name in ASIDE or name == "header" and not articles
                 whole, part = (False, False) if beside else hints(name, token["attributes"])
@@ -154,6 +169,9 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
                     yield "tag", name, None, name in BLOCKS, articles > 0
             if name not in VOID and not token["attributes"].endswith("/"):
                 stack.append(name)
+                open_names[name] += 1
+                if name in BLOCKS:
+                    blocks.append(name)
                 articles += name in _ARTICLE
             elif aside == len(stack) + 1:
                 aside = 0
@@ -220,7 +238,7 @@ def fit_page_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) ->
     """
     bound_text_batches(pages.sparkSession)
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id", "html")
-    rate = training_pages / max(pages.count(), 1)
+    rate = training_pages / max(marked.count(), 1)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: Counter[tuple[str, str, bool]] = Counter()

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.llm.batches import bound_text_batches
+from caseshare.session import new_output_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]{2,}")
@@ -156,6 +157,12 @@ def judge(measured: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that are kept, with all their columns."""
-    whole = F.struct(*docs.columns).alias("document")
-    return judge(measure(docs, whole), threshold).where("kept").select("document.*")
+    """The documents that are kept, with all their columns.
+
+    They are stored with their measures first, as measuring a text costs far more than reading
+    it again. Counting the votes then reads the measures alone.
+    """
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+    path = new_output_path(docs.sparkSession, "measured")
+    measure(docs, whole).write.parquet(path)
+    return judge(docs.sparkSession.read.parquet(path), threshold).where("kept").select("document.*")

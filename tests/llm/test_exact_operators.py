@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -253,26 +254,59 @@ def test_stored_order_is_kept_in_every_group(spark, tmp_path):
     assert {r.n for r in loose.collect()} == {0, 1}
 
 
-@pytest.mark.parametrize("weights", [[1], [5, 3, 2], [90, 5, 3, 1, 1], [1] * 30, [0.001, 7, 13]])
-def test_schedule_stays_within_one_block_of_the_weights(weights):
-    shares = mixing.whole_shares(weights, 100)
-    slots, seen = mixing.schedule(shares), [0] * len(shares)
-    for t, i in enumerate(slots, 1):
-        seen[i] += 1
-        assert all(abs(n - t * s / sum(shares)) < 1 for n, s in zip(seen, shares))
-    assert seen == shares
+def test_schedule_keeps_every_source_within_a_block_of_its_exact_weight():
+    rng = random.Random(8)
+    uneven = [150.0] + [rng.random() + 0.01 for _ in range(299)]
+    for weights, sizes in [(uneven, [20_000] + [60] * 299), ([50.0] + [1.0] * 99, [9000] + [200] * 99), ([1.0], [5]),
+                           ([2 / 3, 1 / 3], [40, 9]), ([0.1] * 7, [3] * 7)]:
+        slots, seen, total = mixing.schedule(sizes, weights), [0] * len(sizes), sum(weights)
+        running = True
+        for t, i in enumerate(slots, 1):
+            seen[i] += 1
+            if running:
+                assert all(abs(n - t * w / total) < 1 + 1e-6 for n, w in zip(seen, weights))
+                running = seen[i] < sizes[i]
+        assert seen == sizes
+
+
+def test_sources_that_have_run_out_leave_the_others_their_proportions():
+    slots = mixing.schedule([10, 200, 100, 5, 0], [5, 2, 1, 0, 3])
+    assert slots[-5:] == [3] * 5
+    later = Counter(slots[40:240])
+    assert abs(later[1] - 2 * later[2]) <= 3 and not later[0]
+
+
+def test_many_sources_mix_at_the_weights_given(spark):
+    """300 sources, one with a third of the rows: each is within a block of its weight until one runs out."""
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'big', concat('s', id % 299)) AS source")
+    weights = {r.source: r.weight for r in mixing.tempered_weights(docs, 0.9).collect()}
+    rows = mixing.interleave(docs, mixing.tempered_weights(docs, 0.9), block_rows=4).orderBy("position").collect()
+    left, seen, total = Counter(r.source for r in rows), Counter(), sum(weights.values())
+    assert len(rows) == len({r.position for r in rows}) == 12_000 and len(weights) == 300
+    slot = [r.position // 4 for r in rows]
+    for i, r in enumerate(rows):
+        seen[r.source] += 1
+        if i + 1 == len(rows) or slot[i + 1] != slot[i]:
+            assert all(abs(seen[s] / 4 - (slot[i] + 1) * w / total) < 1 + 1e-6 for s, w in weights.items())
+            if any(seen[s] > left[s] - 4 for s in weights):
+                break
+    assert i > 3000
 
 
 def test_mixed_order_keeps_every_row_at_its_weight(spark):
     docs = spark.createDataFrame([(i, "big" if i % 4 else "small", "x") for i in range(2000)] + [(7, None, None)] * 3,
-                                 "doc_id int, source string, position string")
-    rows = mixing.interleave(docs.select("doc_id", "source"), {"big": 1, "small": 1}, block_rows=5).collect()
-    assert len(rows) == 2003 == len({r.position for r in rows})
-    first = Counter(r.source for r in sorted(rows, key=lambda r: r.position)[:800])
-    assert abs(first["big"] - first["small"]) <= 10
+                                 "doc_id int, source string, `a.b` string")
+    even = spark.createDataFrame([("big", 1), ("small", 1)], "source string, weight int")
+    for most_blocks in (mixing.MOST_BLOCKS, 100):
+        rows = mixing.interleave(docs.select("doc_id", "source"), even, 5, most_blocks).collect()
+        assert len(rows) == 2003 == len({r.position for r in rows})
+        first = Counter(r.source for r in sorted(rows, key=lambda r: r.position)[:800])
+        assert abs(first["big"] - first["small"]) <= 42
     ordered = mixing.in_mixed_order(docs, mixing.tempered_weights(docs))
     assert ordered.columns == docs.columns and ordered.count() == 2003
     assert mixing.in_mixed_order(docs.limit(0), mixing.tempered_weights(docs.limit(0))).count() == 0
+    with pytest.raises(ValueError, match="position"):
+        mixing.interleave(docs.withColumn("Position", F.lit(1)), even)
 
 
 def test_repeated_words_match_brute_force():
@@ -322,3 +356,19 @@ def test_hints_do_not_drop_the_article_or_its_headings():
     assert extraction.extract_text(f"<body><div>{body}</div>{comments}</body>", weights) == want
     assert extraction.extract_text(f'<p>{words}<section id="social-policy"><h2>Policy</h2>{words}</section>', weights
                                    ) == f"{words.strip()}\nPolicy\n{words.strip()}"
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<span>" * 150_000 + "deep", "<b>x" * 100_000 + "</i></u>" * 60_000,
+                                  "<!x" * 300_000, "<form>" + "<div class='a-share'>x" * 40_000])
+def test_malformed_pages_take_time_in_proportion(page):
+    """About a megabyte each; time that grew with the square of the length would be hours."""
+    started = time.monotonic()
+    extraction.extract_text(page, extraction.PageWeights({}))
+    assert time.monotonic() - started < 30
+
+
+def test_paragraphs_named_like_something_else_stay():
+    weights = extraction.PageWeights({})
+    said = " ".join(WORDS[:30])
+    page = f"<article><p>{said}</p><p id='share'>{said}</p><p class='share-price'>The price is up</p></article>"
+    assert extraction.extract_text(page, weights) == f"{said}\n{said}\nThe price is up"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from caseshare.llm import decontamination, mixing
 from caseshare.sources.tables import read_table
@@ -43,3 +45,15 @@ def test_stages_take_a_table_without_rows(spark, odd):
     docs = read_table(spark, odd, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_unusual_columns_keep_their_values_and_clashing_ones_are_refused(spark, odd, tmp_path):
+    docs = read_table(spark, odd, "documents").selectExpr("*", "doc_id * 2 AS `a.b`", "doc_id + 1 AS position", "'b' AS block")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    read_table(spark, odd, "benchmark").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert rows and all((r["a.b"], r.position, r.block) == (2 * r.doc_id, r.doc_id + 1, "b") for r in rows)
+    taken = str(tmp_path / "taken")
+    docs.withColumn("Slot", docs.doc_id).write.parquet(f"{taken}/documents.parquet")
+    with pytest.raises(ValueError, match="slot"):
+        corpus_pipeline.run(spark, taken)
