@@ -56,6 +56,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     costs more than the stage at hand.
     """
     docs = read_table(spark, sf_dir, "documents")
+    taken = {"shard", "slot"} & {c.lower() for c in docs.columns}
+    if taken:
+        raise ValueError(f"the documents already have columns named {sorted(taken)}, which the last stage adds")
     for name, stage in STAGES:
         path = new_output_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
