@@ -7,7 +7,9 @@ article themselves. Menus, adverts, forms, reader comments and the like are told
 elements' names, whole classes and roles; they score negative as a whole and are left out
 even inside the run. A class that only has such a word in it, as in comment-list, lowers the
 score of the words inside. Headings and elements around the article are never left out for
-their classes.
+their classes. Words of links score apart from others, so that lists of links outside the
+articles don't speak against the lists in them. A run inside an article element stands for
+the whole of it, closing lists and tables included, and no run ends within a line.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,6 +46,8 @@ BLOCKS = frozenset(
     "td tfoot th thead tr ul".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that make up lists and tables.
+LISTS = frozenset("caption dd dl dt li ol table tbody td tfoot th thead tr ul".split())
 # Elements that never hold main text.
 ASIDE = frozenset("nav footer aside form menu button select dialog head".split())
 # Words in a class, id or role that mark an element as something beside the main text.
@@ -109,12 +114,23 @@ def article_holders(tokens: list[re.Match[str]]) -> set[int]:
     return {start for _, start, stop, n in spans if 2 * n > words and start <= mark < stop or 10 * n > 9 * words}
 
 
-def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
-    """The page in order: kind (text, hinted, tag or aside), element, text, new line, in the article.
+class Part(NamedTuple):
+    """A piece of text, a tag, or a whole element beside the main text."""
 
-    An element beside the main text comes as one part, its contents left out; hinted is text
-    in an element that may be one. Start tags
-    of blocks close an open paragraph, and end tags everything opened since their start.
+    kind: str            # text, linked (text of a link), hinted (text maybe beside the main text), tag or aside
+    element: str         # the tag, or the block around the text
+    text: str | None
+    new_line: bool
+    inside: bool         # in an article or main element
+    depth: int           # number of elements around it
+    article: int         # depth of the contents of the closest article element, or 0
+
+
+def page_parts(page: str) -> Iterator[Part]:
+    """The parts of a page in order.
+
+    An element beside the main text comes as one part, its contents left out. Start tags of
+    blocks close an open paragraph, and end tags everything opened since their start.
     """
     stack: list[str] = []
     blocks = ["body"]            # the blocks among them
@@ -122,13 +138,15 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
     aside = 0        # depth of the outermost element beside the main text, or 0
     hinted = 0       # the same for an element that may be beside it
     articles = 0
+    within = [0]     # depths of the contents of open article elements
     tokens = list(_TOKEN.finditer(page))
     holders: set[int] | None = None
     for i, token in enumerate(tokens):
         name = (token["name"] or "").lower()
         if token["text"] is not None:
             if not aside:
-                yield "hinted" if hinted else "text", blocks[-1], token["text"], False, articles > 0
+                kind = "hinted" if hinted else "linked" if open_names["a"] else "text"
+                yield Part(kind, blocks[-1], token["text"], False, articles > 0, len(stack), within[-1])
         elif not name:
             continue
         elif token["end"]:
@@ -139,6 +157,8 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
                     if last in BLOCKS:
                         blocks.pop()
                     articles -= last in _ARTICLE
+                    if last == "article":
+                        within.pop()
                     if last == name:
                         break
                 if hinted > len(stack):
@@ -147,7 +167,7 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
                     aside = 0
                     continue
             if not aside:
-                yield "tag", name, None, name in BLOCKS, articles > 0
+                yield Part("tag", name, None, name in BLOCKS, articles > 0, len(stack), within[-1])
         else:
             if name in BLOCKS and stack and stack[-1] == "p" and not aside:
                 stack.pop()
@@ -164,15 +184,17 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
                     hinted = len(stack) + 1
                 if beside or whole:
                     aside = len(stack) + 1
-                    yield "aside", name, None, True, articles > 0
+                    yield Part("aside", name, None, True, articles > 0, len(stack), within[-1])
                 else:
-                    yield "tag", name, None, name in BLOCKS, articles > 0
+                    yield Part("tag", name, None, name in BLOCKS, articles > 0, len(stack), within[-1])
             if name not in VOID and not token["attributes"].endswith("/"):
                 stack.append(name)
                 open_names[name] += 1
                 if name in BLOCKS:
                     blocks.append(name)
                 articles += name in _ARTICLE
+                if name == "article":
+                    within.append(len(stack))
             elif aside == len(stack) + 1:
                 aside = 0
 
@@ -180,8 +202,8 @@ def page_parts(page: str) -> Iterator[tuple[str, str, str | None, bool, bool]]:
 def count_parts(page: str) -> Counter[tuple[str, str, bool]]:
     """How many words and tags of each kind and element lie inside and outside the article."""
     counts: Counter[tuple[str, str, bool]] = Counter()
-    for kind, element, text, _, inside in page_parts(page):
-        counts[kind, element, inside] += len(text.split()) if text else 1
+    for part in page_parts(page):
+        counts[part.kind, part.element, part.inside] += len(part.text.split()) if part.text else 1
     return counts
 
 
@@ -196,36 +218,80 @@ class PageWeights:
     def score(self, kind: str, element: str, words: int) -> float:
         """Score of a tag, or of so many words.
 
-        Words outside any known kind of element count 1. Hinted words count -0.5 unless learned
-        otherwise, and 0.5 at most. Tags never score above zero.
+        Words outside any known kind of element count 1, and linked ones as others do there
+        unless learned otherwise. Hinted words count -0.5 unless learned otherwise, and 0.5 at
+        most. Tags never score above zero.
         """
         if kind == "hinted":
             return words * max(-1.0, min(0.5, self.odds.get((kind, element), -0.5)))
-        if kind == "text":
-            return words * max(-1.0, min(1.0, self.odds.get((kind, element), 1.0)))
+        if kind in ("text", "linked"):
+            plain = self.odds.get(("text", element), 1.0)
+            return words * max(-1.0, min(1.0, self.odds.get((kind, element), plain)))
         return -0.5 if kind == "aside" else max(-1.0, min(-0.05, self.odds.get((kind, element), -0.05)))
 
 
+def best_run(scores: list[float]) -> tuple[int, int]:
+    """Start and stop of the run with the largest sum, the first and shortest of equals; (0, 0) if none is positive."""
+    best, found, run, start = 0.0, (0, 0), 0.0, 0
+    for i, score in enumerate(scores):
+        run += score
+        if run > best:
+            best, found = run, (start, i + 1)
+        elif run < 0:
+            run, start = 0.0, i + 1
+    return found
+
+
+def after_lists(parts: list[Part], stop: int) -> int:
+    """Where the lists and tables end that follow at once; ``stop`` itself if they are links for the most part."""
+    last, words = stop, Counter()
+    while last < len(parts):
+        part = parts[last]
+        n = len((part.text or "").split())
+        if part.element not in LISTS and (n or part.new_line):
+            break
+        words[part.kind] += n
+        last += 1
+    return last if words["text"] > words["linked"] + words["hinted"] else stop
+
+
+def whole_run(parts: list[Part], start: int, stop: int) -> list[Part]:
+    """The parts of a run, widened to whole lines, its closing lists and the article element that holds all of it.
+
+    What was added to fill up the article leaves out text that may be beside it.
+    """
+    while start and not parts[start - 1].new_line:
+        start -= 1
+    while stop < len(parts) and not parts[stop].new_line:
+        stop += 1
+    if stop < len(parts) and parts[stop].element == "p":     # the end of the last paragraph
+        stop += 1
+    stop = after_lists(parts, stop)
+    article = min(part.article for part in parts[start:stop])
+    first, last = start, stop
+    if article and all(part.depth >= article for part in parts[start:stop]):
+        while first and parts[first - 1].depth >= article:
+            first -= 1
+        while last < len(parts) and parts[last].depth >= article:
+            last += 1
+    return ([part for part in parts[first:start] if part.kind != "hinted"] + parts[start:stop]
+            + [part for part in parts[stop:last] if part.kind != "hinted"])
+
+
 def extract_text(page: str | None, weights: PageWeights) -> str:
     """The main text: one line per block, white space within it reduced to single spaces.
 
     Null and empty pages, and pages without a positive run, give an empty text.
     """
     parts = list(page_parts(page or ""))
-    best, best_run, run, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, element, text, _, _) in enumerate(parts):
-        run += weights.score(kind, element, len(text.split()) if text else 0)
-        if run > best:
-            best, best_run = run, (start, i + 1)
-        elif run < 0:
-            run, start = 0.0, i + 1
+    start, stop = best_run([weights.score(p.kind, p.element, len(p.text.split()) if p.text else 0) for p in parts])
     lines: list[list[str]] = [[]]
-    for kind, element, text, new_line, _ in parts[slice(*best_run)]:
-        if new_line:
+    for part in whole_run(parts, start, stop) if stop else []:
+        if part.new_line:
             lines.append([])
-        elif text:
-            lines[-1].append(html.unescape(text))
-        elif element == "br":
+        elif part.text:
+            lines[-1].append(html.unescape(part.text))
+        elif part.element == "br":
             lines[-1].append(" ")
     return "\n".join(filter(None, (" ".join("".join(line).split()) for line in lines)))
 

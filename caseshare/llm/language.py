@@ -13,38 +13,70 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.llm.batches import bound_text_batches
 
-# Language families by ISO 639-1 code. A language that is missing is a family of its own.
-FAMILIES = {
-    "en": "germanic", "de": "germanic", "nl": "germanic", "sv": "germanic", "da": "germanic", "no": "germanic",
-    "fr": "romance", "es": "romance", "it": "romance", "pt": "romance", "ro": "romance", "ca": "romance",
-    "ru": "slavic", "pl": "slavic", "cs": "slavic", "uk": "slavic", "bg": "slavic", "sk": "slavic",
-}
+# Language families and their languages by ISO 639 code.
+FAMILIES = {language: family for family, languages in {
+    "germanic": "af da de en fy is lb nl nn no sv yi",
+    "romance": "ca es fr gl it la oc pt ro",
+    "slavic": "be bg bs cs hr mk pl ru sk sl sr uk",
+    "baltic": "lt lv",
+    "celtic": "br cy ga gd",
+    "greek": "el",
+    "albanian": "sq",
+    "armenian": "hy",
+    "iranian": "ckb fa ku ps tg",
+    "indic": "as bn gu hi mr ne or pa sa sd si ur",
+    "dravidian": "kn ml ta te",
+    "uralic": "et fi hu",
+    "turkic": "az ba kk ky tk tr tt ug uz",
+    "mongolic": "mn",
+    "kartvelian": "ka",
+    "basque": "eu",
+    "semitic": "am ar he mt",
+    "austronesian": "ceb id jv mg ms su tl",
+    "bantu": "rw sn st sw xh zu",
+    "mainland southeast asian": "km lo my th vi",
+    "east asian": "bo ja ko zh",
+}.items() for language in languages.split()}
+UNLISTED = 8                 # languages of no listed family that share one, in order of their codes
 TRAINING_DOCUMENTS = 1_000   # about so many documents of each language are learned from
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _BITS = 15                   # features are hashed to 2 ** _BITS weights
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SCALE = 10.0                # brings a text's feature shares near unit length
+_PIECE = 1 << 18             # characters of a text hashed at once
+_FAMILY_EXAMPLES = 2         # languages' worth of documents that stand for a family
 
 
-def text_features(words: list[str]) -> np.ndarray:
-    """Hashed runs of 1 to 4 characters of the words, joined by spaces."""
-    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+def letters(text: str | None) -> list[str]:
+    """The lower-case words of a text; none if it has no letter but, say, fractions or numerals."""
+    words = _WORD.findall((text or "").lower())
+    return words if any(c.isalpha() for word in words for c in word) else []
+
+
+def text_features(text: str, own: int) -> np.ndarray:
+    """Hashed runs of 1 to 4 characters that start among the first ``own``."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     runs, found = np.zeros(len(codes), np.uint64), []
     for size in range(1, min(4, len(codes)) + 1):
         runs = runs[:len(codes) - size + 1] * _MULTIPLIER + codes[size - 1:] + np.uint64(size)
-        found.append((runs * _MULTIPLIER) >> np.uint64(64 - _BITS))
+        found.append((runs[:own] * _MULTIPLIER) >> np.uint64(64 - _BITS))
     return np.concatenate(found).astype(np.int64)
 
 
-def text_shares(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """A text's distinct features and their scaled shares."""
-    counts = np.bincount(text_features(_WORD.findall((text or "").lower())), minlength=1 << _BITS)
+def text_shares(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of words joined by spaces, and their scaled shares.
+
+    Long texts are hashed piece by piece, so that they need little more memory than their words.
+    """
+    text, counts = f" {' '.join(words)} ", np.zeros(1 << _BITS, np.int64)
+    for start in range(0, len(text), _PIECE):
+        counts += np.bincount(text_features(text[start:start + _PIECE + 3], _PIECE), minlength=1 << _BITS)
     used = np.flatnonzero(counts)
     return used, counts[used] * (_SCALE / counts.sum())
 
@@ -71,21 +103,28 @@ def train_svm(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int =
 
 
 class LanguageModel:
-    """The classifiers: between families, and between the languages of each family."""
+    """The classifiers: between families, and between the languages of each family.
+
+    Languages without a listed family share families of ``UNLISTED``, so that a hundred
+    languages need hundreds of classifiers, of 128 KB each, and not thousands.
+    """
 
     def __init__(self, languages: list[str], families: Mapping[str, str]):
         self.members: dict[str, list[str]] = {}
+        unlisted = sorted(set(languages) - set(families))
+        shared = {language: f"unlisted {i // UNLISTED}" for i, language in enumerate(unlisted)}
         for language in sorted(languages):
-            self.members.setdefault(families.get(language, language), []).append(language)
+            self.members.setdefault(families.get(language) or shared[language], []).append(language)
         self.contests = [("", *pair) for pair in combinations(sorted(self.members), 2)]
         for family in sorted(self.members):
             self.contests += [(family, *pair) for pair in combinations(self.members[family], 2)]
-        self.weights = np.zeros((len(self.contests), (1 << _BITS) + 1))
+        self.weights = np.zeros((len(self.contests), (1 << _BITS) + 1), np.float32)
 
-    def sides(self, language: str) -> list[tuple[int, int]]:
-        """(contest, label) of the contests in which a text of this language is an example."""
+    def sides(self, language: str) -> list[tuple[int, int, float]]:
+        """(contest, label, share of its texts) of the contests in which texts of this language are examples."""
         family = next(f for f, m in self.members.items() if language in m)
-        return [(k, 1 if name == a else -1) for k, (level, a, b) in enumerate(self.contests)
+        part = min(1.0, _FAMILY_EXAMPLES / len(self.members[family]))
+        return [(k, 1 if name == a else -1, 1.0 if level else part) for k, (level, a, b) in enumerate(self.contests)
                 if (name := language if level else family) in (a, b) and level in ("", family)]
 
     def winner(self, margins: np.ndarray) -> tuple[str, float]:
@@ -119,25 +158,27 @@ def fit_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
     if not model.contests:
         return model
     spark = docs.sparkSession
-    sides = spark.createDataFrame([(lang, k, side) for lang in counts for k, side in model.sides(lang)],
-                                  "lang string, contest int, side int")
+    sides = spark.createDataFrame([(lang, *side) for lang in counts for side in model.sides(lang)],
+                                  "lang string, contest int, side int, part double")
     rates = F.map_from_arrays(*(F.array(*map(F.lit, x)) for x in
                                 (list(counts), [min(1.0, documents / n) for n in counts.values()])))
 
     @F.pandas_udf("features array<int>, shares array<double>")
     def shares(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_shares(t) for t in texts], columns=["features", "shares"])
+        return pd.DataFrame([text_shares(letters(t)) for t in texts], columns=["features", "shares"])
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
         weights = train_svm(list(zip(rows["features"], rows["shares"], rows["side"])))
-        return pd.DataFrame({"contest": rows["contest"].iloc[:1], "weights": [weights]})
+        return pd.DataFrame({"contest": rows["contest"].iloc[:1], "weights": [weights.astype(np.float32).tobytes()]})
+
+    def chance(*of: str | Column) -> Column:
+        return F.pmod(F.xxhash64(*of), F.lit(1 << 30)) / (1 << 30)
 
-    chance = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = known.where(chance < rates[F.col("lang")]).select("doc_id", "lang", shares("text").alias("s"))
-    examples = sample.join(F.broadcast(sides), "lang").select("doc_id", "contest", "side", "s.*")
-    for row in examples.groupBy("contest").applyInPandas(learn, "contest int, weights array<double>").collect():
-        model.weights[row["contest"]] = row["weights"]
+    sample = known.where(chance(F.lit("language"), "doc_id") < rates[F.col("lang")]).select("doc_id", "lang", shares("text").alias("s"))
+    examples = sample.join(F.broadcast(sides), "lang").where(chance("contest", "doc_id") < F.col("part")).select("doc_id", "contest", "side", "s.*")
+    for row in examples.groupBy("contest").applyInPandas(learn, "contest int, weights binary").collect():
+        model.weights[row["contest"]] = np.frombuffer(row["weights"], np.float32)
     return model
 
 
@@ -152,12 +193,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         weights, constant = model.weights[:, :-1], model.weights[:, -1]
         found = []
         for text in texts:
-            words = _WORD.findall((text or "").lower())
+            words = letters(text)
             if not words or not model.members:
                 found.append((UNKNOWN, 0.0))
                 continue
-            features = text_features(words)
-            margins = weights[:, features].sum(axis=1) * (_SCALE / len(features)) + constant
+            features, shares = text_shares(words)
+            margins = weights[:, features] @ shares.astype(np.float32) + constant
             found.append(model.winner(margins))
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 

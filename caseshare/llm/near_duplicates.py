@@ -38,6 +38,7 @@ PAIRED_BUCKET = 64           # members up to which a bucket is compared pair by
 BLOCK_SHINGLES = 200_000     # shingles in a block of a larger bucket
 BROADCAST_IDS = 2_000_000    # row keys, of 8 bytes, up to which they are broadcast
 HUB_PARTNERS = 1_000         # documents compared with the same first document in one task
+EQUAL_PARTS = 256            # parts into which the rows of equal texts are dealt
 
 
 def band_count(similarity: int) -> int:
@@ -218,7 +219,10 @@ def _judged(docs: DataFrame, size: int, similarity: int) -> DataFrame:
     linked = groups.join(firsts, F.col("component") == F.col("__of")).select("node", "first")
     found = (classes.join(linked, classes["id"] == linked["node"], "left")
              .select(F.col("id").alias("__id"), F.coalesce("first", first).alias("first")))
-    return (prints.join(found, prints["id"] == found["__id"], "left")
+    # A text may be copied in a third of all rows, which then learn their group in several tasks.
+    part = F.pmod(F.xxhash64("place"), F.lit(EQUAL_PARTS))
+    parts = prints.where("id IS NOT NULL").select(F.col("id").alias("__id"), part.alias("__part")).distinct()
+    return (prints.join(parts.join(found, "__id"), (prints["id"] == F.col("__id")) & (part == F.col("__part")), "left")
             .select("doc_id", "row", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
                     (F.col("doc_id").isNull() | F.coalesce(F.col("place") == F.col("first.place"), F.lit(True))
                      ).alias("kept")))

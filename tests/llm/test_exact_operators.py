@@ -372,3 +372,37 @@ def test_paragraphs_named_like_something_else_stay():
     said = " ".join(WORDS[:30])
     page = f"<article><p>{said}</p><p id='share'>{said}</p><p class='share-price'>The price is up</p></article>"
     assert extraction.extract_text(page, weights) == f"{said}\n{said}\nThe price is up"
+
+
+def test_best_run_matches_brute_force():
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [rng.choice([-3, -1, -0.5, 0, 1, 2]) for _ in range(rng.randrange(12))]
+        start, stop = extraction.best_run(scores)
+        most = max((sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)), default=0)
+        assert sum(scores[start:stop]) == max(most, 0)
+
+
+def test_closing_lists_and_tables_stay_where_menus_are_plain_lists(spark):
+    said = " ".join(WORDS[:40])
+    links = "<div><ul>" + "<li><a href='/'>Other page here</a></li>" * 30 + "</ul></div>"
+    table = "<div><table><tr><td>Plain figures beside the article</td></tr></table></div>"
+    training = [(i, "u", f"<body>{links}{table}<article><h1>Title</h1><p>{said}</p></article>{links}</body>")
+                for i in range(20)]
+    weights = extraction.fit_page_weights(spark.createDataFrame(training, "page_id int, url string, html string"))
+    assert weights.score("linked", "li", 1) < 0 < weights.score("text", "li", 1)
+    closing = "<ul><li>First of the points made</li><li>Second one</li></ul>"
+    want = f"{said}\nFirst of the points made\nSecond one"
+    assert extraction.extract_text(f"<body>{links}<div><p>{said}</p>{closing}</div>{links}</body>", weights) == want
+    assert extraction.extract_text(f"<body><div><p>{said}</p>{links}</div></body>", weights) == said
+    figures = "<table><tr><td>One</td><td>Two</td></tr></table>"
+    hinted = '<div class="comment-list"><p>A reader disagrees</p></div>'
+    page = f"<body>{links}<article>{figures}<p>{said}</p>{closing}{figures}{hinted}</article>{table}{links}</body>"
+    assert extraction.extract_text(page, weights) == f"One\nTwo\n{want}\nOne\nTwo"
+
+
+def test_equal_texts_are_dealt_over_several_tasks(spark):
+    docs = table(spark, ["the same five or more words"] * 2000 + ["other words that nobody else has written"])
+    got = near_duplicates.near_duplicates(docs)
+    assert {(r.component_id, r["count"]) for r in got.groupBy("component_id").count().collect()} == {(0, 2000), (2000, 1)}
+    assert got.where("kept").count() == 2

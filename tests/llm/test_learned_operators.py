@@ -56,6 +56,31 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in none} == {"und"}
 
 
+def test_characters_that_are_no_letters_have_no_language(spark):
+    assert [bool(language.letters(t)) for t in ("½", "² Ⅷ", "x²", "語", None)] == [False, False, True, True, False]
+
+
+def test_pieces_of_a_long_text_count_as_the_whole(monkeypatch):
+    words = [random.Random(i).choice(["ein", "Wörter", "und", "a", "語"]) for i in range(200)]
+    whole = language.text_shares(words)
+    monkeypatch.setattr(language, "_PIECE", 7)
+    pieces = language.text_shares(words)
+    assert (whole[0] == pieces[0]).all() and (whole[1] == pieces[1]).all()
+
+
+def test_a_hundred_unlisted_languages_are_told_apart(spark):
+    """Each made-up language has words of its own letters."""
+    rng = random.Random(9)
+    names = [f"x{i:02}" for i in range(100)]
+    spoken = {n: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(12)] for n in names}
+    rows = [(i, " ".join(rng.choices(spoken[n], k=40)), n) for i, n in enumerate(names * 12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    model = language.fit_languages(docs.where("doc_id < 1000"))
+    assert len(model.contests) < 500 and model.weights.nbytes < 64 << 20
+    held_out = language.identify_languages(docs.where("doc_id >= 1000"), model).collect()
+    assert sum(r.lang_pred == names[r.doc_id % 100] for r in held_out) >= 0.9 * len(held_out)
+
+
 def test_toxicity_of_held_out_documents(spark):
     rng = random.Random(6)
     calm, rude = [f"word{i}" for i in range(300)], ["blockhead", "nitwit", "dimwits", "dimwitted"]
