@@ -26,8 +26,8 @@ from caseshare.operators.filters import census_slice as slice_rows
 from caseshare.operators.filters import pick_rows
 from caseshare.plans import cases as case_plans
 from caseshare.plans import (all_levels, bounds, charts, compare, counties, covariates, fit, gaps, hidden_cells,
-                             late_cases, maternal, mix_periods, outcomes, population, published, quality, rate_ratios,
-                             rates, trend)
+                             late_cases, maternal, mix_periods, outcomes, population, publishable, published, quality,
+                             rate_ratios, rates, trend)
 from caseshare.session import new_output_path
 from caseshare.sources import covariates as covariate_sources
 from caseshare.sources.cases import CASE_COLUMNS, analysis_columns, read_cases, typed_cases, write_typed_cases
@@ -456,6 +456,11 @@ def case_totals_all_levels(spark: SparkSession, base: str) -> DataFrame:
     return all_levels.case_totals_all_levels(analysis_cases(spark, base), load_census(spark, base))
 
 
+def publishable_case_counts(spark: SparkSession, base: str) -> DataFrame:
+    """County and state case counts with small ones hidden, so that the sums don't reveal them."""
+    return publishable.publishable_case_counts(analysis_cases(spark, base), load_census(spark, base))
+
+
 def steadied_county_ratios(spark: SparkSession, base: str) -> DataFrame:
     """Per county and group: over-representation, small counties drawn towards their state."""
     return counties.steadied_county_ratios(analysis_cases(spark, base), load_census(spark, base))
