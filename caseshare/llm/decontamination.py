@@ -9,6 +9,7 @@ items are reported per document. :func:`remove_documents` then drops the documen
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from caseshare.session import shared_folder
 WINDOW = 10
 # Distinct benchmark windows up to which they are broadcast: about 100 bytes each.
 BROADCAST_WINDOWS = 300_000
+# Hashes of more windows that are broadcast for one scan of the documents: about 40 bytes each.
+BROADCAST_HASHES = 4_000_000
 
 # Digits, lower-case ASCII letters and every character beyond ASCII make up words.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -57,13 +60,13 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                  broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
+                  broadcast_windows: int = BROADCAST_WINDOWS, broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:
     """Every occurrence of an item window: doc_id, text_hash, start, length, words.
 
     ``start`` counts the document's words from 1. ``text_hash`` tells apart rows that
-    share a doc_id. Up to ``broadcast_windows`` distinct windows are broadcast, so
-    documents are scanned where they lie. Of more, only hashes and places are shuffled, and
-    the hits are then verified in their texts.
+    share a doc_id. Documents are scanned where they lie: up to ``broadcast_windows`` distinct
+    windows are broadcast whole. Of more, the hashes are, in as many scans as it takes at
+    ``broadcast_hashes`` each, and only places with a known hash are shuffled, to be verified.
     """
     wanted = item_windows(benchmark, window).select("length", "words").distinct()
     lengths = {r["length"]: r["n"] for r in wanted.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -74,15 +77,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     by_length = F.explode(F.array(*(F.struct(F.lit(n).alias("length"), _window_hashes(F.col("hashes"), n).alias("at"))
                                     for n in sorted(lengths) or [window])))
     here = F.slice("all", F.col("place") + 1, F.col("__length"))
-    if sum(lengths.values()) <= broadcast_windows:
+    windows = sum(lengths.values())
+    if windows <= broadcast_windows:
         scanned = (hashed.select("doc_id", "text_hash", "all", by_length.alias("w"))
                    .select("doc_id", "text_hash", "all", F.posexplode("w.at").alias("place", "hash")))
         found = scanned.join(F.broadcast(wanted), (F.col("hash") == F.col("__hash")) & (here == F.col("__words")))
     else:
         scanned = (hashed.select("text_hash", by_length.alias("w"))
                    .select("text_hash", F.posexplode("w.at").alias("place", "hash")))
-        hits = (scanned.join(wanted, F.col("hash") == F.col("__hash"))
-                .select(F.col("text_hash").alias("__text"), "place", "__length", "__words").distinct())
+        scans = -(-windows // broadcast_hashes)
+        known = [wanted.where(F.pmod("__hash", F.lit(scans)) == scan).select(F.col("__hash").alias("known")).distinct()
+                 for scan in range(scans)]
+        likely = reduce(DataFrame.union, [
+            scanned.join(F.broadcast(some), F.col("hash") == F.col("known"), "left_semi") for some in known])
+        hits = (likely.distinct().join(wanted, F.col("hash") == F.col("__hash"))
+                .select(F.col("text_hash").alias("__text"), "place", "__length", "__words"))
         found = read.join(hits, (F.col("text_hash") == F.col("__text")) & (here == F.col("__words")))
     return found.select("doc_id", "text_hash", (F.col("place") + 1).alias("start"), F.col("__length").alias("length"),
                         F.col("__words").alias("words"))

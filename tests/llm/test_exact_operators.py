@@ -129,8 +129,8 @@ def test_contamination_matches_brute_force(spark):
                         hit.update(range(at, at + size))
                         found.add(item)
         want[i] = len(said), len(hit), len(found), bool(hit)
-    for limit in (decontamination.BROADCAST_WINDOWS, 0):
-        hits = decontamination.find_passages(table(spark, texts), benchmark, broadcast_windows=limit)
+    for limits in ({}, {"broadcast_windows": 0}, {"broadcast_windows": 0, "broadcast_hashes": 12}):
+        hits = decontamination.find_passages(table(spark, texts), benchmark, **limits)
         assert {r.doc_id for r in hits.collect()} == {i for i, w in want.items() if w[3]}
     got = decontamination.contamination(table(spark, texts), benchmark).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.contaminated) for r in got} == want
