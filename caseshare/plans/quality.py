@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.domains import MINOR_AGE_GROUP, RACE_CODES, SEX_SUFFIX
+from caseshare.functions.rows import row_digest
 from caseshare.operators.filters import eligible_predicate
 from caseshare.plans.population import county_keys
 
@@ -58,21 +59,26 @@ def exclusion_report(cases: DataFrame, census: DataFrame) -> DataFrame:
     leave out, and why; a row may count under several reasons.
 
     ``repeated`` counts rows beyond the first of equal ones, over every column of ``cases``.
-    That takes one shuffle of all rows, spread over whole rows and so never skewed by a
-    large county; the counts then shrink to one row per state and county.
+    For that all rows are shuffled, each as a 128-bit digest with its place and reasons, and
+    spread over the digests, so never skewed by a large county; the counts then shrink to one
+    row per state and county.
     """
-    def where(condition) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("__n"))), F.lit(0)).cast("bigint")
-
     sex, race, age = F.col("sex"), F.col("race"), F.col("age_group")
-    per_county = (cases.groupBy(*cases.columns).agg(F.count(F.lit(1)).alias("__n"))
+    reasons = {"no_sex": sex.isNull() | ~sex.isin(list(SEX_SUFFIX)),
+               "no_race": race.isNull() | ~race.isin(list(RACE_CODES)),
+               "no_age": age.isNull(), "minors": age == MINOR_AGE_GROUP, "eligible": eligible_predicate()}
+    bits = {name: 1 << i for i, name in enumerate(reasons)}
+    why = sum((F.when(reasons[name], bit).otherwise(0) for name, bit in bits.items()), F.lit(0))
+
+    def where(name: str) -> Column:
+        return F.sum(F.when(F.col("__why").bitwiseAND(bits[name]) > 0, F.col("__n")).otherwise(0)).alias(name)
+
+    digest = row_digest(cases.columns)
+    short = cases.select("state_fips_code", "county_fips_code", why.alias("__why"),
+                         digest["a"].alias("__a"), digest["b"].alias("__b"))
+    per_county = (short.groupBy(*short.columns).agg(F.count(F.lit(1)).alias("__n"))
                   .groupBy("state_fips_code", "county_fips_code")
-                  .agg(F.sum("__n").alias("rows"), F.sum(F.col("__n") - 1).alias("repeated"),
-                       where(sex.isNull() | ~sex.isin(list(SEX_SUFFIX))).alias("no_sex"),
-                       where(race.isNull() | ~race.isin(list(RACE_CODES))).alias("no_race"),
-                       where(age.isNull()).alias("no_age"),
-                       where(age == MINOR_AGE_GROUP).alias("minors"),
-                       where(eligible_predicate()).alias("eligible")))
+                  .agg(F.sum("__n").alias("rows"), F.sum(F.col("__n") - 1).alias("repeated"), *map(where, reasons)))
     placed = (per_county.join(_census_counties(census), F.col("county_fips_code") == F.col("__fips"), "left")
               .withColumn("placed", F.when(F.col("__known"), F.col("eligible")).otherwise(0)))
     measures = ["rows", "repeated", "no_sex", "no_race", "no_age", "minors", "eligible", "placed"]

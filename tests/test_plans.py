@@ -104,3 +104,11 @@ def test_short_pick_lists_are_broadcast_without_moving_case_rows(spark, sf0001,
     join_at = max(i for i, line in enumerate(lines[:scan_at]) if "Join" in line)
     assert "BroadcastHashJoin" in lines[join_at], "\n".join(lines)
     assert not any("Exchange" in line for line in lines[join_at + 1:scan_at]), "\n".join(lines)
+
+
+def test_repeated_rows_are_counted_without_moving_their_columns(spark, sf0001):
+    """The exclusion report compares whole rows, but only digests of them reach a shuffle."""
+    lines = plan_text(build(spark, sf0001, "case_exclusion_report")).splitlines()
+    scan_at = next(i for i, line in enumerate(lines) if "case_reports.parquet" in line)
+    first = next(line for line in reversed(lines[:scan_at]) if "Exchange" in line)
+    assert "__a" in first and "__b" in first and "res_county" not in first and "race" not in first, first
