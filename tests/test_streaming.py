@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caseshare.plans.cases import completed_group_counts
 from caseshare.sources.cases import analysis_columns
 from caseshare.sources.tables import read_table
+from caseshare.streaming import distinct
 from caseshare.streaming.counts import run_county_counts
 from caseshare.streaming.store import VersionedTable
 from caseshare.streaming.upsert import StateCountStore, run_state_upsert
@@ -141,3 +142,25 @@ def test_writers_never_replace_each_other(spark):
     table.commit(spark.createDataFrame([(3,)], "x int"))
     assert table.latest_version() == 2 and [r.x for r in table.read().collect()] == [3]
     assert [r.x for r in table.read(version=1).collect()] == [2]
+
+
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_copies_are_found_in_the_table_itself(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(distinct, "BROADCAST_COPIES", broadcast)
+    feed, table, checkpoint = (str(tmp_path / n) for n in ("feed", "table", "ck"))
+    # Rows made up for the test: 40 different ones, each three times; every tenth has no time of release.
+    rows = spark.range(120).selectExpr("id % 40 AS a", "if(id % 2 = 0, null, 'x') AS b",
+                                       "if(id % 10 = 0, null, timestamp'2021-01-31 00:00:00Z' + make_dt_interval(id % 40)) AS release_ts")
+
+    def stored() -> list:
+        distinct.run_distinct_cases(spark, feed, table, checkpoint, state_partitions=2).awaitTermination()
+        return sorted(r.a for r in spark.read.parquet(table).collect())
+
+    rows.write.parquet(feed)
+    assert stored() == list(range(40))
+    # As if the stream had stopped after the table was written and before Spark noted the batch.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    rows.selectExpr("a + 20 AS a", "b", "release_ts").write.mode("append").parquet(feed)
+    assert len(stored()) == 78      # two of the rows without a time of release were there already
+    assert not os.path.exists(f"{checkpoint}/state")    # nothing is kept per row beside the table
