@@ -109,6 +109,20 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_a_small_graph_stays_in_one_partition(spark, monkeypatch):
+    links = spark.range(60).selectExpr("id AS a", "id + 1 AS b").where("a % 20 <> 19")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        for size, most in ((50_000, 2), (7, 100)):
+            monkeypatch.setattr(components, "EDGES_PER_PARTITION", size)
+            found = components.connected_components(links, "a", "b")
+            assert found.rdd.getNumPartitions() <= most
+            assert {r.node: r.component for r in found.collect()} == {n: n // 20 * 20 for n in range(60)}
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(1)
     items = [" ".join(rng.choices(WORDS, k=k)) for k in (25, 12, 10, 4, 1)] + [None, "...", "W1, w2 w3!"]
