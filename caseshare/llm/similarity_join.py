@@ -11,9 +11,12 @@ documents meet on the runs of their prefixes alone:
 3. Where a group still holds several components, the documents outside its largest are
    compared with the others.
 4. A pair is looked at only if its sizes (length filter) and what follows the shared run
-   (positional filter) can reach the overlap it needs. Then the runs of both in one range of
-   hashes are compared: more differences there than the whole sets may have rule the pair out
-   (suffix filter). Each pair that is left is verified once, on full sets.
+   (positional filter) can reach the overlap it needs. Then the parity bits of both sets are
+   compared: more differences there than the sets may have rule the pair out. Each pair that is
+   left is verified once, on full sets.
+
+What is shuffled stays small beside the texts: each prefix run moves once to its group, and only
+texts of pairs that are verified move, not their sets, which are larger.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseshare.llm.batches import bound_text_batches
@@ -34,7 +37,7 @@ from caseshare.session import shared_folder
 SHINGLE_WORDS = 5
 SIMILARITY = 80              # per cent
 FREQUENCY_SLOTS = 1 << 18    # counters of runs; only runs more frequent than chance in a slot stand out
-RANGE_SHARE = 8              # the suffix filter compares one in so many runs
+PARITY_BITS = 2              # parity bits per run of a set, at least
 GROUP_TASK_ROWS = 1_000      # documents of a group that one task compares with those outside
 BROADCAST_IDS = 2_000_000    # doc_ids, of 8 bytes, up to which they are broadcast
 LARGE_CLASSES = 1_000        # most frequent texts whose copies are joined where they lie
@@ -65,9 +68,22 @@ def prefix_length(n: int, similarity: int) -> int:
     return n + similarity * -n // 100 + 1
 
 
+def parity_bits(runs: np.ndarray) -> bytes:
+    """Whether an odd number of the runs falls on each bit; the number of bits is a power of two."""
+    bits = 1 << max(3, (PARITY_BITS * len(runs) - 1).bit_length())
+    return np.packbits(np.bincount((runs % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound, from their parity bits, for the number of runs that only one of two sets has."""
+    shorter = min(len(a), len(b))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, shorter)) for x in (a, b)]
+    return int(np.unpackbits(folded[0] ^ folded[1]).sum())
+
+
 def _prefixes(docs: DataFrame, size: int, similarity: int, frequencies: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, digest of the set, prefix runs in order, and the runs of one range."""
-    @F.pandas_udf("n_shingles bigint, digest binary, prefix array<bigint>, range array<int>")
+    """doc_id, n_shingles, digest of the set, prefix runs in order, and parity bits of the set."""
+    @F.pandas_udf("n_shingles bigint, digest binary, prefix array<bigint>, parity binary")
     def prefixes(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
@@ -76,10 +92,9 @@ def _prefixes(docs: DataFrame, size: int, similarity: int, frequencies: np.ndarr
                 rows.append((0, None, None, None))
                 continue
             rare_first = np.lexsort((runs, frequencies[_slots(runs)]))[:prefix_length(len(runs), similarity)]
-            in_range = np.unique(runs[runs % np.uint64(RANGE_SHARE) == 0].astype(np.uint32))
             rows.append((len(runs), blake2b(runs.tobytes(), digest_size=16).digest(),
-                         runs[rare_first].view(np.int64), in_range.view(np.int32)))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "prefix", "range"])
+                         runs[rare_first].view(np.int64), parity_bits(runs)))
+        return pd.DataFrame(rows, columns=["n_shingles", "digest", "prefix", "parity"])
     return docs.select("doc_id", prefixes("text").alias("p")).select("doc_id", "p.*")
 
 
@@ -94,40 +109,50 @@ def _possible(similarity: int) -> Column:
     return (100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")) & (left >= _needed(similarity))
 
 
-def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(id, shingles) of the documents in ``ids``, made again from their texts."""
-    @F.pandas_udf("array<bigint>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, size).view(np.int64) for t in texts], dtype="object")
-    wanted = ids.select(F.col("id").alias("__id")).distinct().checkpoint()
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    texts = docs.join(wanted, F.col("doc_id") == F.col("__id"), "left_semi").select(F.col("doc_id").alias("id"), "text")
-    # Else the null check of a later join is pushed below and makes every set twice.
-    return texts.select("id", shingles.asNondeterministic()("text").alias("shingles"))
+def _of_pairs(values: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``values`` whose id is in a pair; if the ids can be broadcast, no others are shuffled."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct().checkpoint()
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return values.join(ids, F.col("id") == F.col("__id"), "left_semi")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough: suffix filter first, then full sets.
+    """The pairs (a, b) that are similar enough: by parity bits first, then on full sets.
 
-    ``a`` may be the first document of a huge group. Its set is copied once per ``part``, so
+    ``a`` may be the first document of a huge group. Its text is copied once per ``part``, so
     that its partners meet it in several tasks.
     """
+    @F.pandas_udf("bigint")
+    def differences(of_a: pd.Series, of_b: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(a, b) for a, b in zip(of_a, of_b)], dtype="int64")
+
+    @F.pandas_udf("bigint")
+    def shared_runs(of_a: pd.Series, of_b: pd.Series) -> pd.Series:
+        shared, last, runs = [], None, shingle_set(None, size)
+        for a, b in zip(of_a, of_b):
+            if a != last:       # the partners of one document mostly follow each other
+                last, runs = a, shingle_set(a, size)
+            shared.append(len(np.intersect1d(runs, shingle_set(b, size), assume_unique=True)))
+        return pd.Series(shared, dtype="int64")
+
     def with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+        values = _of_pairs(values, pairs)
         first = values.toDF("a", "of_a").join(pairs.select("a", "part").distinct(), "a")
         return pairs.join(values.toDF("b", "of_b"), "b").join(first, ["a", "part"])
 
-    different = F.size("of_a") + F.size("of_b") - 2 * F.size(F.array_intersect("of_a", "of_b"))
-    near = (with_values(pairs, classes.select("id", "range")).where(different <= F.col("may_differ"))
+    near = (with_values(pairs, classes.select("id", "parity")).where(differences("of_a", "of_b") <= F.col("may_differ"))
             .select("a", "b", "part", "needed").checkpoint())
-    sets = _sets(docs, near.select(F.explode(F.array("a", "b")).alias("id")), size)
-    return with_values(near, sets).where(F.size(F.array_intersect("of_a", "of_b")) >= F.col("needed")).select("a", "b")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    return with_values(near, texts).where(shared_runs("of_a", "of_b") >= F.col("needed")).select("a", "b")
 
 
 def _links(docs: DataFrame, classes: DataFrame, size: int, similarity: int) -> DataFrame:
     """(node, component) of all documents in ``classes`` that are linked to another."""
     runs = classes.select("id", "n", F.posexplode("prefix").alias("at", "run"))
-    groups = runs.groupBy("run").agg(F.min(F.struct("at", "id", "n")).alias("hub"), F.count(F.lit(1)).alias("members"))
-    grouped = runs.join(groups.where("members > 1"), "run").where("id <> hub.id").checkpoint()
+    of_run = Window.partitionBy("run")
+    grouped = (runs.select("*", F.min(F.struct("at", "id", "n")).over(of_run).alias("hub"),
+                           F.count(F.lit(1)).over(of_run).alias("members"))
+               .where("members > 1 AND id <> hub.id").checkpoint())
 
     pair_limits = (F.first(_needed(similarity)).alias("needed"),
                    F.first(F.col("n_a") + F.col("n_b") - 2 * _needed(similarity)).alias("may_differ"))
@@ -141,10 +166,13 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, similarity: int) -> D
     found = connected_components(links, "a", "b")
 
     placed = (grouped.join(found, grouped["id"] == found["node"], "left")
-              .select("run", "id", "n", "at", "members", F.coalesce("component", "id").alias("component")))
-    largest = (placed.groupBy("run", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("run")
-               .agg(F.max(F.struct("size", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")))
-    still_open = placed.join(largest.where("parts > 1"), "run").checkpoint()
+              .select("run", "id", "n", "at", "members", F.coalesce("component", "id").alias("component"))
+              .repartition("run"))
+    size_here = F.count(F.lit(1)).over(Window.partitionBy("run", "component"))
+    still_open = (placed.withColumn("size", size_here)
+                  .select("*", F.max(F.struct("size", "component")).over(of_run)["component"].alias("largest"),
+                          F.count(F.lit(1)).over(of_run).alias("in_run"))
+                  .where("size < in_run").drop("size", "in_run").checkpoint())
     tasks = F.ceil(F.col("members") / GROUP_TASK_ROWS)
     ones = still_open.select("run", F.pmod(F.xxhash64("id"), tasks).alias("task"), F.col("id").alias("a"),
                              F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("of_a"),
@@ -156,7 +184,7 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, similarity: int) -> D
     pairs = (ones.join(others, ["run", "task"]).where((F.col("of_a") != F.col("of_b")) & _possible(similarity))
              .where("NOT outside OR a < b")      # two documents outside meet twice
              .groupBy(*pair).agg(*pair_limits))
-    untried = pairs.join(first.select(*pair), ["a", "b"], "left_anti").withColumn("part", F.lit(0))
+    untried = pairs.join(first.select(*pair), ["a", "b"], "left_anti").withColumn("part", F.lit(0)).checkpoint()
     more = _verified(docs, untried, classes, size)
     return connected_components(links.union(more), "a", "b")
 
@@ -175,7 +203,7 @@ def join_similar(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = S
     prefixes = _prefixes(docs, size, similarity, run_frequencies(docs, size)).checkpoint()
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     classes = (prefixes.where(linkable).groupBy("digest")
-               .agg(F.min(F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "prefix", "range")).alias("m"),
+               .agg(F.min(F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "prefix", "parity")).alias("m"),
                     F.count(F.lit(1)).alias("copies"))
                .select("digest", "copies", "m.*").checkpoint())
     groups = _links(docs, classes, size, similarity)

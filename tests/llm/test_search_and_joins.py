@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from caseshare.llm import importance, search, similarity_join
@@ -151,3 +152,27 @@ def test_similarity_join_of_no_documents_and_of_repeated_or_missing_ids(spark):
     docs = spark.createDataFrame([(None, a), (3, a), (5, a), (5, b), (9, b), (6, None)], "doc_id bigint, text string")
     got = Counter((r.doc_id, r.component_id) for r in similarity_join.join_similar(docs).collect())
     assert got == {(None, None): 1, (3, 3): 1, (5, 3): 1, (5, 5): 1, (9, 5): 1, (6, 6): 1}
+
+
+@pytest.mark.parametrize("shared, only_a, only_b", [(440, 50, 50), (500, 30, 0), (9, 1, 0), (5000, 0, 400), (0, 300, 20)])
+def test_parity_bits_bound_the_difference_of_two_sets(shared, only_a, only_b):
+    runs = np.random.default_rng(shared).integers(0, 1 << 63, only_a + shared + only_b, np.uint64)
+    a, b = runs[:only_a + shared], runs[only_a:]
+    found = similarity_join.least_difference(similarity_join.parity_bits(a), similarity_join.parity_bits(b))
+    assert min(only_a + only_b, 10) // 2 < found + 1 <= only_a + only_b + 1
+
+
+def test_similarity_join_moves_only_texts_that_are_similar_enough(spark, monkeypatch):
+    moved, of_pairs = [], similarity_join._of_pairs
+
+    def counted(values, pairs):
+        if "text" in values.columns:
+            moved.extend(r.id for r in of_pairs(values, pairs).select("id").collect())
+        return of_pairs(values, pairs)
+    monkeypatch.setattr(similarity_join, "_of_pairs", counted)
+    said = [f"word{i}" for i in range(400)]
+    variants = [[f"other{v}x{i}" if i % 20 == v else w for i, w in enumerate(said)] for v in range(6)]   # 74 per cent alike
+    texts = [" ".join(words) for words in [said, said[:-1] + ["end"], *variants]]
+    got = {r.doc_id: r.component_id for r in similarity_join.join_similar(table(spark, texts), 3, 90).collect()}
+    assert got == {0: 0, 1: 0} | {i: i for i in range(2, 8)}
+    assert sorted(moved) == [0, 1]
