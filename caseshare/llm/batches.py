op9_toxicity: hash each distinct word once per group of texts

Symptom: Scoring toxicity took most of its CPU in Python, and more than its model needs.
Evidence: Per word it ran a pattern, built a string for the stem and looked up two hashes; over 0.51 GB scoring took 163 of 189 task seconds.
Fix: Texts are split and their distinct words found by Arrow, about a million characters at a time, and each distinct word and stem is hashed once; the features stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 490 -> 410 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3433 -> 2142 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 73 -> 50 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 289 -> 254 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,10 +1,15 @@
-"""How many texts Python workers get at a time."""
+"""How many texts Python workers get and take on at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import SparkSession
 
 TEXTS_PER_BATCH = 1000   # Spark's own default of 10,000 rows is meant for short values
+LETTERS_AT_ONCE = 1 << 20   # bounds memory; texts taken on together share the work on equal words
 
 
 def bound_text_batches(spark: SparkSession) -> None:
@@ -12,3 +17,10 @@ def bound_text_batches(spark: SparkSession) -> None:
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
         spark.conf.set(setting, str(TEXTS_PER_BATCH))
+
+
+def text_groups(texts: pd.Series, letters: int = LETTERS_AT_ONCE) -> Iterator[pd.Series]:
+    """The texts in order, in groups of about ``letters`` characters; a longer text ends its group."""
+    before = np.cumsum([0, *(len(text or "") for text in texts)])[:-1]
+    for _, group in texts.groupby(before // letters):
+        yield group

@@ -5,23 +5,21 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import numpy as np
+import pyarrow as pa
 
-_WORD_LIMIT = 500_000   # words whose hashes a worker remembers
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
-class WordHashes(dict[str, int]):
-    """64-bit hashes of words, remembered up to a limit."""
+class WordHashes:
+    """64-bit hashes of words."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _WORD_LIMIT:
-            self.clear()
-        value = self[word] = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
-        return value
-
-    def of(self, words: list[str]) -> np.ndarray:
-        """The words' hashes, in order."""
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    @staticmethod
+    def of(words: pa.StringArray) -> np.ndarray:
+        """The words' hashes, in order; each distinct word is hashed once."""
+        found = words.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False)
+        hashes = [int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little") for word in distinct]
+        return np.array(hashes, np.uint64)[found.indices.to_numpy()]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -7,18 +7,21 @@ others can be handed to every task.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseshare.llm.batches import bound_text_batches
+from caseshare.llm.batches import bound_text_batches, text_groups
 from caseshare.llm.numbering import sampled
 from caseshare.llm.shingles import WordHashes, mixed
+from caseshare.llm.words import spacer
 
-WORD = re.compile(r"\w+")
+WORDS_APART = spacer(r"\W+")
 BITS = 20                     # features are hashed to 2 ** BITS weights
 TRAINING_DOCUMENTS = 10_000   # about so many labelled documents are learned from
 PASSES = 8
@@ -28,16 +31,21 @@ L1 = 1.0                      # times the root of the number of toxic texts, as
 TOXIC_FROM = 0.3
 
 
-def text_features(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Hashed words, word pairs, pairs with one word between and word stems, in no fixed order.
+def text_features(texts: pd.Series) -> Iterator[np.ndarray]:
+    """Per text its hashed words, word pairs, pairs with one word between and word stems, in no fixed order.
 
     The first letters of a word stand for its stem, so that all its inflected forms count.
     """
-    spelled = WORD.findall((text or "").lower())
-    words, stems = hashes.of(spelled), hashes.of([f"{w[:STEM_LETTERS]}-" for w in spelled])
-    pairs = mixed(words[:-1] + np.uint64(1)) + words[1:]
-    skips = mixed(words[:-2] + np.uint64(2)) + words[2:]
-    return (mixed(np.concatenate([words, pairs, skips, stems])) >> np.uint64(64 - BITS)).astype(np.int64)
+    for group in text_groups(texts):
+        spaced = [WORDS_APART((text or "").lower()).strip() or None for text in group]
+        spelled = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
+        each = spelled.flatten()
+        stem = pc.binary_join_element_wise(pc.utf8_slice_codeunits(each, 0, STEM_LETTERS), "-", "")
+        ends = spelled.offsets.to_numpy()[1:-1]
+        for words, stems in zip(np.split(WordHashes.of(each), ends), np.split(WordHashes.of(stem), ends)):
+            pairs = mixed(words[:-1] + np.uint64(1)) + words[1:]
+            skips = mixed(words[:-2] + np.uint64(2)) + words[2:]
+            yield (mixed(np.concatenate([words, pairs, skips, stems])) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def train_ftrl(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> np.ndarray:
@@ -80,8 +88,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_D
 
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        return pd.Series([np.unique(text_features(t, hashes)).astype(np.int32) for t in texts])
+        return pd.Series([np.sort(pd.unique(found)).astype(np.int32) for found in text_features(texts)])
 
     def learn(batches):
         examples = [(f, y) for b in batches for f, y in zip(b["features"], b["toxic"])]
@@ -109,12 +116,11 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, toxic_from: float = TOX
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        hashes, dense = WordHashes(), np.zeros((1 << BITS) + 1)
+        dense = np.zeros((1 << BITS) + 1)
         dense[used] = values
-        scores = []
-        for text in texts:
-            found = text_features(text, hashes)
-            scores.append(_probability(dense[-1] + dense[np.unique(found[dense[found] != 0])].sum()))
+        weighs, scores = dense != 0, []
+        for found in text_features(texts):
+            scores.append(_probability(dense[-1] + dense[np.unique(found[weighs[found]])].sum()))
         return pd.Series(scores, dtype="float64")
 
     return docs.select("doc_id", score("text").alias("score")).withColumn(

@@ -6,8 +6,13 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
+from hashlib import blake2b
 
-from caseshare.llm import jobs, language, quality, toxicity
+import numpy as np
+import pandas as pd
+
+from caseshare.llm import batches, jobs, language, quality, shingles, toxicity
 from caseshare.sources.tables import read_table
 
 
@@ -93,3 +98,37 @@ def test_toxicity_of_held_out_documents(spark):
     assert right >= 290 and not any(got[i].predicted for i in (900, 901, 902))
     untaught = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0)))
     assert {r.score for r in untaught.collect()} == {0.5}
+
+
+def test_toxicity_features_equal_those_of_each_text_alone(monkeypatch):
+    """Odd texts included; a word that several texts hold is hashed once."""
+    hashed = []
+
+    def counted(word, **options):
+        hashed.append(word)
+        return blake2b(word, **options)
+
+    monkeypatch.setattr(shingles, "blake2b", counted)
+    texts = ["One two, two THREE_3!", None, "", " ?! ", "word", "İstanbul’da çok\u00a0güzel ½ 語 e\u0301", "a\x1cb\0c", "one two"] * 3
+    got = list(toxicity.text_features(pd.Series(texts)))
+    assert len(hashed) == len(set(hashed)) and len(got) == len(texts)
+
+    def hash_of(word):
+        return int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
+
+    def spread(value):
+        return int(shingles.mixed(np.array([value % 2 ** 64], np.uint64))[0])
+
+    for text, found in zip(texts, got):
+        words = re.findall(r"\w+", (text or "").lower())
+        plain = [hash_of(w) for w in words] + [hash_of(f"{w[:4]}-") for w in words]
+        for apart in (1, 2):
+            plain += [spread(hash_of(a) + apart) + hash_of(b) for a, b in zip(words, words[apart:])]
+        assert sorted(found.tolist()) == sorted(spread(p) >> 44 for p in plain)
+
+
+def test_text_groups_keep_order_and_size():
+    texts = pd.Series(["abc", None, "de", "f" * 50, "", "g"])
+    groups = [g.tolist() for g in batches.text_groups(texts, letters=5)]
+    assert groups == [["abc", None, "de"], ["f" * 50], ["", "g"]]
+    assert list(batches.text_groups(texts[:0])) == []
