@@ -7,8 +7,8 @@ get classifiers that know only what sets them apart.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseshare.llm.batches import bound_text_batches
+from caseshare.llm.words import spacer
 
 # Language families and their languages by ISO 639 code.
 FAMILIES = {language: family for family, languages in {
@@ -45,7 +46,7 @@ FAMILIES = {language: family for family, languages in {
 UNLISTED = 8                 # languages of no listed family that share one, in order of their codes
 TRAINING_DOCUMENTS = 1_000   # about so many documents of each language are learned from
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORDS_APART = spacer(r"[\W\d_]+")
 _BITS = 15                   # features are hashed to 2 ** _BITS weights
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SCALE = 10.0                # brings a text's feature shares near unit length
@@ -55,7 +56,7 @@ _FAMILY_EXAMPLES = 2         # languages' worth of documents that stand for a fa
 
 def letters(text: str | None) -> list[str]:
     """The lower-case words of a text; none if it has no letter but, say, fractions or numerals."""
-    words = _WORD.findall((text or "").lower())
+    words = _WORDS_APART((text or "").lower()).split()
     return words if any(c.isalpha() for word in words for c in word) else []
 
 
@@ -64,8 +65,8 @@ def text_features(text: str, own: int) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     runs, found = np.zeros(len(codes), np.uint64), []
     for size in range(1, min(4, len(codes)) + 1):
-        runs = runs[:len(codes) - size + 1] * _MULTIPLIER + codes[size - 1:] + np.uint64(size)
-        found.append((runs[:own] * _MULTIPLIER) >> np.uint64(64 - _BITS))
+        runs = (runs[:len(codes) - size + 1] + codes[size - 1:] + np.uint64(size)) * _MULTIPLIER
+        found.append(runs[:own] >> np.uint64(64 - _BITS))
     return np.concatenate(found).astype(np.int64)
 
 
@@ -74,11 +75,11 @@ def text_shares(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     Long texts are hashed piece by piece, so that they need little more memory than their words.
     """
-    text, counts = f" {' '.join(words)} ", np.zeros(1 << _BITS, np.int64)
-    for start in range(0, len(text), _PIECE):
-        counts += np.bincount(text_features(text[start:start + _PIECE + 3], _PIECE), minlength=1 << _BITS)
-    used = np.flatnonzero(counts)
-    return used, counts[used] * (_SCALE / counts.sum())
+    text = f" {' '.join(words)} "
+    counts = reduce(np.add, (np.bincount(text_features(text[start:start + _PIECE + 3], _PIECE), minlength=1 << _BITS)
+                             for start in range(0, len(text), _PIECE)))
+    used = np.flatnonzero(counts > 0)   # several times faster than on the counts themselves
+    return used, counts[used] * (_SCALE / counts[used].sum())
 
 
 def train_svm(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 20, decay: float = 1e-4) -> np.ndarray:
@@ -118,7 +119,7 @@ class LanguageModel:
         self.contests = [("", *pair) for pair in combinations(sorted(self.members), 2)]
         for family in sorted(self.members):
             self.contests += [(family, *pair) for pair in combinations(self.members[family], 2)]
-        self.weights = np.zeros((len(self.contests), (1 << _BITS) + 1), np.float32)
+        self.weights = np.zeros(((1 << _BITS) + 1, len(self.contests)), np.float32)   # a row per feature
 
     def sides(self, language: str) -> list[tuple[int, int, float]]:
         """(contest, label, share of its texts) of the contests in which texts of this language are examples."""
@@ -127,21 +128,27 @@ class LanguageModel:
         return [(k, 1 if name == a else -1, 1.0 if level else part) for k, (level, a, b) in enumerate(self.contests)
                 if (name := language if level else family) in (a, b) and level in ("", family)]
 
-    def winner(self, margins: np.ndarray) -> tuple[str, float]:
-        """The language that wins its contests, and a score from its closest one."""
-        family, score = self._best("", sorted(self.members), margins)
-        language, inner = self._best(family, self.members[family], margins)
-        return language, min(score, inner)
-
-    def _best(self, level: str, names: list[str], margins: np.ndarray) -> tuple[str, float]:
-        wins, closest = dict.fromkeys(names, 0.0), dict.fromkeys(names, np.inf)
+    def winner(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, a row of margins, the language that wins its contests, and a score from its closest one."""
+        families, scores = self._best("", sorted(self.members), margins)
+        languages = families.copy()
+        for family, members in self.members.items():
+            own = np.flatnonzero(families == family)
+            languages[own], inner = self._best(family, members, margins[own])
+            scores[own] = np.minimum(scores[own], inner)
+        return languages, scores
+
+    def _best(self, level: str, names: list[str], margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        wins = np.zeros((len(names), len(margins)), np.float32)
+        closest = np.full(wins.shape, np.inf, np.float32 if len(names) > 1 else np.float64)
         for k, (at, a, b) in enumerate(self.contests):
-            if at == level and a in wins and b in wins:
-                for name, margin in ((a, margins[k]), (b, -margins[k])):
-                    wins[name] += float(margin > 0) + 1e-3 * np.tanh(margin)
-                    closest[name] = min(closest[name], margin)
-        best = max(names, key=wins.__getitem__)
-        return best, float(1 / (1 + np.exp(-2 * np.clip(closest[best], -15, 15))))
+            if at == level:
+                for i, margin in ((names.index(a), margins[:, k]), (names.index(b), -margins[:, k])):
+                    wins[i] += (margin > 0) + 1e-3 * np.tanh(margin)
+                    closest[i] = np.minimum(closest[i], margin)
+        best = wins.argmax(axis=0)
+        score = 1 / (1 + np.exp(-2 * np.clip(closest[best, np.arange(len(best))], -15, 15)))
+        return np.array(names, object)[best], score.astype(np.float64)
 
 
 def fit_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
@@ -178,7 +185,7 @@ def fit_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
     sample = known.where(chance(F.lit("language"), "doc_id") < rates[F.col("lang")]).select("doc_id", "lang", shares("text").alias("s"))
     examples = sample.join(F.broadcast(sides), "lang").where(chance("contest", "doc_id") < F.col("part")).select("doc_id", "contest", "side", "s.*")
     for row in examples.groupBy("contest").applyInPandas(learn, "contest int, weights binary").collect():
-        model.weights[row["contest"]] = np.frombuffer(row["weights"], np.float32)
+        model.weights[:, row["contest"]] = np.frombuffer(row["weights"], np.float32)
     return model
 
 
@@ -190,16 +197,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        weights, constant = model.weights[:, :-1], model.weights[:, -1]
-        found = []
-        for text in texts:
-            words = letters(text)
-            if not words or not model.members:
-                found.append((UNKNOWN, 0.0))
-                continue
-            features, shares = text_shares(words)
-            margins = weights[:, features] @ shares.astype(np.float32) + constant
-            found.append(model.winner(margins))
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+        constant = model.weights[-1]
+        names, scores, margins = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), {}
+        for i, text in enumerate(texts):
+            if model.members and (words := letters(text)):
+                features, shares = text_shares(words)
+                margins[i] = model.weights[features].T @ shares.astype(np.float32) + constant
+        if margins:
+            names[[*margins]], scores[[*margins]] = model.winner(np.stack([*margins.values()]))
+        return pd.DataFrame({"lang_pred": names, "score": scores})
 
     return docs.select("doc_id", identify("text").alias("l")).select("doc_id", "l.*")

@@ -65,6 +65,23 @@ def test_characters_that_are_no_letters_have_no_language(spark):
     assert [bool(language.letters(t)) for t in ("½", "² Ⅷ", "x²", "語", None)] == [False, False, True, True, False]
 
 
+def test_language_features_are_all_runs_of_up_to_four_characters():
+    """Odd characters included; digits, signs and underscores only part words."""
+    text = "Straße_2 x²! \x1c語Ⅷ İl e\u0301 " * 3
+    words = language.letters(text)
+    assert words == re.findall(r"[^\W\d_]+", text.lower())
+    said, counts = f" {' '.join(words)} ", {}
+    for start in range(len(said)):
+        run = 0
+        for size, c in enumerate(said[start:start + 4], 1):
+            run = run * int(language._MULTIPLIER) + ord(c) + size
+            feature = run * int(language._MULTIPLIER) % 2 ** 64 >> 64 - language._BITS
+            counts[feature] = counts.get(feature, 0) + 1
+    features, shares = language.text_shares(words)
+    assert features.tolist() == sorted(counts)
+    assert np.allclose(shares, [10 * counts[f] / sum(counts.values()) for f in sorted(counts)], rtol=1e-12)
+
+
 def test_pieces_of_a_long_text_count_as_the_whole(monkeypatch):
     words = [random.Random(i).choice(["ein", "Wörter", "und", "a", "語"]) for i in range(200)]
     whole = language.text_shares(words)
@@ -73,6 +90,15 @@ def test_pieces_of_a_long_text_count_as_the_whole(monkeypatch):
     assert (whole[0] == pieces[0]).all() and (whole[1] == pieces[1]).all()
 
 
+def test_winners_of_several_texts_at_once():
+    model = language.LanguageModel(["de", "en", "fr"], language.FAMILIES)
+    assert model.contests == [("", "germanic", "romance"), ("germanic", "de", "en")]
+    margins = np.array([[2, 1], [1, -2], [-1, 5], [0, 0]], np.float32)   # one text a row
+    languages, scores = model.winner(margins)
+    assert languages.tolist() == ["de", "en", "fr", "de"]
+    assert np.allclose(scores, 1 / (1 + np.exp([-2, -2, -2, 0])), rtol=1e-6)
+
+
 def test_a_hundred_unlisted_languages_are_told_apart(spark):
     """Each made-up language has words of its own letters."""
     rng = random.Random(9)
